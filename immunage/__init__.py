@@ -14,6 +14,14 @@ modules are:
 * ``streaming`` Structured Streaming intake jobs with checkpointed progress
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from immunage.session import build_session, stage_root
 
+# Functions of this package that run inside Python workers (pandas UDFs, grouped maps) are
+# shipped by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "stage_root"]

@@ -85,10 +85,11 @@ def autocorrelation(df: DataFrame, value: str, order: str, lags: Sequence[int] =
     """Pearson correlation of the series with itself shifted by k rows, each slice with its own
     mean and SD; lags k >= n are skipped.  NULL when a slice is constant."""
     w = _w(keys, [order])
-    shifted = df.select(*keys, F.col(value).cast("double").alias("__x"),
-                        F.explode(F.array(*[F.struct(F.lit(k).alias("lag"), F.lag(value, k).over(w)
-                                                     .cast("double").alias("__xl")) for k in lags]))
-                        .alias("__s"))
+    lagged = df.select(*keys, F.col(value).cast("double").alias("__x"),
+                       *[F.lag(value, k).over(w).cast("double").alias(f"__l{i}") for i, k in enumerate(lags)])
+    shifted = lagged.select(*keys, "__x", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("lag"), F.col(f"__l{i}").alias("__xl")) for i, k in enumerate(lags)]))
+        .alias("__s"))
     n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     pairs = shifted.filter(F.col("__s.__xl").isNotNull()).select(
         *keys, F.col("__s.lag").alias("lag"), "__x", F.col("__s.__xl").alias("__xl"))
@@ -111,9 +112,10 @@ def cross_correlation(df: DataFrame, x: str, y: str, order: str,
             return F.lead(y, -k).over(w)
         return F.col(y)
 
-    s = df.select(*keys, F.col(x).cast("double").alias("__x"),
-                  F.explode(F.array(*[F.struct(F.lit(k).alias("lag"), shifted(k).cast("double").alias("__y"))
-                                      for k in lags])).alias("__s"))
+    lagged = df.select(*keys, F.col(x).cast("double").alias("__x"),
+                       *[shifted(k).cast("double").alias(f"__y{i}") for i, k in enumerate(lags)])
+    s = lagged.select(*keys, "__x", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("lag"), F.col(f"__y{i}").alias("__y")) for i, k in enumerate(lags)])).alias("__s"))
     n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     pairs = s.select(*keys, F.col("__s.lag").alias("lag"), "__x", F.col("__s.__y").alias("__y"))
     r = (pairs.filter(F.col("__x").isNotNull() & F.col("__y").isNotNull())
