@@ -56,17 +56,21 @@ def center_by_group(df: DataFrame, value: str, group: str, out: str) -> DataFram
 
 
 def scale_by_std(df: DataFrame, cols: Sequence[str], outs: Sequence[str], keys: Sequence[str] = (),
-                 ddof: int = 0, eps: float = 1e-8, fill: float | None = 0.0) -> DataFrame:
+                 ddof: int = 0, eps: float = 1e-8, fill: float | None = 0.0,
+                 constant_zero: bool = True) -> DataFrame:
     """``x / (SD + eps)`` per key, not centred; the SD is taken before NULLs are filled.
 
-    A constant column gets 0.  ``ddof`` 0 is the population SD, 1 the sample SD.
+    With ``constant_zero`` a constant column gets 0.  ``ddof`` 0 is the population SD, 1 the
+    sample SD.
     """
     sd_fn = F.stddev_pop if ddof == 0 else F.stddev_samp
     stats = df.groupBy(*keys).agg(*[sd_fn(c).alias(f"__sd_{c}") for c in cols])
     joined = join_back(df, stats, keys)
     for c, o in zip(cols, outs):
         sd = F.col(f"__sd_{c}")
-        scaled = F.when(sd == 0, F.lit(0.0)).otherwise(F.col(c) / (sd + F.lit(eps)))
+        scaled = F.col(c) / (sd + F.lit(eps))
+        if constant_zero:
+            scaled = F.when(sd == 0, F.lit(0.0)).otherwise(scaled)
         if fill is not None:
             scaled = F.coalesce(scaled, F.lit(fill))
         joined = joined.withColumn(o, scaled)
