@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from immunage.functions.distributions import correlation_p_value, shapiro_wilk
 from immunage.operators.normalize import join_back
 
-NULL_D = F.lit(None).cast("double")
+def _null_d():
+    return F.lit(None).cast("double")
 
 
 def _w(keys: Sequence[str], order: Sequence[Column | str]) -> Window:
@@ -42,14 +43,14 @@ def describe(df: DataFrame, value: str, date: str, keys: Sequence[str] = ()) ->
     const = F.col("sd").isNull() | (F.col("sd") == 0)
     return out.select(
         *keys, "n", "first_week", "last_week", "mean", "median", "sd", "min_value", "max_value",
-        F.when(const, NULL_D).otherwise(F.col("__skew")).alias("skewness"),
-        F.when(const, NULL_D).otherwise(F.col("__kurt")).alias("kurtosis"),
+        F.when(const, _null_d()).otherwise(F.col("__skew")).alias("skewness"),
+        F.when(const, _null_d()).otherwise(F.col("__kurt")).alias("kurtosis"),
         "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def _guarded_corr(x: Column, y: Column) -> Column:
     """Pearson r, NULL when either side is constant (or there is no pair)."""
-    return F.when((F.stddev_pop(x) == 0) | (F.stddev_pop(y) == 0), NULL_D).otherwise(F.corr(x, y))
+    return F.when((F.stddev_pop(x) == 0) | (F.stddev_pop(y) == 0), _null_d()).otherwise(F.corr(x, y))
 
 
 def average_rank(df: DataFrame, value: str, keys: Sequence[str], out: str) -> DataFrame:

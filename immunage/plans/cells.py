@@ -116,3 +116,85 @@ def weekly_immune_index(spark: SparkSession, data_dir: str, store: StageStore |
     store = store_for(spark, "weekly_immune_index", store)
     return store.stage("weekly_immune_index",
                        lambda: weekly_index(project_cell_anchors(spark, data_dir, store)))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what the cell jobs return.
+
+# Text to date / number / covariate codes, as SQL expressions over a column placeholder {c}.
+SQL_DATE = ("CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            "THEN try_strptime(substr({c}, 1, 10), '%Y-%m-%d')::DATE "
+            "WHEN regexp_matches({c}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') "
+            "THEN try_strptime({c}, '%d/%m/%Y')::DATE END")
+SQL_NUMBER = ("CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+              "THEN TRY_CAST(trim({c}) AS DOUBLE) END")
+SQL_SEX = ("CASE WHEN trim({c}) IN ('male', 'Male') THEN 0.0 "
+           "WHEN trim({c}) IN ('female', 'Female') THEN 1.0 ELSE 0.5 END")
+SQL_DISEASE = "CASE WHEN {c} IS NULL OR lower(trim({c})) IN ('', 'nan', 'hc') THEN 0 ELSE 1 END"
+
+CELL_OBS_TYPED_SQL = f"""
+SELECT cell_id, obs_pos, donor_id, project, l1_label, batch, total_counts,
+       {SQL_DATE.format(c='create_date')} AS create_day,
+       {SQL_NUMBER.format(c='age')} AS age_num,
+       {SQL_SEX.format(c='sex')} AS sex_code,
+       {SQL_DISEASE.format(c='disease')} AS disease_flag
+FROM (SELECT DISTINCT ON (obs_pos) * FROM cell_obs)
+"""
+
+DONOR_PROFILE_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (obs_pos) * FROM cell_obs),
+d AS (
+  SELECT donor_id,
+         count_if(l1_label = 'B cell')::BIGINT AS n_b_cells,
+         count_if(l1_label = 'T cell')::BIGINT AS n_t_cells,
+         arg_min(project, obs_pos) FILTER (WHERE project IS NOT NULL) AS project,
+         arg_min(create_date, obs_pos) FILTER (WHERE create_date IS NOT NULL) AS create_text,
+         arg_min(age, obs_pos) FILTER (WHERE age IS NOT NULL) AS age_text,
+         arg_min(sex, obs_pos) FILTER (WHERE sex IS NOT NULL) AS sex_text,
+         arg_min(disease, obs_pos) FILTER (WHERE disease IS NOT NULL) AS disease_text
+  FROM c GROUP BY donor_id),
+p AS (
+  SELECT donor_id, project,
+         {SQL_DATE.format(c='create_text')} AS create_date,
+         {SQL_NUMBER.format(c='age_text')} AS age_num,
+         {SQL_SEX.format(c='sex_text')} AS sex_code,
+         {SQL_DISEASE.format(c='disease_text')} AS disease_flag,
+         n_b_cells, n_t_cells, n_b_cells / greatest(n_t_cells, 1) AS bt_ratio
+  FROM d),
+s AS (SELECT avg(bt_ratio) AS m, stddev_pop(bt_ratio) AS sd FROM p WHERE bt_ratio < 10)
+SELECT p.*, CASE WHEN bt_ratio < 10 THEN CASE WHEN s.sd = 0 THEN 0.0 ELSE (bt_ratio - s.m) / s.sd END
+                 ELSE 0.0 END AS ratio_z
+FROM p, s
+"""
+
+PROJECT_ANCHORS_SQL = f"""
+WITH donors AS ({DONOR_PROFILE_SQL}),
+pr AS (
+  SELECT project,
+         arg_min(create_date, donor_id) FILTER (WHERE create_date IS NOT NULL) AS create_date,
+         avg(bt_ratio) AS zcells_raw, count(*) AS n_donors, avg(age_num) AS mean_age
+  FROM donors WHERE project IS NOT NULL GROUP BY project),
+s AS (SELECT avg(zcells_raw) AS m, stddev_pop(zcells_raw) AS sd FROM pr)
+SELECT project, create_date, zcells_raw, n_donors, mean_age,
+       CASE WHEN s.sd = 0 THEN 0.0 ELSE (zcells_raw - s.m) / s.sd END AS zcells
+FROM pr, s
+"""
+
+WEEKLY_INDEX_SQL = f"""
+WITH anchors AS ({PROJECT_ANCHORS_SQL}),
+dated AS (SELECT * FROM anchors WHERE create_date IS NOT NULL),
+lefts AS (SELECT create_date AS d, arg_max(zcells, project) AS v FROM dated GROUP BY create_date),
+rights AS (SELECT create_date AS d, arg_min(zcells, project) AS v FROM dated GROUP BY create_date),
+span AS (SELECT min(create_date) AS lo, max(create_date) AS hi FROM dated),
+grid AS (
+  SELECT unnest(generate_series((lo + to_days(CAST((8 - isodow(lo)) % 7 AS INTEGER)))::TIMESTAMP,
+                                hi::TIMESTAMP, INTERVAL 7 DAY))::DATE AS week_date
+  FROM span WHERE lo IS NOT NULL),
+l AS (SELECT g.week_date, lefts.d AS ld, lefts.v AS lv FROM grid g ASOF LEFT JOIN lefts ON g.week_date >= lefts.d),
+r AS (SELECT g.week_date, rights.d AS rd, rights.v AS rv FROM grid g ASOF LEFT JOIN rights ON g.week_date < rights.d)
+SELECT l.week_date,
+       CASE WHEN r.rd IS NULL THEN l.lv
+            WHEN l.ld IS NULL THEN r.rv
+            ELSE l.lv + (r.rv - l.lv) * (l.week_date - l.ld) / (r.rd - l.ld) END AS age_index
+FROM l JOIN r USING (week_date)
+"""

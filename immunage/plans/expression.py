@@ -141,3 +141,52 @@ def expression_batch_sizes(spark: SparkSession, data_dir: str, store: StageStore
 
 def expression_batch_correction(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     return correct_scores(expression_sample_scores(spark, data_dir, store))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what the expression jobs return.
+
+SQL_TPM = ("CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+           "THEN TRY_CAST(trim({c}) AS DOUBLE) END")
+
+MATRIX_LONG_SQL = f"""
+WITH e AS (
+  SELECT block_id, line_no, gene_id, gene_symbol,
+         unnest(tpm) AS tpm_text, unnest(range(len(tpm))) AS position
+  FROM tpm_rows)
+SELECT e.block_id, e.line_no, e.gene_id, e.gene_symbol, h.sample_id, {SQL_TPM.format(c='e.tpm_text')} AS tpm
+FROM e JOIN tpm_header h ON e.block_id = h.block_id AND e.position = h.position
+"""
+
+BLOOD_QC_SQL = """
+SELECT sampid, smrin, coalesce(smcenter, 'unknown') AS batch
+FROM sample_attrs WHERE smts = 'Blood' AND smrin > 6.0
+"""
+
+MATCHED_LINES_SQL = """
+WITH genes AS (SELECT DISTINCT gene_symbols AS name FROM gene_panel WHERE highly_variable),
+m AS (SELECT DISTINCT ON (line_no) line_no, gene_id, gene_symbol FROM tpm_rows
+      WHERE gene_id IN (SELECT name FROM genes) OR gene_symbol IN (SELECT name FROM genes)),
+top AS (SELECT * FROM m ORDER BY line_no LIMIT 500)
+SELECT line_no, gene_id, gene_symbol, CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS gene_rank FROM top
+"""
+
+SAMPLE_SCORES_SQL = f"""
+WITH qc AS ({BLOOD_QC_SQL}),
+lines AS ({MATCHED_LINES_SQL}),
+long AS (
+  SELECT * FROM ({MATRIX_LONG_SQL}) x
+  WHERE line_no IN (SELECT line_no FROM lines) AND sample_id IN (SELECT sampid FROM qc)),
+s AS (SELECT sample_id, count(*) AS n_genes, coalesce(sum(tpm), 0.0) AS total FROM long GROUP BY sample_id),
+sc AS (SELECT s.sample_id, qc.batch, s.n_genes, log2(total / n_genes + 1) AS gene_score
+       FROM s JOIN qc ON s.sample_id = qc.sampid WHERE n_genes > 0),
+st AS (SELECT avg(gene_score) AS m, stddev_pop(gene_score) AS sd FROM sc)
+SELECT sc.*, CASE WHEN st.sd = 0 THEN 0.0 ELSE (gene_score - st.m) / st.sd END AS gene_score_z FROM sc, st
+"""
+
+BATCH_SIZES_SQL = f"""
+WITH sc AS ({SAMPLE_SCORES_SQL}),
+b AS (SELECT batch, count(*) AS n_samples, count(*) >= 2 AS eligible FROM sc GROUP BY batch),
+t AS (SELECT coalesce(sum(n_samples) FILTER (WHERE eligible), 0) AS k FROM b)
+SELECT b.batch, b.n_samples, b.eligible, t.k >= 5 AS runs FROM b, t
+"""

@@ -14,7 +14,7 @@ from immunage.operators import forecast as fc
 from immunage.operators.normalize import join_back, scale_by_std
 from immunage.operators.windows import horizon_windows as build_horizon_windows
 from immunage.operators.windows import sliding_windows
-from immunage.plans.panel import weekly_panel
+from immunage.plans.panel import WEEKLY_PANEL_SQL, weekly_panel
 from immunage.sources.stages import StageStore, store_for
 
 COUNTRY = ["country_code"]
@@ -120,3 +120,64 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str, store: StageSt
     lin = linear_recursive_forecast(spark, data_dir, store).select(
         "country_code", F.lit("linear").alias("model"), "step", "value")
     return compare_forecasts(ar1.unionByName(lin))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the deterministic forecasting jobs.
+
+SCALED_FEATURES_SQL = f"""
+WITH p AS ({WEEKLY_PANEL_SQL}),
+s AS (SELECT country_code, stddev_pop(age_index) AS sa, stddev_pop(ah3) AS sh, stddev_pop(spec_processed_nb) AS ss
+      FROM p GROUP BY country_code)
+SELECT country_code, week_date, time_idx,
+       coalesce(CASE WHEN sa = 0 THEN 0.0 ELSE age_index / (sa + 1e-8) END, 0.0) AS age_index_s,
+       coalesce(CASE WHEN sh = 0 THEN 0.0 ELSE ah3 / (sh + 1e-8) END, 0.0) AS ah3_s,
+       coalesce(CASE WHEN ss = 0 THEN 0.0 ELSE spec_processed_nb / (ss + 1e-8) END, 0.0) AS spec_s
+FROM p JOIN s USING (country_code)
+"""
+
+SLIDING_WINDOWS_SQL = f"""
+WITH f AS ({SCALED_FEATURES_SQL}),
+w AS (SELECT country_code, week_date,
+             list([age_index_s, ah3_s, spec_s]) OVER (PARTITION BY country_code ORDER BY time_idx
+                                                      ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS inputs,
+             age_index_s AS label
+      FROM f)
+SELECT * FROM w WHERE len(inputs) = 12
+"""
+
+HORIZON_WINDOWS_SQL = f"""
+WITH p AS ({WEEKLY_PANEL_SQL}),
+s AS (SELECT country_code, count(*) AS n, stddev_samp(age_index) AS sa, stddev_samp(ah3) AS sh,
+             stddev_samp(spec_processed_nb) AS ss FROM p GROUP BY country_code),
+f AS (SELECT p.country_code, p.week_date, p.time_idx, s.n,
+             least(12, greatest(4, s.n // 4)) AS e, least(6, greatest(2, s.n // 8)) AS d,
+             coalesce(age_index / (sa + 1e-8), 0.0) AS a, coalesce(ah3 / (sh + 1e-8), 0.0) AS h,
+             coalesce(spec_processed_nb / (ss + 1e-8), 0.0) AS sp
+      FROM p JOIN s USING (country_code)),
+w AS (SELECT *, row_number() OVER c - 1 AS pos,
+             list([a, h, sp]) OVER (c ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS enc,
+             list([h, sp]) OVER (c ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING) AS dec,
+             list(a) OVER (c ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING) AS tgt
+      FROM f WINDOW c AS (PARTITION BY country_code ORDER BY time_idx))
+SELECT country_code, week_date AS origin_week, enc[len(enc) - e + 1:len(enc)] AS encoder,
+       dec[1:d] AS decoder_known, tgt[1:d] AS target
+FROM w WHERE n >= e + d + 4 AND pos >= e AND pos + d <= n
+"""
+
+AR1_FORECAST_SQL = f"""
+WITH p AS ({WEEKLY_PANEL_SQL}),
+l AS (SELECT country_code, week_date, time_idx, age_index AS x,
+             lag(age_index) OVER (PARTITION BY country_code ORDER BY time_idx) AS xl FROM p),
+f AS (SELECT country_code, count(*) AS n, regr_intercept(x, xl) AS c, regr_slope(x, xl) AS phi,
+             var_pop(xl) FILTER (WHERE x IS NOT NULL) AS vl, arg_max(x, time_idx) AS last, max(week_date) AS last_week
+      FROM l GROUP BY country_code),
+s AS (SELECT *, CASE WHEN n >= 3 AND vl > 0 AND phi IS NOT NULL THEN 'ar1' ELSE 'last_value' END AS status,
+             unnest(range(1, 13)) AS step FROM f)
+SELECT country_code, step::INTEGER AS step, (last_week + to_days(CAST(7 * step AS INTEGER)))::DATE AS forecast_week,
+       CASE WHEN status = 'last_value' THEN last
+            WHEN phi = 1 THEN last + c * step
+            ELSE power(phi, step) * last + c * (1 - power(phi, step)) / (1 - phi) END AS value,
+       status
+FROM s
+"""

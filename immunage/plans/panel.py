@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from immunage.functions.reports import SLUG_ORDER, season_year
 from immunage.operators.timeseries import with_time_index
-from immunage.plans.cells import weekly_immune_index
-from immunage.plans.surveillance import weekly_surveillance_totals
-from immunage.plans.ve import ve_by_age_subgroup, ve_season_pivot
+from immunage.plans.cells import WEEKLY_INDEX_SQL, weekly_immune_index
+from immunage.plans.surveillance import WEEKLY_TOTALS_SQL, weekly_surveillance_totals
+from immunage.plans.ve import BY_AGE_SUBGROUP_SQL, SEASON_PIVOT_SQL, ve_by_age_subgroup, ve_season_pivot
 from immunage.sources.stages import StageStore, store_for
 from immunage.sources.tables import read_table
 
@@ -95,3 +95,31 @@ def season_ve_comparison(spark: SparkSession, data_dir: str, store: StageStore |
     return season_comparison(weekly_immune_index(spark, data_dir, store),
                              ve_by_age_subgroup(spark, data_dir, store),
                              ve_season_pivot(spark, data_dir, store))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what the panel jobs return.
+
+WEEKLY_PANEL_SQL = f"""
+WITH idx AS ({WEEKLY_INDEX_SQL}), tot AS ({WEEKLY_TOTALS_SQL}),
+fr AS (SELECT * FROM ({SEASON_PIVOT_SQL}) WHERE contains(report_id, '_full')),
+wk AS (SELECT i.week_date, i.age_index, f.report_id IS NOT NULL AS is_flu_season,
+              f.ve_h3n2_children, f.ve_h3n2_adults_18_64, f.ve_h3n2_older_adults, f.ve_h3n2_all_adults
+       FROM idx i LEFT JOIN fr f ON i.week_date BETWEEN f.season_start AND f.season_end),
+wv AS (SELECT wk.*, v.nd_weekly_estimate AS ve_weekly FROM wk LEFT JOIN ve_weekly v ON v.week_ending = wk.week_date)
+SELECT t.country_code, wv.week_date, wv.age_index, t.ah3, t.spec_processed_nb, wv.is_flu_season,
+       wv.ve_h3n2_children, wv.ve_h3n2_adults_18_64, wv.ve_h3n2_older_adults, wv.ve_h3n2_all_adults, wv.ve_weekly,
+       row_number() OVER (PARTITION BY t.country_code ORDER BY wv.week_date,
+                          coalesce(wv.ve_weekly, '-inf'::DOUBLE)) - 1 AS time_idx
+FROM tot t JOIN wv USING (week_date)
+"""
+
+SEASON_VE_COMPARISON_SQL = f"""
+WITH idx AS ({WEEKLY_INDEX_SQL}), piv AS ({SEASON_PIVOT_SQL}), b AS ({BY_AGE_SUBGROUP_SQL}),
+s AS (SELECT p.report_id, avg(i.age_index) AS season_mean, stddev_samp(i.age_index) AS season_sd,
+             count(i.week_date) AS n_weeks
+      FROM piv p LEFT JOIN idx i ON i.week_date BETWEEN p.season_start AND p.season_end GROUP BY p.report_id)
+SELECT b.report_id, b.age_subgroup, s.season_mean, s.season_sd, coalesce(s.n_weeks, 0) AS n_weeks,
+       b.ve_mean, b.n_networks
+FROM b LEFT JOIN s USING (report_id)
+"""

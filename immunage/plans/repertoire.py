@@ -59,3 +59,33 @@ def repertoire_sample_entropy(spark: SparkSession, data_dir: str, store: StageSt
 
 def repertoire_baseline(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     return population_baseline(repertoire_sample_entropy(spark, data_dir, store))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what the repertoire jobs return.
+
+SAMPLE_ENTROPY_SQL = """
+WITH c AS (SELECT DISTINCT ON (line_no) * FROM clonotypes),
+agg AS (
+  SELECT sample, count(*) AS n_rows,
+         count_if(clone_id_size IS NULL) AS nulls, sum(clone_id_size) AS s,
+         arg_min(receptor_type, line_no) FILTER (WHERE receptor_type IS NOT NULL) AS receptor_type
+  FROM c GROUP BY sample),
+terms AS (
+  SELECT c.sample, sum(CASE WHEN clone_id_size > 0 THEN (clone_id_size / a.s) * ln(clone_id_size / a.s)
+                            ELSE 0 END) AS plnp
+  FROM c JOIN agg a USING (sample) WHERE a.s > 0 AND a.nulls = 0 GROUP BY c.sample),
+e AS (SELECT a.sample, a.receptor_type, a.n_rows, CASE WHEN a.nulls = 0 AND a.s > 0 THEN -t.plnp END AS entropy
+      FROM agg a LEFT JOIN terms t USING (sample)),
+st AS (SELECT avg(entropy) AS m, stddev_pop(entropy) AS sd FROM e),
+z AS (SELECT e.*, CASE WHEN entropy IS NULL THEN NULL WHEN st.sd = 0 THEN 0.0
+                       ELSE (entropy - st.m) / st.sd END AS entropy_z FROM e, st),
+g AS (SELECT receptor_type, avg(entropy_z) AS gm FROM z GROUP BY receptor_type)
+SELECT z.sample, z.receptor_type, z.n_rows, z.entropy, z.entropy_z, z.entropy_z - g.gm AS entropy_centered
+FROM z LEFT JOIN g ON z.receptor_type IS NOT DISTINCT FROM g.receptor_type
+"""
+
+BASELINE_SQL = f"""
+WITH e AS ({SAMPLE_ENTROPY_SQL})
+SELECT count(entropy) AS n_samples, coalesce(avg(entropy_centered), 0.0) AS baseline FROM e
+"""

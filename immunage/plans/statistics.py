@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunage.operators import stats
-from immunage.operators.normalize import join_back
-from immunage.plans.cells import project_cell_anchors, weekly_immune_index
-from immunage.plans.panel import season_ve_comparison, weekly_panel
+from immunage.plans.cells import PROJECT_ANCHORS_SQL, WEEKLY_INDEX_SQL, project_cell_anchors, weekly_immune_index
+from immunage.plans.panel import WEEKLY_PANEL_SQL, season_ve_comparison, weekly_panel
+from immunage.plans.surveillance import describe_sql
 from immunage.sources.stages import StageStore, store_for
 
 COUNTRY = ["country_code"]
@@ -161,4 +161,117 @@ def correlation_report_table(spark: SparkSession, data_dir: str, store: StageSto
                              panel.select("country_code").distinct())
 
 
-__all__ = ["join_back"]
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the statistics whose result SQL can state.
+# (Tests with p-values are checked against known values instead.)
+
+INDEX_DESCRIPTIVES_SQL = (
+    describe_sql(WEEKLY_INDEX_SQL, "age_index", "week_date")
+    .replace("AS min_value", "AS min_age_index").replace("AS max_value", "AS max_age_index"))
+
+INDEX_AUTOCORRELATION_SQL = f"""
+WITH x AS (SELECT age_index AS v, row_number() OVER (ORDER BY week_date) AS i FROM ({WEEKLY_INDEX_SQL})),
+lags AS (SELECT unnest([1, 4, 12, 26, 52]) AS lag)
+SELECT lag::INTEGER AS lag,
+       CASE WHEN stddev_pop(a.v) = 0 OR stddev_pop(b.v) = 0 THEN NULL ELSE corr(a.v, b.v) END AS acf,
+       count(*) AS n_pairs
+FROM lags JOIN x a ON TRUE JOIN x b ON b.i = a.i - lags.lag
+GROUP BY lag
+"""
+
+INDEX_OUTLIERS_SQL = f"""
+WITH x AS ({WEEKLY_INDEX_SQL}), s AS (SELECT avg(age_index) AS m, stddev_pop(age_index) AS sd FROM x)
+SELECT week_date, age_index, abs((age_index - m) / sd) AS abs_z
+FROM x, s WHERE sd > 0 AND abs((age_index - m) / sd) > 2
+"""
+
+INDEX_HISTOGRAM_SQL = f"""
+WITH x AS (SELECT age_index AS v FROM ({WEEKLY_INDEX_SQL}) WHERE age_index IS NOT NULL),
+s AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi,
+             quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM x),
+h AS (SELECT *, (hi - lo) / (log2(n) + 1) AS hs, 2 * iqr * power(n, -1.0 / 3) AS hf FROM s WHERE n > 0),
+k AS (SELECT *, CASE WHEN hi - lo = 0 THEN 1
+                     ELSE greatest(ceil((hi - lo) / CASE WHEN hf > 0 THEN least(hs, hf) ELSE hs END), 1)
+                END::INTEGER AS k,
+             CASE WHEN hi - lo = 0 THEN lo - 0.5 ELSE lo END AS first,
+             CASE WHEN hi - lo = 0 THEN lo + 0.5 ELSE hi END AS last FROM h),
+w AS (SELECT *, (last - first) / k AS width FROM k),
+j AS (SELECT x.v, w.*, least(greatest(CAST(floor((x.v - first) / width) AS INTEGER) + 1, 1), k) AS j0 FROM x, w),
+b AS (SELECT CASE WHEN j0 > 1 AND v < first + (j0 - 1) * width THEN j0 - 1
+                  WHEN j0 < k AND v >= first + j0 * width THEN j0 + 1 ELSE j0 END AS bin FROM j),
+c AS (SELECT bin, count(*) AS cnt FROM b GROUP BY bin),
+g AS (SELECT unnest(range(1, k + 1)) AS bin, first, last, k FROM w)
+SELECT g.bin::INTEGER AS bin, first + (g.bin - 1) * (last - first) / k AS lower,
+       CASE WHEN g.bin = k THEN last ELSE first + g.bin * (last - first) / k END AS upper,
+       coalesce(c.cnt, 0) AS count
+FROM g LEFT JOIN c USING (bin)
+"""
+
+INDEX_KERNEL_DENSITY_SQL = f"""
+WITH x AS (SELECT age_index AS v FROM ({WEEKLY_INDEX_SQL}) WHERE age_index IS NOT NULL),
+s AS (SELECT count(*) AS n, min(v) AS lo, max(v) AS hi, stddev_samp(v) AS sd FROM x),
+h AS (SELECT *, sd * power(n, -0.2) AS bw FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT unnest(range(200)) AS point, lo + unnest(range(200)) * (hi - lo) / 199 AS px, bw FROM h)
+SELECT point::INTEGER AS point, px AS x,
+       avg(exp(-0.5 * power((px - x.v) / bw, 2)) / (bw * sqrt(2 * pi()))) AS density
+FROM g, x GROUP BY point, px
+"""
+
+INDEX_BY_YEAR_SQL = f"""
+WITH i AS ({WEEKLY_INDEX_SQL}), a AS ({PROJECT_ANCHORS_SQL}),
+y AS (SELECT year(week_date) AS year, avg(age_index) AS mean_age_index, stddev_pop(age_index) AS sd_age_index,
+             count(*) AS n_weeks FROM i GROUP BY 1),
+p AS (SELECT year(create_date) AS year, count(*) AS n_projects FROM a WHERE create_date IS NOT NULL GROUP BY 1)
+SELECT y.year::INTEGER AS year, mean_age_index, sd_age_index, n_weeks, coalesce(n_projects, 0) AS n_projects
+FROM y LEFT JOIN p USING (year)
+"""
+
+INDEX_REGIMES_SQL = f"""
+WITH i AS ({WEEKLY_INDEX_SQL}),
+r AS (SELECT * FROM (VALUES ('Early baseline', DATE '2017-01-01', DATE '2019-12-31'),
+                            ('COVID spike', DATE '2021-02-01', DATE '2021-03-31'),
+                            ('Stabilized', DATE '2022-01-01', DATE '2024-12-31')) t(regime, period_start, period_end))
+SELECT regime, period_start, period_end, min(age_index) AS min_age_index, max(age_index) AS max_age_index,
+       count(week_date) AS n_weeks
+FROM r LEFT JOIN i ON i.week_date BETWEEN r.period_start AND r.period_end
+GROUP BY regime, period_start, period_end
+"""
+
+INDEX_CROSS_CORRELATION_SQL = f"""
+WITH p AS (SELECT country_code, age_index AS x, ah3 AS y,
+                  row_number() OVER (PARTITION BY country_code ORDER BY week_date) AS i,
+                  count(*) OVER (PARTITION BY country_code) AS n
+           FROM ({WEEKLY_PANEL_SQL})),
+lags AS (SELECT unnest([-12, -8, -4, 0, 4, 8, 12]) AS lag),
+grid AS (SELECT DISTINCT p.country_code, p.n, lags.lag FROM p, lags WHERE abs(lags.lag) < p.n),
+r AS (SELECT a.country_code, lags.lag,
+             CASE WHEN stddev_pop(a.x) = 0 OR stddev_pop(b.y) = 0 THEN NULL ELSE corr(a.x, b.y) END AS r
+      FROM lags JOIN p a ON TRUE JOIN p b ON b.country_code = a.country_code AND b.i = a.i - lags.lag
+      WHERE a.x IS NOT NULL AND b.y IS NOT NULL
+      GROUP BY a.country_code, lags.lag)
+SELECT g.country_code, g.lag::INTEGER AS lag,
+       CASE WHEN g.lag < 0 THEN 'Index leads AH3' WHEN g.lag > 0 THEN 'AH3 leads Index' ELSE 'Synchronous' END AS direction,
+       r.r, g.n - abs(g.lag) AS n_pairs
+FROM grid g LEFT JOIN r USING (country_code, lag)
+"""
+
+INDEX_QUARTILE_PROFILE_SQL = f"""
+WITH p AS ({WEEKLY_PANEL_SQL}),
+e AS (SELECT country_code, list_sort(list_distinct(quantile_cont(age_index, [0, 0.25, 0.5, 0.75, 1]))) AS edges
+      FROM p GROUP BY country_code),
+b AS (SELECT p.*, 1 + len(list_filter(e.edges[2:len(e.edges) - 1], lambda q: q < p.age_index)) AS bin
+      FROM p JOIN e USING (country_code) WHERE p.age_index IS NOT NULL)
+SELECT country_code, bin::INTEGER AS bin, min(age_index) AS age_index_min, max(age_index) AS age_index_max,
+       avg(age_index) AS age_index_mean, avg(ah3) AS ah3_mean, quantile_cont(ah3, 0.5) AS ah3_median,
+       count(*) AS n
+FROM b GROUP BY country_code, bin
+"""
+
+INDEX_AH3_REGRESSION_LINE_SQL = f"""
+SELECT country_code, count(*) AS n,
+       CASE WHEN stddev_pop(age_index) > 0 THEN regr_slope(ah3, age_index) END AS slope,
+       CASE WHEN stddev_pop(age_index) > 0 THEN regr_intercept(ah3, age_index) END AS intercept
+FROM ({WEEKLY_PANEL_SQL}) WHERE ah3 > 0 AND age_index IS NOT NULL
+GROUP BY country_code HAVING count(*) > 2
+"""

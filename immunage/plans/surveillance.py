@@ -117,3 +117,54 @@ def surveillance_descriptives(spark: SparkSession, data_dir: str, store: StageSt
                     F.col("max_value").cast("bigint").alias("max_ah3"),
                     "skewness", "kurtosis", "q1", "q3", "iqr")
 
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what the surveillance jobs return.
+
+LATEST_REVISIONS_SQL = """
+SELECT DISTINCT ON (country_code, iso_weekstartdate, origin_source) *
+FROM flu_reports ORDER BY country_code, iso_weekstartdate, origin_source, report_ts DESC
+"""
+
+WEEKLY_TOTALS_SQL = f"""
+SELECT country_code, iso_weekstartdate AS week_date,
+       coalesce(sum(ah3), 0)::BIGINT AS ah3, coalesce(sum(spec_processed_nb), 0)::BIGINT AS spec_processed_nb,
+       count(*) AS n_sources
+FROM ({LATEST_REVISIONS_SQL}) GROUP BY country_code, iso_weekstartdate
+"""
+
+COVERAGE_SQL = f"""
+WITH l AS ({LATEST_REVISIONS_SQL}), t AS ({WEEKLY_TOTALS_SQL}),
+r AS (SELECT country_code, count(*) AS n_rows, count(DISTINCT iso_weekstartdate) AS n_weeks,
+             min(iso_weekstartdate) AS first_week, max(iso_weekstartdate) AS last_week,
+             count(ah3) AS n_ah3, count(spec_processed_nb) AS n_spec FROM l GROUP BY country_code),
+p AS (SELECT country_code, count_if(ah3 > 0) AS weeks_ah3_positive, max(ah3) AS ah3_max FROM t GROUP BY country_code)
+SELECT r.*, coalesce(p.weeks_ah3_positive, 0)::BIGINT AS weeks_ah3_positive, p.ah3_max
+FROM r LEFT JOIN p USING (country_code)
+"""
+
+
+def describe_sql(source: str, value: str, date: str, keys: str = "", min_max_type: str = "DOUBLE") -> str:
+    """Descriptive statistics (biased moments, interpolated quartiles) of ``value`` in ``source``."""
+    group = f"GROUP BY {keys}" if keys else ""
+    sel = f"{keys}, " if keys else ""
+    return f"""
+WITH v AS (SELECT {sel}{date} AS d, CAST({value} AS DOUBLE) AS x FROM ({source}) WHERE {value} IS NOT NULL),
+m AS (SELECT {sel}count(*) AS n, min(d) AS first_week, max(d) AS last_week, avg(x) AS mean,
+             quantile_cont(x, 0.5) AS median, stddev_pop(x) AS sd, min(x) AS mn, max(x) AS mx,
+             quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v {group}),
+c AS (SELECT {sel}avg(power(x - mean, 2)) AS m2, avg(power(x - mean, 3)) AS m3, avg(power(x - mean, 4)) AS m4
+      FROM v {'JOIN m USING (' + keys + ')' if keys else ', m'} {group})
+SELECT {('m.' + keys + ', ') if keys else ''}n, first_week, last_week, mean, median, sd,
+       CAST(mn AS {min_max_type}) AS min_value, CAST(mx AS {min_max_type}) AS max_value,
+       CASE WHEN sd > 0 THEN m3 / power(m2, 1.5) END AS skewness,
+       CASE WHEN sd > 0 THEN m4 / power(m2, 2) - 3 END AS kurtosis,
+       q1, q3, q3 - q1 AS iqr
+FROM m {'JOIN c USING (' + keys + ')' if keys else ', c'}
+"""
+
+
+SURVEILLANCE_DESCRIPTIVES_SQL = (
+    describe_sql(WEEKLY_TOTALS_SQL, "ah3", "week_date", "country_code", "BIGINT")
+    .replace("AS min_value", "AS min_ah3").replace("AS max_value", "AS max_ah3"))

@@ -133,3 +133,87 @@ def ve_season_pivot(spark: SparkSession, data_dir: str, store: StageStore | None
 
 def ve_weekly_on_mondays(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     return weekly_estimates_on_mondays(read_table(spark, data_dir, "ve_weekly"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) stating what the report jobs return.
+
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_EST = rf"^\s*({_NUMBER})\s*\(\s*({_NUMBER})\s*-\s*({_NUMBER})\s*\)"
+_FRAC = r"^\s*([0-9]+)\s*/\s*([0-9]+)\s*\(\s*([0-9]+(?:\.[0-9]+)?)\s*%\s*\)"
+
+LINE_CLASSES_SQL = f"""
+WITH l AS (SELECT *, translate(trim(network_setting), '{_UPPER}', '{_LOWER}') AS t
+           FROM ve_report_lines WHERE line_no >= 1)
+SELECT report_id, line_no,
+       CASE WHEN starts_with(t, 'any influenza') OR starts_with(t, 'influenza a') OR starts_with(t, 'influenza b')
+            THEN 'subtype'
+            WHEN starts_with(t, 'all adults') OR starts_with(t, 'adults (aged') OR starts_with(t, 'older adults')
+            THEN 'subgroup' ELSE 'data' END AS kind,
+       CASE WHEN starts_with(t, 'all adults (aged') THEN 'All adults (>=18y)'
+            WHEN starts_with(t, 'adults (aged 18') THEN 'Adults 18-64y'
+            WHEN starts_with(t, 'older adults (aged') THEN 'Older adults (>=65y)' END AS subgroup_label,
+       CASE WHEN contains(t, 'inpatient') THEN 'Inpatient' ELSE 'Outpatient' END AS setting
+FROM l
+"""
+
+TIDY_SQL = f"""
+WITH k AS (
+  SELECT l.*, c.kind, c.subgroup_label, c.setting,
+         CASE WHEN trim(l.age_group) <> '' THEN trim(l.age_group) END AS age
+  FROM ve_report_lines l JOIN ({LINE_CLASSES_SQL}) c USING (report_id, line_no)),
+p AS (SELECT *, last_value(age IGNORE NULLS) OVER (PARTITION BY report_id ORDER BY line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_group FROM k),
+q AS (SELECT *, coalesce(subgroup_label, CASE WHEN age IS NOT NULL AND (prev_group IS NULL OR age <> prev_group)
+                                              THEN age END) AS sub_event FROM p),
+r AS (SELECT *, last_value(age IGNORE NULLS) OVER w AS cur_group,
+             last_value(sub_event IGNORE NULLS) OVER w AS age_subgroup,
+             last_value(CASE WHEN kind = 'subtype' THEN trim(network_setting) END IGNORE NULLS) OVER w AS subtype
+      FROM q WINDOW w AS (PARTITION BY report_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+e AS (SELECT *, replace(replace(estimate_text, '–', '-'), '—', '-') AS est FROM r WHERE kind = 'data')
+SELECT report_id, line_no, cur_group AS age_group, age_subgroup, subtype, trim(network_setting) AS network, setting,
+       TRY_CAST(regexp_extract(est, '{_EST}', 1) AS DOUBLE) AS ve_point,
+       TRY_CAST(regexp_extract(est, '{_EST}', 2) AS DOUBLE) AS ve_lower,
+       TRY_CAST(regexp_extract(est, '{_EST}', 3) AS DOUBLE) AS ve_upper,
+       CASE WHEN regexp_matches(positive_text, '{_FRAC}') THEN TRY_CAST(regexp_extract(positive_text, '{_FRAC}', 1) AS BIGINT) END AS n_pos_vaccinated,
+       CASE WHEN regexp_matches(positive_text, '{_FRAC}') THEN TRY_CAST(regexp_extract(positive_text, '{_FRAC}', 2) AS BIGINT) END AS n_pos_total,
+       CASE WHEN regexp_matches(positive_text, '{_FRAC}') THEN TRY_CAST(regexp_extract(positive_text, '{_FRAC}', 3) AS DOUBLE) END AS pct_pos_vaccinated,
+       CASE WHEN regexp_matches(negative_text, '{_FRAC}') THEN TRY_CAST(regexp_extract(negative_text, '{_FRAC}', 1) AS BIGINT) END AS n_neg_vaccinated,
+       CASE WHEN regexp_matches(negative_text, '{_FRAC}') THEN TRY_CAST(regexp_extract(negative_text, '{_FRAC}', 2) AS BIGINT) END AS n_neg_total,
+       CASE WHEN regexp_matches(negative_text, '{_FRAC}') THEN TRY_CAST(regexp_extract(negative_text, '{_FRAC}', 3) AS DOUBLE) END AS pct_neg_vaccinated
+FROM e WHERE regexp_matches(est, '{_EST}')
+"""
+
+LEVELS_SQL = f"""
+SELECT report_id, subtype, age_subgroup, count(*) AS n_rows FROM ({TIDY_SQL}) GROUP BY report_id, subtype, age_subgroup
+"""
+
+BY_AGE_SUBGROUP_SQL = f"""
+SELECT report_id, age_subgroup, avg(ve_point) AS ve_mean, count(*) AS n_networks
+FROM ({TIDY_SQL}) WHERE contains(subtype, 'H3N2') AND age_subgroup IS NOT NULL
+GROUP BY report_id, age_subgroup
+"""
+
+SEASON_PIVOT_SQL = f"""
+WITH s AS (
+  SELECT *, CASE WHEN contains(lower(age_subgroup), 'children') THEN 'children'
+                 WHEN contains(age_subgroup, '18-64') THEN 'adults_18_64'
+                 WHEN contains(age_subgroup, '65') OR contains(lower(age_subgroup), 'older') THEN 'older_adults'
+                 ELSE 'all_adults' END AS slug
+  FROM ({BY_AGE_SUBGROUP_SQL})),
+p AS (SELECT report_id, slug, arg_max(ve_mean, age_subgroup) AS ve FROM s GROUP BY report_id, slug),
+y AS (SELECT *, TRY_CAST(nullif(regexp_extract(report_id, 've_([0-9]{{4}})', 1), '') AS INTEGER) AS yr FROM p)
+SELECT report_id, make_date(yr, 10, 1) AS season_start, make_date(yr + 1, 3, 31) AS season_end,
+       max(ve) FILTER (WHERE slug = 'children') AS ve_h3n2_children,
+       max(ve) FILTER (WHERE slug = 'adults_18_64') AS ve_h3n2_adults_18_64,
+       max(ve) FILTER (WHERE slug = 'older_adults') AS ve_h3n2_older_adults,
+       max(ve) FILTER (WHERE slug = 'all_adults') AS ve_h3n2_all_adults
+FROM y GROUP BY report_id, yr
+"""
+
+WEEKLY_ON_MONDAYS_SQL = """
+SELECT week_ending, date_trunc('week', week_ending)::DATE AS week_date, nd_weekly_estimate AS estimate,
+       count(*) OVER (PARTITION BY date_trunc('week', week_ending)) AS n_same_week
+FROM ve_weekly
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,12 +46,17 @@ def stage_root(spark: SparkSession) -> str:
     """Folder for stage tables, stream checkpoints and report exports.
 
     It is the cluster's ``spark.checkpoint.dir`` (a shared file system), so written stages
-    survive the loss of any executor.  Jobs refuse to run without it rather than fall back to a
-    machine-local folder.
+    survive the loss of any executor.  On a cluster, jobs refuse to run without it rather than
+    fall back to a machine-local folder; a single-machine ``local`` session without one gets a
+    fresh temporary folder, since there every folder is local anyway.
     """
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stage jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stage jobs")
+        root = tempfile.mkdtemp(prefix="immunage-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_dir(spark) or root
     return root.rstrip("/")
 
 
