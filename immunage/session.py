@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # streaming de-duplication keeps one key per distinct row; RocksDB keeps it off-heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     conf.update(extra or {})
     for key, value in conf.items():

@@ -41,12 +41,12 @@ class VersionedTable:
         found = self.versions()
         return found[-1] if found else None
 
-    def read(self) -> DataFrame | None:
-        """The current version, or None before the first commit."""
-        version = self.current_version()
-        if version is None:
+    def read(self, max_version: int | None = None) -> DataFrame | None:
+        """The current version (or the latest at most ``max_version``), None before any commit."""
+        found = [v for v in self.versions() if max_version is None or v <= max_version]
+        if not found:
             return None
-        return read_stage(self.spark, self._version_path(version), self.schema)
+        return read_stage(self.spark, self._version_path(found[-1]), self.schema)
 
     def commit(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version`` (replacing an unfinished attempt at that version)."""
