@@ -40,9 +40,13 @@ def _first_non_null(col: str, order: str = "obs_pos"):
     return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order)))
 
 
-def donor_profile(cells: DataFrame, fit_limit: float = RATIO_FIT_LIMIT) -> DataFrame:
-    """Per donor: B and T counts, their ratio, first recorded attributes, covariates, ratio z."""
-    donors = (distinct_cells(cells)
+def donor_attributes(cells: DataFrame) -> DataFrame:
+    """Per donor: B and T counts, their ratio, first recorded attributes and covariates.
+
+    This is the one pass over the cell table: a de-duplicating shuffle by export position,
+    then a partial/final aggregate by donor.
+    """
+    return (distinct_cells(cells)
               .groupBy("donor_id")
               .agg(F.count_if(F.col("l1_label") == B_CELL).cast("bigint").alias("n_b_cells"),
                    F.count_if(F.col("l1_label") == T_CELL).cast("bigint").alias("n_t_cells"),
@@ -58,10 +62,19 @@ def donor_profile(cells: DataFrame, fit_limit: float = RATIO_FIT_LIMIT) -> DataF
                       disease_flag("disease_text").alias("disease_flag"),
                       "n_b_cells", "n_t_cells",
                       (F.col("n_b_cells") / F.greatest(F.col("n_t_cells"), F.lit(1))).alias("bt_ratio")))
+
+
+def with_ratio_z(donors: DataFrame, fit_limit: float = RATIO_FIT_LIMIT) -> DataFrame:
+    """Ratio z-score fitted on donors with a ratio below ``fit_limit``; other donors get 0."""
     valid = F.col("bt_ratio") < F.lit(fit_limit)
     return zscore(donors, "bt_ratio", "ratio_z", valid=valid, invalid_value=0.0)
 
 
+def donor_profile(cells: DataFrame, fit_limit: float = RATIO_FIT_LIMIT) -> DataFrame:
+    """Per donor: B and T counts, their ratio, first recorded attributes, covariates, ratio z."""
+    return with_ratio_z(donor_attributes(cells), fit_limit)
+
+
 def project_anchors(donors: DataFrame) -> DataFrame:
     """Per project: date of its lowest dated donor, mean donor ratio, donors, mean age, z-score."""
     projects = (donors.filter(F.col("project").isNotNull())
@@ -101,7 +114,13 @@ def cell_obs_typed(spark: SparkSession, data_dir: str, store: StageStore | None
 def donor_cell_profile(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     """Donor table, written as a stage of the run."""
     store = store_for(spark, "donor_cell_profile", store)
-    return store.stage("donor_cell_profile", lambda: donor_profile(read_table(spark, data_dir, "cell_obs")))
+
+    def build():
+        # the cell pass is written once; the z-score reads the small donor table twice
+        attrs = store.stage("donor_attributes", lambda: donor_attributes(read_table(spark, data_dir, "cell_obs")))
+        return with_ratio_z(attrs)
+
+    return store.stage("donor_cell_profile", build)
 
 
 def project_cell_anchors(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:

@@ -61,6 +61,11 @@ def matched_lines(rows: DataFrame, panel: DataFrame, limit: int = GENE_LIMIT) ->
 
 def sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: DataFrame) -> DataFrame:
     """Per QC'd matrix sample: log2(sum of finite values / matched lines + 1), batch and z-score."""
+    return zscore(raw_sample_scores(rows, header, qc, genes), "gene_score", "gene_score_z")
+
+
+def raw_sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: DataFrame) -> DataFrame:
+    """The one pass over the matrix: matched lines only, exploded and summed per sample."""
     lines = F.broadcast(genes.select("line_no"))
     kept_rows = rows.join(lines, "line_no", "left_semi")
     kept_header = header.join(qc.select(F.col("sampid").alias("sample_id")), "sample_id", "left_semi")
@@ -72,7 +77,7 @@ def sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: Data
               .join(qc.select(F.col("sampid").alias("sample_id"), "batch"), "sample_id")
               .select("sample_id", "batch", "n_genes",
                       F.log2(F.col("__s") / F.col("n_genes") + 1).alias("gene_score")))
-    return zscore(scored, "gene_score", "gene_score_z")
+    return scored
 
 
 def batch_sizes(scores: DataFrame, min_batch: int = MIN_BATCH, min_rows: int = MIN_CORRECTED) -> DataFrame:
@@ -129,8 +134,10 @@ def expression_sample_scores(spark: SparkSession, data_dir: str, store: StageSto
     def build():
         rows = read_table(spark, data_dir, "tpm_rows")
         genes = store.stage("matched_gene_lines", lambda: matched_lines(rows, read_table(spark, data_dir, "gene_panel")))
-        return sample_scores(rows, read_table(spark, data_dir, "tpm_header"),
-                             blood_samples(read_table(spark, data_dir, "sample_attrs")), genes)
+        raw = store.stage("expression_scores_raw", lambda: raw_sample_scores(
+            rows, read_table(spark, data_dir, "tpm_header"), blood_samples(read_table(spark, data_dir, "sample_attrs")),
+            genes))
+        return zscore(raw, "gene_score", "gene_score_z")
 
     return store.stage("expression_sample_scores", build)
 

@@ -31,19 +31,33 @@ def shannon_entropy_by(df: DataFrame, group: str, weight: str) -> DataFrame:
     return sums.select(group, "n_rows", F.when(ok, F.greatest(h, F.lit(0.0))).alias("entropy"))
 
 
-def sample_entropy(contigs: DataFrame) -> DataFrame:
-    """Per sample: entropy of clone sizes, its z-score and the z-score centred within receptor type."""
+def sample_entropy_raw(contigs: DataFrame) -> DataFrame:
+    """Per sample in one pass over the contigs: rows, entropy and first receptor type."""
     distinct = contigs.dropDuplicates(["line_no"])
-    ent = shannon_entropy_by(distinct, "sample", "clone_id_size")
-    rtype = (distinct.groupBy("sample")
-             .agg(F.min_by("receptor_type", F.when(F.col("receptor_type").isNotNull(), F.col("line_no")))
-                  .alias("receptor_type")))
-    samples = ent.join(rtype, "sample")
+    w = F.col("clone_id_size")
+    sums = distinct.groupBy("sample").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(w.isNull()).alias("__nulls"),
+        F.sum(w).alias("__s"),
+        F.sum(F.when(w > 0, w * F.log(w)).otherwise(F.lit(0.0))).alias("__swlnw"),
+        F.min_by("receptor_type", F.when(F.col("receptor_type").isNotNull(), F.col("line_no"))).alias("receptor_type"))
+    h = F.log(F.col("__s")) - F.col("__swlnw") / F.col("__s")
+    ok = (F.col("__nulls") == 0) & (F.col("__s") > 0)
+    return sums.select("sample", "receptor_type", "n_rows", F.when(ok, F.greatest(h, F.lit(0.0))).alias("entropy"))
+
+
+def standardise_entropy(samples: DataFrame) -> DataFrame:
+    """Entropy z-score over samples with an entropy, centred within receptor type."""
     z = zscore(samples, "entropy", "entropy_z", valid=F.col("entropy").isNotNull(), invalid_value=None)
     centred = center_by_group(z, "entropy_z", "receptor_type", "entropy_centered")
     return centred.select("sample", "receptor_type", "n_rows", "entropy", "entropy_z", "entropy_centered")
 
 
+def sample_entropy(contigs: DataFrame) -> DataFrame:
+    """Per sample: entropy of clone sizes, its z-score and the z-score centred within receptor type."""
+    return standardise_entropy(sample_entropy_raw(contigs))
+
+
 def population_baseline(entropies: DataFrame) -> DataFrame:
     """Mean centred entropy z-score over samples with an entropy, 0 when there are none."""
     return entropies.agg(F.count("entropy").alias("n_samples"),
@@ -53,8 +67,12 @@ def population_baseline(entropies: DataFrame) -> DataFrame:
 def repertoire_sample_entropy(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     """Sample entropy table, written as a stage."""
     store = store_for(spark, "repertoire_sample_entropy", store)
-    return store.stage("repertoire_sample_entropy",
-                       lambda: sample_entropy(read_table(spark, data_dir, "clonotypes")))
+
+    def build():
+        raw = store.stage("repertoire_entropy_raw", lambda: sample_entropy_raw(read_table(spark, data_dir, "clonotypes")))
+        return standardise_entropy(raw)
+
+    return store.stage("repertoire_sample_entropy", build)
 
 
 def repertoire_baseline(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from immunage.session import new_run_dir, stage_root
-from immunage.sources.tables import is_complete, read_stage
+from immunage.sources.tables import is_complete, read_small_text, read_stage, write_small_text
 
 
 class StageStore:
@@ -49,8 +49,7 @@ class StageStore:
         if name in self._schemas or self.done(name):
             schema = self._schemas.get(name)
             if schema is None:
-                text = self.spark.read.text(f"{path}.schema").first()[0]
-                schema = T.StructType.fromJson(json.loads(text))
+                schema = T.StructType.fromJson(json.loads(read_small_text(self.spark, f"{path}.schema.json")))
                 self._schemas[name] = schema
             self.reused.append(name)
             return read_stage(self.spark, path, schema, fmt)
@@ -60,8 +59,7 @@ class StageStore:
             writer = writer.partitionBy(*partition_by)
         if fmt == "csv":
             writer = writer.option("header", True)
-        (self.spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1)
-         .write.mode("overwrite").text(f"{path}.schema"))
+        write_small_text(self.spark, f"{path}.schema.json", df.schema.json())
         writer.save(path)
         self._schemas[name] = df.schema
         self.written.append(name)
