@@ -134,3 +134,19 @@ def recursive_linear_forecast(last_rows: DataFrame, coef: np.ndarray, features:
         return pd.DataFrame(head)
 
     return last_rows.groupBy(*keys).applyInPandas(roll, schema)
+
+
+def fit_horizon(forecasts: DataFrame, keys: Sequence[str], models: Sequence[str], steps: int = 12,
+                model_col: str = "model", step_col: str = "step", value_col: str = "value") -> DataFrame:
+    """Exactly ``steps`` rows per (keys, model): longer forecasts are cut, shorter ones repeat
+    their last value, and a model with no forecast for a key gets zeros."""
+    spark = forecasts.sparkSession
+    model_rows = spark.createDataFrame([(m,) for m in models], f"{model_col} string")
+    grid = (forecasts.select(*keys).distinct().crossJoin(F.broadcast(model_rows))
+            .select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias(step_col)))
+    have = forecasts.select(*keys, model_col, step_col, value_col)
+    joined = grid.join(have, [*keys, model_col, step_col], "left")
+    w = (Window.partitionBy(*keys, model_col).orderBy(step_col)
+         .rowsBetween(Window.unboundedPreceding, 0))
+    filled = F.last(value_col, ignorenulls=True).over(w)
+    return joined.select(*keys, model_col, step_col, F.coalesce(filled, F.lit(0.0)).alias(value_col))

@@ -88,6 +88,17 @@ def project_anchors(donors: DataFrame) -> DataFrame:
         "project", "create_date", "zcells_raw", "n_donors", "mean_age", "zcells")
 
 
+def composite_index(anchors: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Anchor value of the full index: the cell component plus the repertoire and expression
+    baselines (one row, columns ``repertoire_baseline`` and ``expression_baseline``),
+    standardised over all anchors.  The baselines are constants, so this equals ``zcells`` up
+    to rounding; it is kept for callers who combine components with other baselines."""
+    summed = anchors.crossJoin(F.broadcast(baselines.limit(1))).withColumn(
+        "__sum", F.col("zcells") + F.coalesce(F.col("repertoire_baseline"), F.lit(0.0))
+        + F.coalesce(F.col("expression_baseline"), F.lit(0.0)))
+    return zscore(summed, "__sum", "anchor_value").drop("__sum", "repertoire_baseline", "expression_baseline")
+
+
 def weekly_index(anchors: DataFrame) -> DataFrame:
     """Anchors interpolated linearly onto every Monday between the first and last dated anchor.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from immunage.operators.forecast import fit_horizon
 from immunage.plans import forecasting, panel, statistics
 from immunage.sources.stages import StageStore, store_for
 
@@ -47,7 +48,7 @@ def report_tables(spark: SparkSession, data_dir: str, store: StageStore) -> dict
         "model_comparison": forecasting.forecast_model_comparison(spark, data_dir, store),
         "outliers": statistics.index_outlier_weeks(spark, data_dir, store),
         "correlations": statistics.correlation_report_table(spark, data_dir, store),
-        "trajectories": ar1.unionByName(lin),
+        "trajectories": fit_horizon(ar1.unionByName(lin), ["country_code"], ["ar1", "linear"], steps=12),
         "regimes": statistics.index_regimes(spark, data_dir, store),
     }
 

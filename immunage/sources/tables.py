@@ -56,20 +56,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_stage(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path``, replacing the previous version of that stage, and read it back.
-
-    Reading back cuts the lineage: later stages start from the written files, so a lost
-    executor costs at most the stage being written.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.format(fmt).save(path)
-    return read_stage(df.sparkSession, path, df.schema, fmt)
-
-
 def read_stage(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read a written stage with its known schema, columns in their original order."""
     reader = spark.read.format(fmt).schema(schema)

@@ -102,3 +102,24 @@ def test_arima_regression_recovers_the_regressor_effect():
     params = fit_arima_regression(y, x)
     assert params is not None and params[0] == pytest.approx(0.05, abs=0.01)
     assert fit_arima_regression(y[:10], x[:10]) is None
+
+
+def test_fit_horizon_cuts_repeats_and_fills_absent_models(spark):
+    rows = [("c", "a", s, float(s)) for s in range(1, 15)] + [("c", "b", s, 10.0 * s) for s in (1, 2, 3)]
+    df = spark.createDataFrame(rows, "country_code string, model string, step int, value double")
+    got = {(r["model"], r["step"]): r["value"] for r in
+           fc.fit_horizon(df, ["country_code"], ["a", "b", "z"], steps=12).collect()}
+    assert len(got) == 36
+    assert got[("a", 12)] == 12.0 and ("a", 13) not in got
+    assert got[("b", 3)] == 30.0 and got[("b", 12)] == 30.0
+    assert got[("z", 1)] == 0.0
+
+
+def test_composite_index_equals_cell_component_when_baselines_are_constants(spark):
+    from immunage.plans.cells import composite_index
+    anchors = spark.createDataFrame([("p1", -1.0), ("p2", 0.0), ("p3", 1.0)], "project string, zcells double")
+    anchors = anchors.selectExpr("project", "zcells * sqrt(1.5) AS zcells")
+    base = spark.createDataFrame([(0.3, -2.0)], "repertoire_baseline double, expression_baseline double")
+    got = {r["project"]: (r["zcells"], r["anchor_value"]) for r in composite_index(anchors, base).collect()}
+    for z, v in got.values():
+        assert v == pytest.approx(z)
