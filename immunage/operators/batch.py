@@ -14,6 +14,8 @@ which was applied.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,21 @@ EB = "empirical_bayes"
 LOCATION_SCALE = "location_scale"
 
 
+Persist = Callable[[str, DataFrame], DataFrame]
+
+
+def keep_lazy(_name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 def combat(df: DataFrame, sample: str, feature: str, value: str, batch: str, iterations: int = 100,
-           out: str = "corrected") -> DataFrame:
+           out: str = "corrected", persist: Persist = keep_lazy) -> DataFrame:
     """Batch-corrected ``value`` per row, with a ``status`` column.
 
     Batches need at least two samples (a sample variance); callers filter smaller batches.
+    ``persist(name, df)`` may write and read back the standardised rows and the per-(batch,
+    feature) estimates, each used by several later aggregates and joins, so the plan stays a
+    short chain instead of repeating the upstream work in every branch.
     """
     y = F.col(value).cast("double")
     rows = df.select(sample, feature, batch, y.alias("__y"))
@@ -39,6 +51,8 @@ def combat(df: DataFrame, sample: str, feature: str, value: str, batch: str, ite
     std = join_back(join_back(rows, feat, [feature]), pooled, [feature])
     sd = F.sqrt(F.col("__var"))
     std = std.withColumn("__z", F.when(sd > 0, (F.col("__y") - F.col("__alpha")) / sd).otherwise(F.lit(0.0)))
+    std = persist("combat_standardised", std.withColumn("__sd", sd).drop("__var"))
+    sd = F.col("__sd")
     moments = std.groupBy(batch, feature).agg(
         F.count(F.lit(1)).alias("__n"), F.avg("__z").alias("__g"), F.var_samp("__z").alias("__d"))
     priors = moments.groupBy(batch).agg(
@@ -65,6 +79,7 @@ def combat(df: DataFrame, sample: str, feature: str, value: str, batch: str, ite
                    F.when(usable, F.col("__eb.g")).otherwise(g).alias("__gamma"),
                    F.when(usable, F.col("__eb.d")).otherwise(d).alias("__delta"),
                    F.when(usable, F.lit(EB)).otherwise(F.lit(LOCATION_SCALE)).alias("status")))
+    est = persist("combat_estimates", est)
     fixed = join_back(std, est, [batch, feature])
     corrected = F.when(F.col("__delta") > 0,
                        sd * (F.col("__z") - F.col("__gamma")) / F.sqrt(F.col("__delta")) + F.col("__alpha"))

@@ -1,8 +1,11 @@
 """Cell metadata jobs: typed cells, donor profiles, project anchors and the weekly immune index.
 
-The cell table is the largest input.  It is de-duplicated by ``obs_pos`` (copies of one export
-row), then reduced to donors with a single partial/final aggregate: a donor holding a third of
-all cells costs one partial row per map task, never one task holding the donor.
+The cell table is the largest input.  Copies of one export row are identical, so they are
+removed with keys-only hash aggregates over the few columns each result needs; no aggregate
+over the whole table sorts it.  Donor counts shuffle only narrow rows (position, donor, two
+label flags), and first recorded attributes are reduced map-side to a few rows per donor: a
+donor holding a third of all cells costs one partial row per map task, never one task holding
+the donor.
 """
 
 from __future__ import annotations
@@ -20,14 +23,19 @@ B_CELL, T_CELL = "B cell", "T cell"
 RATIO_FIT_LIMIT = 10.0
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per export position: exact copies share ``obs_pos``."""
-    return cells.dropDuplicates(["obs_pos"])
+ATTRIBUTES = ("project", "create_date", "age", "sex", "disease")
+TYPED_SOURCE_COLUMNS = ("cell_id", "obs_pos", "donor_id", "project", "l1_label", "batch", "total_counts",
+                        "create_date", "age", "sex", "disease")
 
 
 def typed_cells(cells: DataFrame) -> DataFrame:
-    """Distinct cells with dates, ages and covariates read leniently from their own row."""
-    return distinct_cells(cells).select(
+    """Distinct cells with dates, ages and covariates read leniently from their own row.
+
+    Copies of one export row are identical, so a keys-only ``distinct`` over the kept columns
+    removes them with a hash aggregate (no sort of the whole table), and the text is parsed
+    after de-duplication.
+    """
+    return cells.select(*TYPED_SOURCE_COLUMNS).distinct().select(
         "cell_id", "obs_pos", "donor_id", "project", "l1_label", "batch", "total_counts",
         lenient_date("create_date").alias("create_day"),
         lenient_double("age").alias("age_num"),
@@ -36,32 +44,51 @@ def typed_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def _first_non_null(col: str, order: str = "obs_pos"):
-    return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order)))
+def donor_cell_counts(cells: DataFrame) -> DataFrame:
+    """Per donor: B and T cells among distinct export rows.
+
+    The only full-size shuffle of the cell table: rows narrowed to position, donor and two
+    label flags, de-duplicated by a keys-only hash aggregate, then counted per donor with a
+    partial/final aggregate (a donor holding a third of all cells adds one row per task).
+    """
+    label = F.col("l1_label")
+    flags = cells.select("obs_pos", "donor_id", (label == B_CELL).alias("__b"), (label == T_CELL).alias("__t"))
+    return (flags.distinct()
+            .groupBy("donor_id")
+            .agg(F.count_if(F.col("__b")).cast("bigint").alias("n_b_cells"),
+                 F.count_if(F.col("__t")).cast("bigint").alias("n_t_cells")))
+
+
+def donor_first_attributes(cells: DataFrame) -> DataFrame:
+    """Per donor: first non-null project, date, age, sex and disease text in export order.
+
+    Copies do not change which value comes first, so no de-duplication is needed.  Attributes
+    repeat on every cell of a donor, so grouping by donor and attribute values keeps only the
+    earliest position of each distinct combination; the map-side hash aggregate shrinks the
+    table to a few rows per donor and task before anything is shuffled.  The per-column
+    choice then runs on that small table.
+    """
+    combos = cells.groupBy("donor_id", *ATTRIBUTES).agg(F.min("obs_pos").alias("__pos"))
+    return combos.groupBy("donor_id").agg(
+        *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__pos"))).alias(f"{c}_text") for c in ATTRIBUTES])
 
 
 def donor_attributes(cells: DataFrame) -> DataFrame:
     """Per donor: B and T counts, their ratio, first recorded attributes and covariates.
 
-    This is the one pass over the cell table: a de-duplicating shuffle by export position,
-    then a partial/final aggregate by donor.
+    Two branches over the cell table (narrow label counts, map-side reduced attributes) meet
+    in a join of two donor-sized tables.
     """
-    return (distinct_cells(cells)
-              .groupBy("donor_id")
-              .agg(F.count_if(F.col("l1_label") == B_CELL).cast("bigint").alias("n_b_cells"),
-                   F.count_if(F.col("l1_label") == T_CELL).cast("bigint").alias("n_t_cells"),
-                   _first_non_null("project").alias("project"),
-                   _first_non_null("create_date").alias("create_text"),
-                   _first_non_null("age").alias("age_text"),
-                   _first_non_null("sex").alias("sex_text"),
-                   _first_non_null("disease").alias("disease_text"))
-              .select("donor_id", "project",
-                      lenient_date("create_text").alias("create_date"),
-                      lenient_double("age_text").alias("age_num"),
-                      sex_code("sex_text").alias("sex_code"),
-                      disease_flag("disease_text").alias("disease_flag"),
-                      "n_b_cells", "n_t_cells",
-                      (F.col("n_b_cells") / F.greatest(F.col("n_t_cells"), F.lit(1))).alias("bt_ratio")))
+    counts = donor_cell_counts(cells)
+    firsts = donor_first_attributes(cells).withColumnRenamed("donor_id", "__donor")
+    joined = counts.join(firsts, counts["donor_id"].eqNullSafe(firsts["__donor"]))
+    return joined.select("donor_id", F.col("project_text").alias("project"),
+                         lenient_date("create_date_text").alias("create_date"),
+                         lenient_double("age_text").alias("age_num"),
+                         sex_code("sex_text").alias("sex_code"),
+                         disease_flag("disease_text").alias("disease_flag"),
+                         "n_b_cells", "n_t_cells",
+                         (F.col("n_b_cells") / F.greatest(F.col("n_t_cells"), F.lit(1))).alias("bt_ratio"))
 
 
 def with_ratio_z(donors: DataFrame, fit_limit: float = RATIO_FIT_LIMIT) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immunage.functions.parsing import lenient_double
-from immunage.operators.batch import combat
+from immunage.operators.batch import Persist, keep_lazy, combat
 from immunage.operators.normalize import join_back, zscore
 from immunage.sources.stages import StageStore, store_for
 from immunage.sources.tables import read_table
@@ -53,7 +53,8 @@ def matched_lines(rows: DataFrame, panel: DataFrame, limit: int = GENE_LIMIT) ->
     lines = rows.select("line_no", "gene_id", "gene_symbol")
     by_id = lines.join(genes, lines["gene_id"] == genes["name"], "left_semi")
     by_symbol = lines.join(genes, lines["gene_symbol"] == genes["name"], "left_semi")
-    matched = by_id.unionByName(by_symbol).dropDuplicates(["line_no"])
+    # every block lists the same genes in the same order: a keys-only distinct folds the blocks
+    matched = by_id.unionByName(by_symbol).distinct()
     top = matched.orderBy("line_no").limit(limit)
     return top.select("line_no", "gene_id", "gene_symbol",
                       F.row_number().over(Window.orderBy("line_no")).cast("int").alias("gene_rank"))
@@ -89,14 +90,16 @@ def batch_sizes(scores: DataFrame, min_batch: int = MIN_BATCH, min_rows: int = M
             .select("batch", "n_samples", "eligible", "runs"))
 
 
-def correct_scores(scores: DataFrame, min_batch: int = MIN_BATCH, min_rows: int = MIN_CORRECTED) -> DataFrame:
+def correct_scores(scores: DataFrame, min_batch: int = MIN_BATCH, min_rows: int = MIN_CORRECTED,
+                   persist: Persist = keep_lazy) -> DataFrame:
     """Batch-correct sample gene scores across centres, then standardise; rows of small batches,
     or all rows when too few qualify, keep their score.  ``baseline`` is the population
-    expression baseline: the mean corrected z-score (0 up to rounding)."""
+    expression baseline: the mean corrected z-score (0 up to rounding).  ``persist(name, df)``
+    may cut the plan at the tables that later steps read more than once."""
     sizes = batch_sizes(scores, min_batch, min_rows)
-    with_size = scores.join(sizes, "batch")
+    with_size = persist("scores_with_batch_size", scores.join(sizes, "batch"))
     eligible = with_size.filter(F.col("eligible") & F.col("runs")).withColumn("__feature", F.lit("gene_score"))
-    fixed = combat(eligible, "sample_id", "__feature", "gene_score", "batch", out="__corrected")
+    fixed = combat(eligible, "sample_id", "__feature", "gene_score", "batch", out="__corrected", persist=persist)
     merged = with_size.join(fixed.select("sample_id", "__corrected", F.col("status").alias("__method")),
                             "sample_id", "left")
     status = (F.when(F.col("__corrected").isNotNull(), F.concat(F.lit("corrected_"), F.col("__method")))
@@ -106,7 +109,7 @@ def correct_scores(scores: DataFrame, min_batch: int = MIN_BATCH, min_rows: int
     out = merged.select("sample_id", "batch", "gene_score",
                         F.coalesce(F.col("__corrected"), F.col("gene_score")).alias("corrected_score"),
                         status.alias("status"))
-    out = zscore(out, "corrected_score", "corrected_z")
+    out = zscore(persist("corrected_scores", out), "corrected_score", "corrected_z")
     baseline = out.agg(F.coalesce(F.avg("corrected_z"), F.lit(0.0)).alias("baseline"))
     return join_back(out, baseline)
 
@@ -147,7 +150,10 @@ def expression_batch_sizes(spark: SparkSession, data_dir: str, store: StageStore
 
 
 def expression_batch_correction(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
-    return correct_scores(expression_sample_scores(spark, data_dir, store))
+    """Corrected sample scores; the tables the correction reads several times are run stages."""
+    store = store_for(spark, "expression_batch_correction", store)
+    return correct_scores(expression_sample_scores(spark, data_dir, store),
+                          persist=lambda name, df: store.stage(name, lambda: df))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -32,15 +32,27 @@ def shannon_entropy_by(df: DataFrame, group: str, weight: str) -> DataFrame:
 
 
 def sample_entropy_raw(contigs: DataFrame) -> DataFrame:
-    """Per sample in one pass over the contigs: rows, entropy and first receptor type."""
-    distinct = contigs.dropDuplicates(["line_no"])
+    """Per sample in one pass over the contigs: rows, entropy and first receptor type.
+
+    Copies of a contig line are identical, so a keys-only hash ``distinct`` over the four
+    needed columns removes them.  The running sums are then taken per (sample, receptor type)
+    with fixed-width buffers (hash aggregate, map-side combined), and the per-sample totals and
+    first receptor type come from that small table.
+    """
     w = F.col("clone_id_size")
-    sums = distinct.groupBy("sample").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    rows = contigs.select("line_no", "sample", "clone_id_size", "receptor_type").distinct()
+    parts = rows.groupBy("sample", "receptor_type").agg(
+        F.count(F.lit(1)).alias("__n"),
         F.count_if(w.isNull()).alias("__nulls"),
         F.sum(w).alias("__s"),
         F.sum(F.when(w > 0, w * F.log(w)).otherwise(F.lit(0.0))).alias("__swlnw"),
-        F.min_by("receptor_type", F.when(F.col("receptor_type").isNotNull(), F.col("line_no"))).alias("receptor_type"))
+        F.min("line_no").alias("__pos"))
+    sums = parts.groupBy("sample").agg(
+        F.sum("__n").alias("n_rows"),
+        F.sum("__nulls").alias("__nulls"),
+        F.sum("__s").alias("__s"),
+        F.sum("__swlnw").alias("__swlnw"),
+        F.min_by("receptor_type", F.when(F.col("receptor_type").isNotNull(), F.col("__pos"))).alias("receptor_type"))
     h = F.log(F.col("__s")) - F.col("__swlnw") / F.col("__s")
     ok = (F.col("__nulls") == 0) & (F.col("__s") > 0)
     return sums.select("sample", "receptor_type", "n_rows", F.when(ok, F.greatest(h, F.lit(0.0))).alias("entropy"))
