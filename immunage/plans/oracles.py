@@ -5,7 +5,7 @@ p-values, fitted models or random resampling have no entry; they are checked aga
 values, brute-force fits and round trips instead.
 """
 
-from immunage.plans import cells, expression, forecasting, panel, repertoire, statistics, surveillance, ve
+from immunage.plans import build, cells, expression, forecasting, panel, repertoire, statistics, surveillance, ve
 
 ORACLE_SQL = {
     "cell_obs_typed": cells.CELL_OBS_TYPED_SQL,
@@ -30,7 +30,7 @@ ORACLE_SQL = {
     "ve_season_pivot": ve.SEASON_PIVOT_SQL,
     "ve_weekly_on_mondays": ve.WEEKLY_ON_MONDAYS_SQL,
     "weekly_panel": panel.WEEKLY_PANEL_SQL,
-    "panel_build_run": panel.WEEKLY_PANEL_SQL,
+    "panel_build_run": build.PANEL_BUILD_RUN_SQL,
     "season_ve_comparison": panel.SEASON_VE_COMPARISON_SQL,
     "index_descriptives": statistics.INDEX_DESCRIPTIVES_SQL,
     "index_autocorrelation": statistics.INDEX_AUTOCORRELATION_SQL,

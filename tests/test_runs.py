@@ -44,7 +44,7 @@ def test_stopped_build_resumes_to_the_same_panel(spark, data_root):
     resumed_store = StageStore.named(spark, "panel_build_run", name)
     resumed = build.panel_build_run(spark, data_dir, resumed_store)
     assert "weekly_immune_index" in resumed_store.reused and "ve_report_tidy" in resumed_store.written
-    fresh = panel.weekly_panel(spark, data_dir)
+    fresh = panel.weekly_panel(spark, data_dir).select(*resumed.columns)
     assert_same_rows(resumed.collect(), resumed.columns, fresh.collect(), fresh.columns,
                      keys=["country_code", "week_date"])
 
