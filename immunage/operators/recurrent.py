@@ -13,7 +13,7 @@ so no series is collected anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 from immunage.functions import lstm
 
 
-def _windows_array(series: pd.Series) -> np.ndarray:
-    return np.stack([np.stack([np.asarray(r, dtype=float) for r in w]) for w in series])
+def _windows_array(series: pd.Series, n_inputs: int) -> np.ndarray:
+    """Windows flattened in Spark (one row of ``n_inputs`` values after another) as an array of
+    shape (windows, steps, inputs)."""
+    return np.stack([np.asarray(w, dtype=float) for w in series]).reshape(len(series), -1, n_inputs)
 
 
 def train_federated(windows: DataFrame, n_inputs: int, key_cols: Sequence[str], hidden: int = 64,
@@ -33,7 +35,7 @@ def train_federated(windows: DataFrame, n_inputs: int, key_cols: Sequence[str],
                     shards: int = 8) -> tuple[np.ndarray, list[float]]:
     """Flat weights of the trained model and the pooled training loss of every epoch."""
     spark = windows.sparkSession
-    data = (windows.select(*key_cols, "inputs", "label")
+    data = (windows.select(*key_cols, F.flatten("inputs").alias("inputs"), "label")
             .repartition(shards, F.xxhash64(*[F.col(c).cast("string") for c in key_cols]))
             .withColumn("__shard", F.spark_partition_id())
             .persist())
@@ -47,7 +49,7 @@ def train_federated(windows: DataFrame, n_inputs: int, key_cols: Sequence[str],
             if not frames:
                 return
             pdf = pd.concat(frames)
-            X, y = _windows_array(pdf["inputs"]), pdf["label"].to_numpy(dtype=float)
+            X, y = _windows_array(pdf["inputs"], n_inputs), pdf["label"].to_numpy(dtype=float)
             shard = int(pdf["__shard"].iloc[0])
             params = lstm.unflatten(bc.value, n_inputs, hidden, layers)
             params, loss = lstm.train(params, X, y, hidden, layers, lr=lr, batch=batch,
@@ -65,21 +67,24 @@ def train_federated(windows: DataFrame, n_inputs: int, key_cols: Sequence[str],
 
 def predict(windows: DataFrame, weights: np.ndarray, n_inputs: int, hidden: int, layers: int,
             inputs: str = "inputs", out: str = "prediction") -> DataFrame:
-    """The model's prediction for every window, computed in Arrow batches."""
-    spark = windows.sparkSession
-    bc = spark.sparkContext.broadcast(np.asarray(weights))
-    schema = T.StructType(windows.schema.fields + [T.StructField(out, T.DoubleType())])
+    """The model's prediction for every window.
+
+    A scalar Pandas UDF over the flattened window: only that column crosses to Python, in Arrow
+    batches, while the other columns stay in the JVM; the weights are broadcast once.
+    """
+    bc = windows.sparkSession.sparkContext.broadcast(np.asarray(weights))
 
-    def score(batches):
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         params = lstm.unflatten(bc.value, n_inputs, hidden, layers)
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{out: pd.Series(dtype="float64")})
+        for flat in batches:
+            if flat.empty:
+                yield pd.Series([], dtype="float64")
                 continue
-            pred, _ = lstm.forward(params, _windows_array(pdf[inputs]), hidden, layers)
-            yield pdf.assign(**{out: pred})
+            pred, _ = lstm.forward(params, _windows_array(flat, n_inputs), hidden, layers)
+            yield pd.Series(np.asarray(pred, dtype=float).reshape(-1))
 
-    return windows.mapInPandas(score, schema)
+    return windows.withColumn(out, score(F.flatten(F.col(inputs))))
 
 
 def recursive_forecast(last_rows: DataFrame, weights: np.ndarray, features: Sequence[str], order: str,

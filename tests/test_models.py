@@ -123,3 +123,19 @@ def test_composite_index_equals_cell_component_when_baselines_are_constants(spar
     got = {r["project"]: (r["zcells"], r["anchor_value"]) for r in composite_index(anchors, base).collect()}
     for z, v in got.values():
         assert v == pytest.approx(z)
+
+
+def test_spark_scoring_equals_direct_forward_pass(spark):
+    from immunage.operators.recurrent import predict, train_federated
+
+    rng = np.random.default_rng(3)
+    X, y = rng.normal(size=(40, 12, 3)), rng.normal(size=40)
+    rows = [(f"c{i % 3}", i, [list(map(float, step)) for step in X[i]], float(y[i])) for i in range(40)]
+    df = spark.createDataFrame(rows, "country string, pos int, inputs array<array<double>>, label double")
+    params = lstm.init_params(3, 8, 2, 1)
+    got = {r["pos"]: r["prediction"] for r in predict(df, lstm.flatten(params, 2), 3, 8, 2).collect()}
+    want = lstm.forward(params, X, 8, 2)[0]
+    assert np.allclose([got[i] for i in range(40)], want, rtol=1e-12, atol=1e-12)
+
+    weights, history = train_federated(df, 3, ["country", "pos"], hidden=8, layers=2, epochs=2, shards=2)
+    assert weights.shape == lstm.flatten(params, 2).shape and all(np.isfinite(history))
