@@ -139,3 +139,28 @@ def test_spark_scoring_equals_direct_forward_pass(spark):
 
     weights, history = train_federated(df, 3, ["country", "pos"], hidden=8, layers=2, epochs=2, shards=2)
     assert weights.shape == lstm.flatten(params, 2).shape and all(np.isfinite(history))
+
+
+def test_quantile_scores_equal_direct_products_over_each_windows_steps(spark):
+    from immunage.operators.quantile import design, predict_quantiles
+
+    rng = np.random.default_rng(5)
+    qs = (0.1, 0.5, 0.9)
+    coef = rng.normal(size=(3, len(qs), 4 * 2 + 3 * 1 + 1))
+    rows = []
+    for w in range(6):
+        enc = [list(map(float, rng.normal(size=2))) for _ in range(2 + w % 3)]
+        dec = [[float(rng.normal())] for _ in range(1 + w % 3)]
+        rows.append((f"c{w % 2}", w, enc, dec))
+    df = spark.createDataFrame(rows, "country string, origin int, encoder array<array<double>>, "
+                                     "decoder_known array<array<double>>")
+    got = {(r["origin"], r["step"], r["quantile"]): r["value"] for r in predict_quantiles(
+        df, coef, ["country", "origin"], qs, max_encoder=4, max_decoder=3, n_past=2, n_known=1).collect()}
+    want = {}
+    for _, w, enc, dec in rows:
+        x = design(enc, dec, 4, 3, 2, 1)
+        for s in range(len(dec)):
+            for k, v in enumerate(np.sort(coef[s] @ x)):
+                want[(w, s + 1, qs[k])] = v
+    assert got.keys() == want.keys()
+    assert all(np.isclose(got[k], want[k], rtol=1e-12, atol=1e-12) for k in want)
