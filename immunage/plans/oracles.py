@@ -30,6 +30,7 @@ ORACLE_SQL = {
     "ve_season_pivot": ve.SEASON_PIVOT_SQL,
     "ve_weekly_on_mondays": ve.WEEKLY_ON_MONDAYS_SQL,
     "weekly_panel": panel.WEEKLY_PANEL_SQL,
+    "weekly_panel_monday_estimates": panel.WEEKLY_PANEL_MONDAY_ESTIMATES_SQL,
     "panel_build_run": build.PANEL_BUILD_RUN_SQL,
     "season_ve_comparison": panel.SEASON_VE_COMPARISON_SQL,
     "index_descriptives": statistics.INDEX_DESCRIPTIVES_SQL,

@@ -15,7 +15,9 @@ from immunage.functions.reports import SLUG_ORDER, season_year
 from immunage.operators.timeseries import with_time_index
 from immunage.plans.cells import WEEKLY_INDEX_SQL, weekly_immune_index
 from immunage.plans.surveillance import WEEKLY_TOTALS_SQL, weekly_surveillance_totals
-from immunage.plans.ve import BY_AGE_SUBGROUP_SQL, SEASON_PIVOT_SQL, ve_by_age_subgroup, ve_season_pivot
+from immunage.plans.ve import (
+    BY_AGE_SUBGROUP_SQL, SEASON_PIVOT_SQL, ve_by_age_subgroup, ve_season_pivot, weekly_estimates_on_mondays,
+)
 from immunage.sources.stages import StageStore, store_for
 from immunage.sources.tables import read_table
 
@@ -90,6 +92,26 @@ def weekly_panel(spark: SparkSession, data_dir: str, store: StageStore | None =
     return store.stage("weekly_panel", build, partition_by=["country_code"])
 
 
+def weekly_panel_monday_estimates(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """The weekly panel with each weekly effectiveness estimate on the Monday that starts its week.
+
+    Estimates are dated by the Saturday that ends their week while the panel is keyed by
+    Mondays, so the exact-date join of ``weekly_panel`` never matches; here each estimate is
+    moved to its week's Monday first.  Everything else is as in ``weekly_panel``: an estimate
+    repeated for one week gives one panel row per estimate.  Written partitioned by country.
+    """
+    store = store_for(spark, "weekly_panel_monday_estimates", store)
+
+    def build():
+        moved = weekly_estimates_on_mondays(read_table(spark, data_dir, "ve_weekly")).select(
+            F.col("week_date").alias("week_ending"), F.col("estimate").alias("nd_weekly_estimate"))
+        return build_panel(weekly_immune_index(spark, data_dir, store),
+                           weekly_surveillance_totals(spark, data_dir, store),
+                           ve_season_pivot(spark, data_dir, store), moved)
+
+    return store.stage("weekly_panel_monday_estimates", build, partition_by=["country_code"])
+
+
 def season_ve_comparison(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     store = store_for(spark, "season_ve_comparison", store)
     return season_comparison(weekly_immune_index(spark, data_dir, store),
@@ -114,6 +136,11 @@ SELECT t.country_code, wv.week_date, wv.age_index, t.ah3, t.spec_processed_nb, w
 FROM tot t JOIN wv USING (week_date)
 """
 
+WEEKLY_PANEL_MONDAY_ESTIMATES_SQL = WEEKLY_PANEL_SQL.replace(
+    "LEFT JOIN ve_weekly v ON v.week_ending = wk.week_date",
+    "LEFT JOIN (SELECT date_trunc('week', week_ending)::DATE AS week_ending, nd_weekly_estimate FROM ve_weekly) v "
+    "ON v.week_ending = wk.week_date")
+
 SEASON_VE_COMPARISON_SQL = f"""
 WITH idx AS ({WEEKLY_INDEX_SQL}), piv AS ({SEASON_PIVOT_SQL}), b AS ({BY_AGE_SUBGROUP_SQL}),
 s AS (SELECT p.report_id, avg(i.age_index) AS season_mean, stddev_samp(i.age_index) AS season_sd,

@@ -31,6 +31,7 @@ KEYS = {
     "ve_by_age_subgroup": ["report_id", "age_subgroup"],
     "ve_season_pivot": ["report_id"],
     "weekly_panel": ["country_code", "week_date"],
+    "weekly_panel_monday_estimates": ["country_code", "week_date"],
     "panel_build_run": ["country_code", "week_date"],
     "season_ve_comparison": ["report_id", "age_subgroup"],
     "index_autocorrelation": ["lag"],
