@@ -203,3 +203,30 @@ b AS (SELECT batch, count(*) AS n_samples, count(*) >= 2 AS eligible FROM sc GRO
 t AS (SELECT coalesce(sum(n_samples) FILTER (WHERE eligible), 0) AS k FROM b)
 SELECT b.batch, b.n_samples, b.eligible, t.k >= 5 AS runs FROM b, t
 """
+
+# With one feature (the sample gene score) the empirical-Bayes priors across features are
+# undefined, so the correction is the per-batch location and scale adjustment written here.
+BATCH_CORRECTION_SQL = f"""
+WITH sc AS ({SAMPLE_SCORES_SQL}),
+sz AS ({BATCH_SIZES_SQL}),
+w AS (SELECT sc.sample_id, sc.batch, sc.gene_score, sz.eligible, sz.runs FROM sc JOIN sz USING (batch)),
+e AS (SELECT * FROM w WHERE eligible AND runs),
+bm AS (SELECT batch, avg(gene_score) AS bm FROM e GROUP BY batch),
+f AS (SELECT avg(gene_score) AS alpha FROM e),
+v AS (SELECT sqrt(avg(pow(e.gene_score - bm.bm, 2))) AS sd FROM e JOIN bm USING (batch)),
+z AS (SELECT e.sample_id, e.batch, f.alpha, v.sd,
+             CASE WHEN v.sd > 0 THEN (e.gene_score - f.alpha) / v.sd ELSE 0.0 END AS z
+      FROM e, f, v),
+m AS (SELECT batch, avg(z) AS g, var_samp(z) AS d FROM z GROUP BY batch),
+c AS (SELECT z.sample_id, CASE WHEN m.d > 0 THEN z.sd * (z.z - m.g) / sqrt(m.d) + z.alpha END AS corrected
+      FROM z JOIN m USING (batch)),
+o AS (SELECT w.sample_id, w.batch, w.gene_score, coalesce(c.corrected, w.gene_score) AS corrected_score,
+             CASE WHEN c.corrected IS NOT NULL THEN 'corrected_location_scale'
+                  WHEN NOT w.runs THEN 'kept_too_few_rows'
+                  WHEN NOT w.eligible THEN 'kept_small_batch'
+                  ELSE 'kept_failed' END AS status
+      FROM w LEFT JOIN c USING (sample_id)),
+s AS (SELECT avg(corrected_score) AS m, stddev_pop(corrected_score) AS sd FROM o),
+oz AS (SELECT o.*, CASE WHEN s.sd = 0 THEN 0.0 ELSE (corrected_score - s.m) / s.sd END AS corrected_z FROM o, s)
+SELECT oz.*, coalesce((SELECT avg(corrected_z) FROM oz), 0.0) AS baseline FROM oz
+"""

@@ -19,6 +19,7 @@ ORACLE_SQL = {
     "matched_gene_lines": expression.MATCHED_LINES_SQL,
     "expression_sample_scores": expression.SAMPLE_SCORES_SQL,
     "expression_batch_sizes": expression.BATCH_SIZES_SQL,
+    "expression_batch_correction": expression.BATCH_CORRECTION_SQL,
     "surveillance_latest_revisions": surveillance.LATEST_REVISIONS_SQL,
     "weekly_surveillance_totals": surveillance.WEEKLY_TOTALS_SQL,
     "surveillance_coverage": surveillance.COVERAGE_SQL,

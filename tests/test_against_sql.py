@@ -22,6 +22,7 @@ KEYS = {
     "matched_gene_lines": ["line_no"],
     "expression_sample_scores": ["sample_id"],
     "expression_batch_sizes": ["batch"],
+    "expression_batch_correction": ["sample_id"],
     "surveillance_latest_revisions": ["country_code", "iso_weekstartdate", "origin_source"],
     "weekly_surveillance_totals": ["country_code", "week_date"],
     "surveillance_coverage": ["country_code"],
@@ -74,3 +75,13 @@ def test_job_matches_sql(spark, data_root, folder, name):
     ref = cur.fetchall()
     ref_cols = [d[0] for d in cur.description]
     assert_same_rows(rows, df.columns, ref, ref_cols, keys=KEYS.get(name))
+
+
+def test_batch_correction_matches_sql_where_batches_are_corrected(spark, data_root):
+    # the larger folder has enough eligible samples for the correction to run
+    data_dir = f"{data_root}/sf0.1"
+    df = expression.expression_batch_correction(spark, data_dir)
+    rows = df.collect()
+    assert any(r["status"] == "corrected_location_scale" for r in rows)
+    cur = duckdb_connection(data_dir).execute(ORACLE_SQL["expression_batch_correction"])
+    assert_same_rows(rows, df.columns, cur.fetchall(), [d[0] for d in cur.description], keys=["sample_id"])
