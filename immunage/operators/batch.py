@@ -29,6 +29,7 @@ Persist = Callable[[str, DataFrame], DataFrame]
 
 
 def keep_lazy(_name: str, df: DataFrame) -> DataFrame:
+    """The default ``persist``: leave the table as a lazy plan."""
     return df
 
 

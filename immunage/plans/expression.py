@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immunage.functions.parsing import lenient_double
-from immunage.operators.batch import Persist, keep_lazy, combat
+from immunage.operators.batch import Persist, combat, keep_lazy
 from immunage.operators.normalize import join_back, zscore
 from immunage.sources.stages import StageStore, store_for
 from immunage.sources.tables import read_table
