@@ -84,10 +84,14 @@ def by_age_subgroup(tidy: DataFrame, subtype_marker: str = "H3N2") -> DataFrame:
 
 def season_pivot(by_group: DataFrame) -> DataFrame:
     """One row per report with one H3N2 effectiveness column per subgroup slug and its season
-    window (1 October to 31 March of the next year)."""
+    window (1 October to 31 March of the next year).
+
+    One aggregate per report: for each slug, the estimate of the greatest subgroup name with
+    that slug (rows of other slugs have a NULL ordering, which ``max_by`` skips).
+    """
     slugged = by_group.withColumn("slug", subgroup_slug("age_subgroup"))
-    picked = slugged.groupBy("report_id", "slug").agg(F.max_by("ve_mean", "age_subgroup").alias("ve"))
-    wide = picked.groupBy("report_id").pivot("slug", list(SLUG_ORDER)).agg(F.first("ve"))
+    wide = slugged.groupBy("report_id").agg(*[
+        F.max_by("ve_mean", F.when(F.col("slug") == s, F.col("age_subgroup"))).alias(s) for s in SLUG_ORDER])
     y = season_year("report_id")
     return wide.select(
         "report_id",
