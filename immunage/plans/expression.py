@@ -4,7 +4,8 @@ batch sizes and batch correction.
 The matrix arrives as blocks: one row per gene line holding one text value per sample column,
 and a header per block naming the sample at each position.  Genes are restricted before any
 element is exploded (a semi-join against at most 500 matched lines, broadcast with that proven
-bound), so the expensive explode only touches the rows that are scored.
+bound), and so are samples (only the positions of quality-controlled samples are picked out of
+each line), so the expensive explode only produces the values that are scored.
 """
 
 from __future__ import annotations
@@ -65,12 +66,31 @@ def sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: Data
     return zscore(raw_sample_scores(rows, header, qc, genes), "gene_score", "gene_score_z")
 
 
+def pick_columns(rows: DataFrame, header: DataFrame) -> DataFrame:
+    """One row per (block, line, header entry) for only the header entries given, with the
+    sample id and numeric TPM; positions past a line's end give no row.
+
+    The wanted positions are gathered per block (at most one entry per sample column of that
+    block's file) and picked out of each line's values before anything is exploded, so columns
+    that are not wanted never become rows.
+    """
+    cols = header.groupBy("block_id").agg(F.collect_list(F.struct(
+        F.col("position").cast("int").alias("pos"), F.col("sample_id"))).alias("__cols"))
+    joined = rows.select("block_id", "line_no", "tpm").join(cols, "block_id")
+    in_line = F.filter("__cols", lambda c: c["pos"] < F.size("tpm"))
+    picked = F.transform(in_line, lambda c: F.struct(c["sample_id"].alias("sample_id"),
+                                                     F.get(F.col("tpm"), c["pos"]).alias("tpm_text")))
+    return joined.select("block_id", "line_no", F.inline(picked)).select(
+        "block_id", "line_no", "sample_id", lenient_double("tpm_text").alias("tpm"))
+
+
 def raw_sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: DataFrame) -> DataFrame:
-    """The one pass over the matrix: matched lines only, exploded and summed per sample."""
+    """The one pass over the matrix: matched lines and quality-controlled sample columns only,
+    picked, exploded and summed per sample."""
     lines = F.broadcast(genes.select("line_no"))
     kept_rows = rows.join(lines, "line_no", "left_semi")
     kept_header = header.join(qc.select(F.col("sampid").alias("sample_id")), "sample_id", "left_semi")
-    long = explode_matrix(kept_rows, kept_header)
+    long = pick_columns(kept_rows, kept_header)
     sums = long.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("n_genes"),
         F.coalesce(F.sum("tpm"), F.lit(0.0)).alias("__s"))

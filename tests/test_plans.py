@@ -116,3 +116,18 @@ def test_contig_copies_count_once_and_first_receptor_type_wins(spark):
     assert (r["receptor_type"], r["n_rows"]) == ("BCR", 3)
     p = [0.25, 0.25, 0.5]
     assert math.isclose(r["entropy"], -sum(x * math.log(x) for x in p), rel_tol=1e-12)
+
+
+def test_column_pick_keeps_only_wanted_positions_inside_each_line(spark):
+    from immunage.plans.expression import pick_columns
+
+    rows = spark.createDataFrame(
+        [("b1", 3, "G1", "S1", ["1.5", None, "bad", "4"]), ("b1", 4, "G2", "S2", ["2"]),
+         ("b2", 3, "G1", "S1", ["7", "8"])],
+        "block_id string, line_no long, gene_id string, gene_symbol string, tpm array<string>")
+    header = spark.createDataFrame([("b1", 0, "x"), ("b1", 1, "y"), ("b1", 2, "z"), ("b2", 1, "w")],
+                                   "block_id string, position int, sample_id string")
+    got = sorted((r["block_id"], r["line_no"], r["sample_id"], r["tpm"])
+                 for r in pick_columns(rows, header).collect())
+    assert got == [("b1", 3, "x", 1.5), ("b1", 3, "y", None), ("b1", 3, "z", None), ("b1", 4, "x", 2.0),
+                   ("b2", 3, "w", 8.0)]
