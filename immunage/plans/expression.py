@@ -26,19 +26,6 @@ MIN_BATCH = 2
 MIN_CORRECTED = 5
 
 
-def explode_matrix(rows: DataFrame, header: DataFrame) -> DataFrame:
-    """One row per (block, line, header position) with the sample id and numeric TPM.
-
-    Elements past the header's width and header positions past a line's end give no row.
-    """
-    elems = rows.select("block_id", "line_no", "gene_id", "gene_symbol",
-                        F.posexplode("tpm").alias("position", "tpm_text"))
-    hdr = header.select("block_id", F.col("position").cast("int").alias("position"), "sample_id")
-    joined = elems.join(hdr, ["block_id", "position"], "inner")
-    return joined.select("block_id", "line_no", "gene_id", "gene_symbol", "sample_id",
-                         lenient_double("tpm_text").alias("tpm"))
-
-
 def blood_samples(attrs: DataFrame, tissue: str = BLOOD, min_rin: float = MIN_RIN) -> DataFrame:
     """Samples of one tissue (exact text) with RNA integrity strictly above the limit, and batch."""
     return (attrs.filter((F.col("smts") == tissue) & (F.col("smrin") > min_rin))
@@ -66,22 +53,24 @@ def sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: Data
     return zscore(raw_sample_scores(rows, header, qc, genes), "gene_score", "gene_score_z")
 
 
-def pick_columns(rows: DataFrame, header: DataFrame) -> DataFrame:
-    """One row per (block, line, header entry) for only the header entries given, with the
-    sample id and numeric TPM; positions past a line's end give no row.
+def pick_columns(rows: DataFrame, header: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (block, line, header entry) for the header entries given, with the ``keep``
+    columns of the line, the sample id and numeric TPM.  Values at positions no header entry
+    names, and header positions past a line's end, give no row.
 
     The wanted positions are gathered per block (at most one entry per sample column of that
-    block's file) and picked out of each line's values before anything is exploded, so columns
-    that are not wanted never become rows.
+    block's file) and joined to the gene lines, so the join moves lines with their compact value
+    arrays, never exploded elements; values are picked out of each line before exploding, so
+    columns that are not wanted never become rows.
     """
     cols = header.groupBy("block_id").agg(F.collect_list(F.struct(
         F.col("position").cast("int").alias("pos"), F.col("sample_id"))).alias("__cols"))
-    joined = rows.select("block_id", "line_no", "tpm").join(cols, "block_id")
+    joined = rows.select("block_id", "line_no", *keep, "tpm").join(cols, "block_id")
     in_line = F.filter("__cols", lambda c: c["pos"] < F.size("tpm"))
     picked = F.transform(in_line, lambda c: F.struct(c["sample_id"].alias("sample_id"),
                                                      F.get(F.col("tpm"), c["pos"]).alias("tpm_text")))
-    return joined.select("block_id", "line_no", F.inline(picked)).select(
-        "block_id", "line_no", "sample_id", lenient_double("tpm_text").alias("tpm"))
+    return joined.select("block_id", "line_no", *keep, F.inline(picked)).select(
+        "block_id", "line_no", *keep, "sample_id", lenient_double("tpm_text").alias("tpm"))
 
 
 def raw_sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: DataFrame) -> DataFrame:
@@ -139,7 +128,8 @@ def correct_scores(scores: DataFrame, min_batch: int = MIN_BATCH, min_rows: int
 
 
 def expression_matrix_long(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
-    return explode_matrix(read_table(spark, data_dir, "tpm_rows"), read_table(spark, data_dir, "tpm_header"))
+    return pick_columns(read_table(spark, data_dir, "tpm_rows"), read_table(spark, data_dir, "tpm_header"),
+                        keep=("gene_id", "gene_symbol"))
 
 
 def blood_sample_qc(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
