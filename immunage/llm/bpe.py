@@ -85,33 +85,28 @@ class PieceEncoder:
         return out
 
 
-def encode_texts(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 vocabulary: str | None = None, offsets: bool = False) -> DataFrame:
-    """``id``, ``n_tokens`` (long) and packed ``ids`` of every document; one row per input row.
+def with_tokens(spark: SparkSession, docs: DataFrame, text_col: str = "text", name: str = "tokens",
+                vocabulary: str | None = None, offsets: bool = False) -> DataFrame:
+    """``docs`` with a struct column ``name``: ``n_tokens`` (long) and packed ``ids`` of the whole text.
 
-    With ``offsets`` a column ``spans`` gives the first and last-but-one character of each token.
-    Null texts count as empty and have no tokens.  ``vocabulary`` is the path of a tokenizer file.
+    With ``offsets`` its field ``spans`` gives for each token the characters it covers (``end`` is
+    exclusive), else ``spans`` is empty.  Null texts count as empty and have no tokens.  ``vocabulary`` is
+    the path of a tokenizer file.  A column called ``name`` is replaced.
     """
     shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("n_tokens long, ids binary, spans array<struct<start:int,end:int>>")
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(shared.value)
-        for batch in batches:
-            at = 0
-            for texts in text_slices(batch.column(1), 128):
-                found = encoder.encode(texts, offsets)
-                columns = [batch.column(0).slice(at, len(texts)), pa.array([len(i) // 4 for i, _ in found], pa.int64()),
-                           pa.array([i for i, _ in found], pa.binary())]
-                if offsets:
-                    columns.append(pa.array([[{"start": a, "end": b} for a, b in s] for _, s in found], span))
-                at += len(texts)
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_tokens", "ids", "spans"][:len(columns)])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    more = ", spans array<struct<start:int,end:int>>" if offsets else ""
-    return rows.mapInArrow(run, f"id {kind}, n_tokens long, ids binary{more}")
+        for column in columns:
+            found = [row for texts in text_slices(column, 128) for row in encoder.encode(texts, offsets)]
+            yield pa.StructArray.from_arrays(
+                [pa.array([len(ids) // 4 for ids, _ in found], pa.int64()), pa.array([ids for ids, _ in found], pa.binary()),
+                 pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans in found], span)],
+                names=["n_tokens", "ids", "spans"])
+
+    return docs.withColumn(name, run(F.col(text_col)))
 
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, ids_col: str = "ids", vocabulary: str | None = None,

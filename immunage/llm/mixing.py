@@ -34,6 +34,11 @@ def layout_topic(text: Column) -> Column:
     return topic
 
 
+def document_dimensions(source: str = "source", lang: str = "lang", text: str = "text") -> dict[str, Column]:
+    """Source, language and topic of a document, the last by its layout."""
+    return {"source": F.col(source), "lang": F.col(lang), "topic": layout_topic(F.col(text))}
+
+
 def word_tokens(text: Column) -> Column:
     """Number of words in the text, at least 1; null counts as empty."""
     return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")), F.lit(1))
@@ -50,11 +55,12 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
 
 
 def rake(store: StageStore, cells: DataFrame, targets: dict[str, DataFrame], keep: float,
-         tolerance: float = 0.01, most_rounds: int = 12) -> DataFrame:
+         tolerance: float = 0.01, most_rounds: int = 8) -> DataFrame:
     """The cells with the probability ``chance`` of drawing each of their documents.
 
     ``targets`` gives for each dimension a table of value and ``share``; values without a target are
-    not drawn.  ``keep`` is the part of all tokens to draw.  Rounds end when every marginal is within
+    not drawn, and values with fewer tokens than their target are drawn whole.  ``keep`` is the part of all
+    tokens to draw.  Rounds end when every marginal is within
     ``tolerance`` of its target, or after ``most_rounds`` where targets can't all be met.
     """
     wanted = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
@@ -63,8 +69,10 @@ def rake(store: StageStore, cells: DataFrame, targets: dict[str, DataFrame], kee
         current = current.withColumn("gap", F.lit(0.0))
         for dimension, target in targets.items():
             drawn = F.sum(F.col("tokens") * F.least(F.col("factor"), F.lit(1.0)))
-            ratios = current.groupBy(dimension).agg(drawn.alias("drawn")).join(target, dimension, "left").select(
-                dimension, F.coalesce(F.col("share") * wanted / F.col("drawn"), F.lit(0.0)).alias("ratio"))
+            goal = F.least(F.col("share") * wanted, F.col("held"))
+            ratios = current.groupBy(dimension).agg(drawn.alias("drawn"), F.sum("tokens").alias("held")).join(
+                target, dimension, "left").select(
+                dimension, F.coalesce(goal / F.col("drawn"), F.lit(0.0)).alias("ratio"))
             moved = current.join(ratios, dimension).withColumn("factor", F.col("factor") * F.col("ratio")).withColumn(
                 "gap", F.greatest("gap", F.abs(F.col("ratio") - 1))).drop("ratio")
             current = store.stage(f"raked_{turn}_{dimension}", lambda table=moved: table)
@@ -73,8 +81,8 @@ def rake(store: StageStore, cells: DataFrame, targets: dict[str, DataFrame], kee
     return current.select(*targets, F.least("factor", F.lit(1.0)).alias("chance"))
 
 
-def draw_mixture(store: StageStore, docs: DataFrame, dimensions: dict[str, Column], keep: float = 0.75,
-                 power: float = 0.7, id_col: str = "doc_id", text_col: str = "text", seed: int = 11) -> DataFrame:
+def draw_mixture(store: StageStore, docs: DataFrame, dimensions: dict[str, Column], keep: float = 0.7,
+                 power: float = 0.9, id_col: str = "doc_id", text_col: str = "text", seed: int = 11) -> DataFrame:
     """``docs`` with two more columns: ``chance`` of being drawn and ``drawn`` (boolean).
 
     ``dimensions`` names the expressions whose marginals are raked; null values form a value of their

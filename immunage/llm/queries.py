@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immunage.llm import bpe, exact_dedup, language, mixing, simhash, toxicity
+from immunage.llm import (
+    bpe, exact_dedup, grid_join, language, mixing, pseudonyms, secrets, sharding, simhash, toxicity,
+)
 from immunage.llm.common import read_corpus_table
 from immunage.sources.stages import StageStore
 
@@ -34,17 +36,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: number and checksum of its token ids, and checksum of the text decoded from them."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    encoded = bpe.encode_texts(spark, docs)
+    encoded = bpe.with_tokens(spark, docs.select("doc_id", "text")).select("doc_id", "tokens.*")
     return bpe.decode_ids(spark, encoded).select(
-        F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its chance in a mixture with flattened source, language and topic shares, and the draw."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.layout_topic(F.col("text"))}
-    drawn = mixing.draw_mixture(StageStore.fresh(spark, "mixture"), docs, dimensions)
+    drawn = mixing.draw_mixture(StageStore.fresh(spark, "mixture"), docs, mixing.document_dimensions())
     return drawn.select("doc_id", "source", "lang", F.col("mix_topic").alias("topic"), "chance", "drawn")
 
 
@@ -64,3 +65,43 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         F.col("id").alias("doc_id"), (_fold("id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and spans of its secrets, and how many of them only one source holds."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = secrets.scan_secrets(StageStore.fresh(spark, "secrets"), docs)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
+        F.sha2(secrets.span_text(F.col("base")), 256).alias("base_sha256"),
+        secrets.span_text(F.col("secrets")).alias("spans"), F.col("live").alias("n_live"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: one of 16 shards with equal row counts, and its place there."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    dealt = sharding.deal_documents(StageStore.fresh(spark, "shards"), docs)
+    return dealt.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many vectors of its label have a cosine of 0.98 or more with it, and its group."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return grid_join.near_vectors(StageStore.fresh(spark, "near_vectors"), vectors).withColumnRenamed("id", "vec_id")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text with pseudonyms for personal data, and where they stand.
+
+    The key comes from the session's ``spark.immunage.pseudonymKey``; without it the pseudonyms are
+    repeatable by anyone who has this code.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    key = spark.conf.get("spark.immunage.pseudonymKey", "immunage")
+    return pseudonyms.replace_personal_data(docs, key).select(
+        F.col("id").alias("doc_id"), "text", F.size("found").alias("n_found"), "found")

@@ -8,9 +8,9 @@ share one small negative score.
 *Passages.*  A linear-time scan finds every maximal run of words whose summed score no shorter or
 longer run beats (Ruzzo and Tompa).
 
-*Calibration.*  The best sum that chance produces in a clean text of n words follows an extreme-value
-law, ``P(sum >= s) = 1 - exp(-K n exp(-s))``; K is fitted on clean labelled texts.  A text's score is the
-probability of the toxic class given the total of its passages under that law.
+*Calibration.*  The sum that chance produces in a clean text of n words follows an extreme-value law,
+``P(sum >= s) = 1 - exp(-K n exp(-L s))``; K and L are fitted on clean labelled texts.  Sums of toxic texts
+are taken as exponential.  A text's score is the probability of the toxic class given its sum and length.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import pyarrow as pa
@@ -47,17 +47,11 @@ class ToxicityModel:
     """Scores of the lexicon's terms, score of any other word, and the calibration."""
     terms: dict[str, float]
     other: float
-    chance: float = 1.0
-    prior: float = 0.5
-    missed: float = 0.5
-
-    def probability(self, total: float, words: int) -> float:
-        """Probability of the toxic class for a text with these passages."""
-        if total <= 0:
-            toxic, clean = self.missed, 1.0
-        else:
-            toxic, clean = 1 - self.missed, -math.expm1(-self.chance * words * math.exp(-total))
-        return self.prior * toxic / max(self.prior * toxic + (1 - self.prior) * clean, 1e-300)
+    chance: float = 1.0  # K of the extreme-value law
+    decay: float = 1.0  # L of the extreme-value law
+    mean: float = 10.0  # mean sum of toxic texts that have a passage
+    prior: float = 0.5  # share of toxic texts
+    missed: float = 0.5  # share of toxic texts that have no passage
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
@@ -122,13 +116,14 @@ def term_counts(labelled: DataFrame) -> DataFrame:
 def log_odds(counts: DataFrame, clean_words: int, toxic_words: int, prior_words: float = 500.0) -> DataFrame:
     """Log-odds of every term between toxic and clean texts, with its standard error.
 
-    The prior adds ``prior_words`` words to each class, spread like the terms of both together.
+    The prior adds ``prior_words`` words to each class, spread like the terms of both together, and half
+    a use of every term.
     Uses in toxic texts count at most once for each distinct word before them.
     """
     seen = F.bit_count("before")
     contexts = F.when(seen < 63, -63 * F.log(1 - seen / 63.0)).otherwise(F.lit(1e18))
     uses = F.least(F.col("toxic").cast("double"), contexts)
-    share = prior_words * (uses + F.col("clean")) / float(clean_words + toxic_words)
+    share = 0.5 + prior_words * (uses + F.col("clean")) / float(clean_words + toxic_words)
     in_toxic, in_clean = uses + share, F.col("clean") + share
     odds = (F.log(in_toxic / (toxic_words + prior_words - in_toxic))
             - F.log(in_clean / (clean_words + prior_words - in_clean)))
@@ -225,18 +220,21 @@ def with_passages(docs: DataFrame, model: ToxicityModel, text_col: str, name: st
 
 def calibrate(model: ToxicityModel, scored: DataFrame) -> ToxicityModel:
     """Fits the extreme-value law and the class shares on rows of ``words``, ``total`` and ``toxic``."""
-    hit = F.col("total") > 0
-    row = scored.groupBy("toxic").agg(
-        F.count("*").alias("texts"), F.count_if(hit).alias("hits"), F.sum("words").alias("words"),
-        F.min(F.when(hit, F.col("total"))).alias("least")).collect()
-    by = {r["toxic"]: r for r in row}
-    if set(by) != {0, 1}:
+    hit = F.when(F.col("total") > 0, F.col("total"))
+    rows = scored.groupBy("toxic").agg(
+        F.count("*").alias("texts"), F.count(hit).alias("hits"), F.sum("words").alias("words"),
+        F.sum(hit).alias("sum"), F.min(hit).alias("least")).collect()
+    by = {r["toxic"]: r for r in rows}
+    if set(by) != {0, 1} or not by[1]["hits"]:
         return model
     clean, toxic = by[0], by[1]
-    least = min([r["least"] for r in row if r["least"] is not None], default=0.0)
-    chance = (clean["hits"] + 0.5) / max(clean["words"] or 0, 1) * math.exp(least)
-    return ToxicityModel(model.terms, model.other, chance, toxic["texts"] / (clean["texts"] + toxic["texts"]),
-                         (toxic["texts"] - toxic["hits"] + 0.5) / (toxic["texts"] + 1))
+    least = clean["least"] or toxic["least"]
+    # excess over the least sum, with one more text of the mean excess of 2
+    decay = (clean["hits"] + 1) / ((clean["sum"] or 0.0) - clean["hits"] * least + 2)
+    chance = (clean["hits"] + 0.5) / max(clean["words"], 1) * math.exp(decay * least)
+    return replace(model, chance=chance, decay=decay, mean=toxic["sum"] / toxic["hits"],
+                   prior=toxic["texts"] / (clean["texts"] + toxic["texts"]),
+                   missed=(toxic["texts"] - toxic["hits"] + 0.5) / (toxic["texts"] + 1))
 
 
 def fit_toxicity(store: StageStore, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -254,12 +252,12 @@ def fit_toxicity(store: StageStore, docs: DataFrame, labels: DataFrame, id_col:
 
 def toxicity_score(model: ToxicityModel, found: str):
     """Column expression: the calibrated score of the struct column ``found``."""
-    total, words = F.col(f"{found}.total"), F.col(f"{found}.words")
-    prior, missed = F.lit(model.prior), F.lit(model.missed)
-    hit = total > 0
-    toxic = F.when(hit, 1 - missed).otherwise(missed)
-    clean = F.when(hit, -F.expm1(-model.chance * words * F.exp(-total))).otherwise(1.0)
-    return prior * toxic / F.greatest(prior * toxic + (1 - prior) * clean, F.lit(1e-300))
+    total, hit = F.col(f"{found}.total"), F.col(f"{found}.total") > 0
+    rare = model.chance * F.col(f"{found}.words") * F.exp(-model.decay * total)
+    toxic = F.when(hit, (1 - model.missed) / model.mean * F.exp(-total / model.mean)).otherwise(model.missed)
+    clean = F.when(hit, model.decay * rare * F.exp(-rare)).otherwise(1.0)
+    toxic, clean = model.prior * toxic, (1 - model.prior) * clean
+    return toxic / F.greatest(toxic + clean, F.lit(1e-300))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
