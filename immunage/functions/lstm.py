@@ -108,13 +108,14 @@ def backward(params: dict[str, np.ndarray], cache, dpred: np.ndarray, hidden: in
 
 
 def train(params: dict[str, np.ndarray], X: np.ndarray, y: np.ndarray, hidden: int, layers: int,
-          lr: float = 1e-3, batch: int = 32, seed: int = 0) -> tuple[dict[str, np.ndarray], float]:
-    """One pass of minibatch Adam over (X, y); returns the new parameters and the mean loss."""
+          lr: float = 1e-3, batch: int = 32, seed: int = 0, moments: list[dict[str, np.ndarray]] | None = None,
+          steps: int = 0) -> tuple[dict[str, np.ndarray], list[dict[str, np.ndarray]], float]:
+    """One pass of minibatch Adam over (X, y); returns the new parameters, the optimiser's moments and
+    the mean loss.  A later pass goes on from the ``moments`` and number of ``steps`` of those before it."""
     rng = np.random.default_rng(seed)
-    m = {k: np.zeros_like(v) for k, v in params.items()}
-    v = {k: np.zeros_like(p) for k, p in params.items()}
+    m, v = moments or [{k: np.zeros_like(p) for k, p in params.items()} for _ in range(2)]
     order = rng.permutation(len(y))
-    losses, step = [], 0
+    losses, step = [], steps
     for start in range(0, len(y), batch):
         idx = order[start:start + batch]
         pred, cache = forward(params, X[idx], hidden, layers)
@@ -127,4 +128,4 @@ def train(params: dict[str, np.ndarray], X: np.ndarray, y: np.ndarray, hidden: i
             v[k] = 0.999 * v[k] + 0.001 * grads[k] ** 2
             mh, vh = m[k] / (1 - 0.9 ** step), v[k] / (1 - 0.999 ** step)
             params[k] = params[k] - lr * mh / (np.sqrt(vh) + 1e-8)
-    return params, float(np.sum(losses) / max(len(y), 1))
+    return params, [m, v], float(np.sum(losses) / max(len(y), 1))

@@ -19,7 +19,8 @@ def _col(c) -> Column:
 def lenient_double(c) -> Column:
     """Trimmed text read as a finite decimal number; anything else (NA, nan, '-', inf) is NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def lenient_date(c) -> Column:

@@ -48,7 +48,11 @@ def combat(df: DataFrame, sample: str, feature: str, value: str, batch: str, ite
     feat = rows.groupBy(feature).agg(F.avg("__y").alias("__alpha"), F.count(F.lit(1)).alias("__nf"))
     resid = join_back(rows, batch_means, [feature, batch])
     pooled = (resid.groupBy(feature)
-              .agg(F.avg((F.col("__y") - F.col("__bm")) ** 2).alias("__var")))
+              .agg(F.avg((F.col("__y") - F.col("__bm")) ** 2).alias("__var"),
+                   F.max(F.abs(F.col("__y") - F.col("__bm"))).alias("__off"), F.max(F.abs("__y")).alias("__size"))
+              # a batch mean summed from several partitions can miss a constant by a rounding error
+              .select(feature, F.when(F.col("__off") > 1e-12 * F.col("__size"), F.col("__var")).otherwise(
+                  F.when(F.col("__off").isNotNull(), F.lit(0.0))).alias("__var")))
     std = join_back(join_back(rows, feat, [feature]), pooled, [feature])
     sd = F.sqrt(F.col("__var"))
     std = std.withColumn("__z", F.when(sd > 0, (F.col("__y") - F.col("__alpha")) / sd).otherwise(F.lit(0.0)))

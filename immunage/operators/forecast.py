@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from immunage.operators.normalize import spread
+
 
 def ar1_forecast(df: DataFrame, value: str, order: str, date: str, keys: Sequence[str] = (),
                  steps: int = 12) -> DataFrame:
@@ -29,7 +31,7 @@ def ar1_forecast(df: DataFrame, value: str, order: str, date: str, keys: Sequenc
     fit = lagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.regr_intercept("__x", "__xl").alias("__c"), F.regr_slope("__x", "__xl").alias("__phi"),
-        F.var_pop(F.when(F.col("__x").isNotNull(), F.col("__xl"))).alias("__vl"),
+        spread(F.when(F.col("__x").isNotNull(), F.col("__xl"))).alias("__vl"),
         F.max_by("__x", order).alias("__last"), F.max(date).alias("__last_week"))
     ok = (F.col("__n") >= 3) & (F.col("__vl") > 0) & F.col("__phi").isNotNull()
     fit = fit.withColumn("status", F.when(ok, F.lit("ar1")).otherwise(F.lit("last_value")))
@@ -42,41 +44,35 @@ def ar1_forecast(df: DataFrame, value: str, order: str, date: str, keys: Sequenc
                       "status")
 
 
-def _flatten(inputs) -> np.ndarray:
-    """Arrow nested lists (a window of rows) as one flat float row per window."""
-    return np.array([np.concatenate([np.asarray(r, dtype=float) for r in w]) for w in inputs], dtype=float)
-
-
 def gram_sums(windows: DataFrame, inputs: str = "inputs", label: str = "label") -> tuple[np.ndarray, np.ndarray, int]:
     """X'X and X'y (X with a trailing intercept column) summed over all windows.
 
     Each partition adds its windows in NumPy; the partial sums are added by one aggregate.
     """
     def partial(batches):
-        g, b, n = None, None, 0
+        g, b = None, None
         for pdf in batches:
             if pdf.empty:
                 continue
-            X = _flatten(pdf[inputs])
+            X = np.stack(pdf[inputs].to_numpy()).astype(float)
             X = np.hstack([X, np.ones((X.shape[0], 1))])
             y = pdf[label].to_numpy(dtype=float)
             g = X.T @ X if g is None else g + X.T @ X
             b = X.T @ y if b is None else b + X.T @ y
-            n += len(y)
         if g is not None:
-            yield pd.DataFrame({"gram": [g.ravel().tolist()], "xty": [b.tolist()], "n": [n]})
+            yield pd.DataFrame({"gram": [g.ravel().tolist()], "xty": [b.tolist()]})
 
-    parts = windows.select(inputs, label).mapInPandas(
-        partial, "gram array<double>, xty array<double>, n bigint")
+    parts = windows.select(F.flatten(inputs).alias(inputs), label).mapInPandas(
+        partial, "gram array<double>, xty array<double>")
     summed = (parts.select(F.posexplode(F.concat("gram", "xty")).alias("i", "v"))
               .groupBy("i").agg(F.sum("v").alias("v")))
-    total_n = parts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
     values = {r["i"]: r["v"] for r in summed.collect()}
     if not values:
         return np.zeros((0, 0)), np.zeros(0), 0
     size = int(round((-1 + np.sqrt(1 + 4 * len(values))) / 2))
     flat = np.array([values[i] for i in range(len(values))])
-    return flat[: size * size].reshape(size, size), flat[size * size:], int(total_n)
+    gram = flat[: size * size].reshape(size, size)
+    return gram, flat[size * size:], int(round(gram[-1, -1]))  # the intercept's square sum counts the windows
 
 
 def least_squares(gram: np.ndarray, xty: np.ndarray) -> np.ndarray:
@@ -88,9 +84,12 @@ def least_squares(gram: np.ndarray, xty: np.ndarray) -> np.ndarray:
 
 
 def coefficient_table(spark, coef: np.ndarray, features: Sequence[str], length: int) -> DataFrame:
-    """Rows (feature, lag, coefficient); lag 1 is the most recent row, 0 the intercept."""
+    """Rows (feature, lag, coefficient); lag 1 is the most recent row, 0 the intercept.  No rows for a
+    model that was fitted on no window."""
     nf = len(features)
     rows = []
+    if not len(coef):
+        return spark.createDataFrame(rows, "feature string, lag int, coefficient double")
     for i in range(length):
         for j, name in enumerate(features):
             rows.append((name, length - i, float(coef[i * nf + j])))
@@ -116,6 +115,8 @@ def recursive_linear_forecast(last_rows: DataFrame, coef: np.ndarray, features:
     (constant within a series) are carried to the output.
     """
     coef = np.asarray(coef, dtype=float)
+    if not len(coef):  # fitted on no window: nothing to forecast with
+        coef, last_rows = np.zeros(length * len(features) + 1), last_rows.limit(0)
     weights, intercept = coef[:-1].reshape(length, len(features)), float(coef[-1])
     key_fields = [f for f in last_rows.schema.fields if f.name in keys or f.name in extra]
     schema = T.StructType(key_fields + [T.StructField("step", T.IntegerType()),

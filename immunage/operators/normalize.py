@@ -27,6 +27,16 @@ def join_back(df: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> Data
     return df.join(renamed, cond, "left").drop(*[f"__key_{k}" for k in keys])
 
 
+def spread(x: Column | str, sample: bool = False) -> Column:
+    """Aggregate: the population (or sample) SD, exactly 0 for a constant column.
+
+    Sums merged from several partitions can leave a constant with an SD near 1e-16, so constancy is
+    decided by its smallest and largest value.
+    """
+    sd = F.stddev_samp(x) if sample else F.stddev_pop(x)
+    return F.when(sd.isNotNull() & (F.min(x) == F.max(x)), F.lit(0.0)).otherwise(sd)
+
+
 def safe_z(x: Column, mean: Column, sd: Column) -> Column:
     """(x - mean) / sd, 0 when sd is 0, NULL when x is NULL."""
     return F.when(x.isNull(), F.lit(None).cast("double")).when(sd == 0, F.lit(0.0)).otherwise(
@@ -41,7 +51,7 @@ def zscore(df: DataFrame, value: str, out: str, keys: Sequence[str] = (),
     ``invalid_value``.  A constant column gives 0.
     """
     fit = df if valid is None else df.filter(valid)
-    stats = fit.groupBy(*keys).agg(F.avg(value).alias("__mean"), F.stddev_pop(value).alias("__sd"))
+    stats = fit.groupBy(*keys).agg(F.avg(value).alias("__mean"), spread(value).alias("__sd"))
     joined = join_back(df, stats, keys)
     z = safe_z(F.col(value), F.col("__mean"), F.col("__sd"))
     if valid is not None:
@@ -63,8 +73,7 @@ def scale_by_std(df: DataFrame, cols: Sequence[str], outs: Sequence[str], keys:
     With ``constant_zero`` a constant column gets 0.  ``ddof`` 0 is the population SD, 1 the
     sample SD.
     """
-    sd_fn = F.stddev_pop if ddof == 0 else F.stddev_samp
-    stats = df.groupBy(*keys).agg(*[sd_fn(c).alias(f"__sd_{c}") for c in cols])
+    stats = df.groupBy(*keys).agg(*[spread(c, sample=ddof != 0).alias(f"__sd_{c}") for c in cols])
     joined = join_back(df, stats, keys)
     for c, o in zip(cols, outs):
         sd = F.col(f"__sd_{c}")

@@ -37,12 +37,13 @@ def train_federated(windows: DataFrame, n_inputs: int, key_cols: Sequence[str],
     spark = windows.sparkSession
     data = (windows.select(*key_cols, F.flatten("inputs").alias("inputs"), "label")
             .repartition(shards, F.xxhash64(*[F.col(c).cast("string") for c in key_cols]))
+            .sortWithinPartitions(*key_cols)  # so that reruns see the same batches
             .withColumn("__shard", F.spark_partition_id())
             .persist())
     weights = lstm.flatten(lstm.init_params(n_inputs, hidden, layers, seed), layers)
-    history = []
+    history, moments = [], np.zeros((2, len(weights)))
     for epoch in range(epochs):
-        bc = spark.sparkContext.broadcast(weights)
+        bc = spark.sparkContext.broadcast((weights, moments))
 
         def local(batches, bc=bc, epoch=epoch):
             frames = [b for b in batches if not b.empty]
@@ -51,15 +52,19 @@ def train_federated(windows: DataFrame, n_inputs: int, key_cols: Sequence[str],
             pdf = pd.concat(frames)
             X, y = _windows_array(pdf["inputs"], n_inputs), pdf["label"].to_numpy(dtype=float)
             shard = int(pdf["__shard"].iloc[0])
-            params = lstm.unflatten(bc.value, n_inputs, hidden, layers)
-            params, loss = lstm.train(params, X, y, hidden, layers, lr=lr, batch=batch,
-                                      seed=seed * 1_000_003 + epoch * 1009 + shard)
-            yield pd.DataFrame({"n": [len(y)], "loss": [loss], "weights": [lstm.flatten(params, layers).tolist()]})
-
-        parts = data.mapInPandas(local, "n bigint, loss double, weights array<double>").collect()
+            params, *means = (lstm.unflatten(v, n_inputs, hidden, layers) for v in (bc.value[0], *bc.value[1]))
+            params, means, loss = lstm.train(params, X, y, hidden, layers, lr=lr, batch=batch,
+                                             seed=seed * 1_000_003 + epoch * 1009 + shard, moments=means,
+                                             steps=epoch * -(-len(y) // batch))
+            state = [lstm.flatten(p, layers).tolist() for p in (params, *means)]
+            yield pd.DataFrame({"n": [len(y)], "loss": [loss], "state": [state]})
+
+        parts = sorted(data.mapInPandas(local, "n bigint, loss double, state array<array<double>>").collect())
         bc.unpersist()
         total = sum(r["n"] for r in parts)
-        weights = sum(np.asarray(r["weights"]) * r["n"] for r in parts) / total
+        if not total:  # no series is long enough for a window
+            break
+        weights, *moments = sum(np.asarray(r["state"]) * r["n"] for r in parts) / total
         history.append(float(sum(r["loss"] * r["n"] for r in parts) / total))
     data.unpersist()
     return weights, history
@@ -114,14 +119,14 @@ def recursive_forecast(last_rows: DataFrame, weights: np.ndarray, features: Sequ
 
 def permutation_importance(windows: DataFrame, weights: np.ndarray, features: Sequence[str], keys: Sequence[str],
                            order: str, hidden: int, layers: int, length: int = 12, repeats: int = 10,
-                           seed: int = 0, min_windows: int = 24) -> DataFrame:
+                           seed: int = 0, min_rows: int = 24) -> DataFrame:
     """Per series and (variable, lag) input: mean and population SD over ``repeats`` of the MSE
     increase when that input is permuted across the series' windows.  Series with fewer than
-    ``min_windows`` windows give no rows."""
+    ``min_rows`` rows (``length`` more than windows) give no rows."""
     n_in = len(features)
     w_series = Window.partitionBy(*keys)
     base = (windows.withColumn("__n", F.count(F.lit(1)).over(w_series))
-            .filter(F.col("__n") >= min_windows)
+            .filter(F.col("__n") >= min_rows - length)
             .withColumn("__rank", F.row_number().over(w_series.orderBy(order))))
     inputs = [(j, name, lag) for lag in range(1, length + 1) for j, name in enumerate(features)]
     grid = F.explode(F.array(*[F.struct(F.lit(j).alias("var_idx"), F.lit(name).alias("variable"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunage.functions.distributions import correlation_p_value, shapiro_wilk
-from immunage.operators.normalize import join_back
+from immunage.operators.normalize import join_back, spread
 
 def _null_d():
     return F.lit(None).cast("double")
@@ -36,7 +36,7 @@ def describe(df: DataFrame, value: str, date: str, keys: Sequence[str] = ()) ->
         F.count(F.lit(1)).alias("n"),
         F.min(date).alias("first_week"), F.max(date).alias("last_week"),
         F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"),
-        F.stddev_pop(v).alias("sd"),
+        spread(v).alias("sd"),
         F.min(v).alias("min_value"), F.max(v).alias("max_value"),
         F.skewness(v).alias("__skew"), F.kurtosis(v).alias("__kurt"),
         F.percentile(v, 0.25).alias("q1"), F.percentile(v, 0.75).alias("q3"))
@@ -50,7 +50,7 @@ def describe(df: DataFrame, value: str, date: str, keys: Sequence[str] = ()) ->
 
 def _guarded_corr(x: Column, y: Column) -> Column:
     """Pearson r, NULL when either side is constant (or there is no pair)."""
-    return F.when((F.stddev_pop(x) == 0) | (F.stddev_pop(y) == 0), _null_d()).otherwise(F.corr(x, y))
+    return F.try_divide(F.covar_pop(x, y), spread(x) * spread(y))
 
 
 def average_rank(df: DataFrame, value: str, keys: Sequence[str], out: str) -> DataFrame:
@@ -137,10 +137,8 @@ def linear_trend(df: DataFrame, value: str, order: str, keys: Sequence[str] = ()
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(y, F.col("__t")).alias("__slope"),
         F.regr_intercept(y, F.col("__t")).alias("__icpt"),
-        F.stddev_pop(y).alias("__sd"),
-        F.corr(F.col("__t"), y).alias("__r"))
-    ok = (F.col("n") >= 3) & (F.col("__sd") > 0)
-    r = F.when(ok, F.col("__r"))
+        _guarded_corr(F.when(y.isNotNull(), F.col("__t")), y).alias("__r"))
+    r = F.when(F.col("n") >= 3, F.col("__r"))
     return agg.select(
         *keys, "n",
         F.when(F.col("n") >= 2, F.col("__slope")).alias("slope"),
@@ -164,7 +162,7 @@ def quantile_bins(df: DataFrame, value: str, keys: Sequence[str] = (), q: int =
 
 def outliers(df: DataFrame, value: str, threshold: float = 2.0, keys: Sequence[str] = ()) -> DataFrame:
     """Rows whose population z-score exceeds ``threshold`` in absolute value, with abs(z)."""
-    stats = df.groupBy(*keys).agg(F.avg(value).alias("__m"), F.stddev_pop(value).alias("__s"))
+    stats = df.groupBy(*keys).agg(F.avg(value).alias("__m"), spread(value).alias("__s"))
     z = F.abs((F.col(value) - F.col("__m")) / F.col("__s"))
     return (join_back(df, stats, keys).filter(F.col("__s") > 0)
             .withColumn("abs_z", z).filter(F.col("abs_z") > threshold).drop("__m", "__s"))
@@ -218,7 +216,7 @@ def kernel_density(df: DataFrame, value: str, points: int = 200, keys: Sequence[
     vals = df.filter(F.col(value).isNotNull())
     st = (vals.groupBy(*keys)
           .agg(F.count(F.lit(1)).alias("__n"), F.min(v).alias("__lo"), F.max(v).alias("__hi"),
-               F.stddev_samp(v).alias("__sd"))
+               spread(v, sample=True).alias("__sd"))
           .filter((F.col("__n") >= 2) & (F.col("__sd") > 0))
           .withColumn("__h", F.col("__sd") * F.pow(F.col("__n"), -0.2)))
     joined = join_back(vals, st, keys).filter(F.col("__h").isNotNull())
@@ -238,7 +236,7 @@ def regression_line(df: DataFrame, y: str, x: str, keys: Sequence[str] = (), min
     fit = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
     out = fit.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_pop(xs).alias("__sx"),
+        F.count(F.lit(1)).alias("n"), spread(xs).alias("__sx"),
         F.regr_slope(ys, xs).alias("__slope"), F.regr_intercept(ys, xs).alias("__icpt"))
     ok = F.col("__sx") > 0
     return out.filter(F.col("n") >= min_n).select(
@@ -286,7 +284,7 @@ def bootstrap_regression_band(df: DataFrame, y: str, x: str, row_id: str, keys:
     st = fit.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("__x").alias("lo"), F.max("__x").alias("hi"),
                                 F.regr_slope("__y", "__x").alias("slope"),
                                 F.regr_intercept("__y", "__x").alias("intercept"),
-                                F.stddev_pop("__x").alias("__sx"))
+                                spread("__x").alias("__sx"))
     st = st.filter((F.col("n") >= min_n) & (F.col("__sx") > 0))
     grid = st.select(*keys, "lo", "hi", "slope", "intercept",
                      F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("point"))

@@ -41,31 +41,27 @@ def interpolate_asof(anchors: DataFrame, grid: DataFrame, date_col: str, value_c
 
     For grid date t the left anchor is the last anchor dated on or before t (anchors ordered by
     date then ``tiebreak``), the right anchor the first dated after t.  Outside the anchors the
-    nearest end value is taken.  Implemented as a two-sided as-of join: the grid and anchors
-    are unioned and the anchors carried forward and backward with ``last``/``first`` ignoring
-    NULLs, one sort per series instead of a range join.
+    nearest end value is taken.
+
+    Of the anchors of one date only the last can be a left one and only the first a right one, so two
+    values per date reach the window, however many anchors there are.  Grid and dates are united and the
+    values carried forward and backward with ``last``/``first`` ignoring NULLs: one sort per series
+    instead of a range join.
     """
     dated = anchors.filter(F.col(date_col).isNotNull())
-    tie_cols = [F.col(c) for c in tiebreak]
-    anchor_rows = dated.select(
-        *keys,
-        F.col(date_col).alias("__d"),
-        F.lit(0).alias("__kind"),
-        *[F.col(c).alias(f"__tb{i}") for i, c in enumerate(tiebreak)],
-        F.struct(F.unix_date(F.col(date_col)).alias("day"), F.col(value_col).cast("double").alias("v"))
-        .alias("__anchor"),
-    )
-    grid_rows = grid.select(
-        *keys,
-        F.col(grid_date).alias("__d"),
-        F.lit(1).alias("__kind"),
-        *[F.lit(None).cast(dated.schema[c].dataType).alias(f"__tb{i}") for i, c in enumerate(tiebreak)],
-        F.lit(None).cast("struct<day:int,v:double>").alias("__anchor"),
-    )
-    order = [F.col("__d"), F.col("__kind")] + [F.col(f"__tb{i}") for i in range(len(tie_cols))]
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-    left = F.last("__anchor", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    right = F.first("__anchor", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    v = F.col(value_col).cast("double")
+    place = F.struct(*[F.col(c) for c in tiebreak], v)
+    day = F.unix_date("__d").alias("day")
+    anchor_rows = dated.groupBy(*keys, F.col(date_col).alias("__d")).agg(
+        F.min_by(v, place).alias("__first"), F.max_by(v, place).alias("__last")).select(
+        *keys, "__d", F.lit(0).alias("__kind"), F.struct(day, F.col("__first").alias("v")).alias("__first"),
+        F.struct(day, F.col("__last").alias("v")).alias("__last"))
+    none = F.lit(None).cast("struct<day:int,v:double>")
+    grid_rows = grid.select(*keys, F.col(grid_date).alias("__d"), F.lit(1).alias("__kind"), none.alias("__first"),
+                            none.alias("__last"))
+    w = Window.partitionBy(*keys).orderBy("__d", "__kind") if keys else Window.orderBy("__d", "__kind")
+    left = F.last("__last", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    right = F.first("__first", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
     both = (anchor_rows.unionByName(grid_rows)
             .withColumn("__left", left).withColumn("__right", right)
             .filter(F.col("__kind") == 1))

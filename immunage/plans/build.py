@@ -29,7 +29,7 @@ def panel_build_run(spark: SparkSession, data_dir: str, store: StageStore | None
     """Build every stage of the weekly panel and return its rows (the panel table itself is
     written partitioned by country, with all its columns)."""
     if store is None:
-        store = (StageStore.named(spark, "panel_build_run", run_name) if run_name
+        store = (StageStore.named(spark, "panel_build_run", run_name, data_dir) if run_name
                  else StageStore.fresh(spark, "panel_build_run"))
     cells.project_cell_anchors(spark, data_dir, store)
     repertoire.repertoire_sample_entropy(spark, data_dir, store)

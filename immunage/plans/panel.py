@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunage.functions.reports import SLUG_ORDER, season_year
+from immunage.operators.normalize import spread
 from immunage.operators.timeseries import with_time_index
 from immunage.plans.cells import WEEKLY_INDEX_SQL, weekly_immune_index
 from immunage.plans.surveillance import WEEKLY_TOTALS_SQL, weekly_surveillance_totals
@@ -68,7 +69,7 @@ def season_comparison(index: DataFrame, by_group: DataFrame, pivot: DataFrame) -
     inside = windows.join(weeks, (windows["__sy"] == weeks["__wsy"])
                           & weeks["week_date"].between(windows["season_start"], windows["season_end"]), "left")
     stats = inside.groupBy("report_id").agg(
-        F.avg("age_index").alias("season_mean"), F.stddev_samp("age_index").alias("season_sd"),
+        F.avg("age_index").alias("season_mean"), spread("age_index", sample=True).alias("season_sd"),
         F.count("week_date").alias("n_weeks"))
     return by_group.join(stats, "report_id", "left").select(
         "report_id", "age_subgroup", "season_mean", "season_sd",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunage.operators import stats
+from immunage.operators.normalize import spread
 from immunage.plans.cells import PROJECT_ANCHORS_SQL, WEEKLY_INDEX_SQL, project_cell_anchors, weekly_immune_index
 from immunage.plans.panel import WEEKLY_PANEL_SQL, season_ve_comparison, weekly_panel
 from immunage.plans.surveillance import describe_sql
@@ -65,7 +66,7 @@ def index_kernel_density(spark: SparkSession, data_dir: str, store: StageStore |
 def yearly_summary(index: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per calendar year of the index: mean, population SD, weeks, and projects dated that year."""
     years = (index.groupBy(F.year("week_date").alias("year"))
-             .agg(F.avg("age_index").alias("mean_age_index"), F.stddev_pop("age_index").alias("sd_age_index"),
+             .agg(F.avg("age_index").alias("mean_age_index"), spread("age_index").alias("sd_age_index"),
                   F.count(F.lit(1)).alias("n_weeks")))
     projects = (anchors.filter(F.col("create_date").isNotNull())
                 .groupBy(F.year("create_date").alias("year")).agg(F.count(F.lit(1)).alias("n_projects")))

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "immunage",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "immunage",
                   extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution, skew-join splitting and a UTC clock.
 
-    On a cluster pass ``master=None`` and let spark-submit decide; size ``shuffle_partitions``
-    so that one shuffle partition stays near 128-256 MB of input.
+    On a cluster pass ``master=None`` and let spark-submit decide; the cluster's number of shuffle
+    partitions then stays as it is unless ``shuffle_partitions`` is given.  With a master it is 8.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+    if shuffle_partitions or master:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -49,17 +49,10 @@ def stage_root(spark: SparkSession) -> str:
     """Folder for stage tables, stream checkpoints and report exports.
 
     It is the cluster's ``spark.checkpoint.dir`` (a shared file system), so written stages
-    survive the loss of any executor.  On a cluster, jobs refuse to run without it rather than
-    fall back to a machine-local folder; a single-machine ``local`` session without one gets a
-    fresh temporary folder, since there every folder is local anyway.
+    survive the loss of any executor.  Where it is unset they go to a folder in the warehouse, which all
+    machines of a cluster share too.
     """
-    root = checkpoint_dir(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stage jobs")
-        root = tempfile.mkdtemp(prefix="immunage-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = checkpoint_dir(spark) or root
+    root = checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_immunage_stages"
     return root.rstrip("/")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from immunage.session import new_run_dir, stage_root
-from immunage.sources.tables import is_complete, read_small_text, read_stage, write_small_text
+from immunage.sources.tables import input_state, is_complete, read_small_text, read_stage, write_small_text
 
 
 class StageStore:
@@ -32,9 +32,13 @@ class StageStore:
         return cls(spark, new_run_dir(spark, job))
 
     @classmethod
-    def named(cls, spark: SparkSession, job: str, run_name: str) -> StageStore:
-        """A store for a named run: starting it again resumes from its finished stages."""
-        return cls(spark, f"{stage_root(spark)}/{job}/{run_name}")
+    def named(cls, spark: SparkSession, job: str, run_name: str, data_dir: str) -> StageStore:
+        """A store for a named run over the files of ``data_dir``.
+
+        Starting the run again resumes from its finished stages as long as those files are the same;
+        changed or other input gets stages of its own.
+        """
+        return cls(spark, f"{stage_root(spark)}/{job}/{run_name}/{input_state(spark, data_dir)}")
 
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from immunage.sources.schemas import SCHEMAS
@@ -31,6 +33,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A checksum of path, size and time of every file below ``data_dir``; it changes when the data do."""
+    jpath, fs = _hadoop_path(spark, data_dir)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file (such as a schema) straight to the file system."""
     jpath, fs = _hadoop_path(spark, path)

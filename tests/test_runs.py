@@ -36,12 +36,12 @@ def test_merge_keeps_latest_version_whatever_the_arrival_order(spark):
 def test_stopped_build_resumes_to_the_same_panel(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     name = f"resume-{os.getpid()}"
-    stopped = StageStore.named(spark, "panel_build_run", name)
+    stopped = StageStore.named(spark, "panel_build_run", name, data_dir)
     cells.weekly_immune_index(spark, data_dir, stopped)
     # an unfinished stage of the stopped run: files without a completion marker
     spark.range(3).write.mode("overwrite").parquet(stopped.path("ve_report_tidy"))
     os.remove(stopped.path("ve_report_tidy").replace("file:", "") + "/_SUCCESS")
-    resumed_store = StageStore.named(spark, "panel_build_run", name)
+    resumed_store = StageStore.named(spark, "panel_build_run", name, data_dir)
     resumed = build.panel_build_run(spark, data_dir, resumed_store)
     assert "weekly_immune_index" in resumed_store.reused and "ve_report_tidy" in resumed_store.written
     fresh = panel.weekly_panel(spark, data_dir).select(*resumed.columns)
