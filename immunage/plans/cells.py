@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunage.functions.parsing import disease_flag, lenient_date, lenient_double, sex_code
-from immunage.operators.normalize import zscore
+from immunage.operators.normalize import join_back, zscore
 from immunage.operators.timeseries import interpolate_asof, weekly_grid
 from immunage.sources.stages import StageStore, store_for
 from immunage.sources.tables import read_table
@@ -119,11 +119,11 @@ def composite_index(anchors: DataFrame, baselines: DataFrame) -> DataFrame:
     """Anchor value of the full index: the cell component plus the repertoire and expression
     baselines (one row, columns ``repertoire_baseline`` and ``expression_baseline``),
     standardised over all anchors.  The baselines are constants, so this equals ``zcells`` up
-    to rounding; it is kept for callers who combine components with other baselines."""
-    summed = anchors.crossJoin(F.broadcast(baselines.limit(1))).withColumn(
-        "__sum", F.col("zcells") + F.coalesce(F.col("repertoire_baseline"), F.lit(0.0))
-        + F.coalesce(F.col("expression_baseline"), F.lit(0.0)))
-    return zscore(summed, "__sum", "anchor_value").drop("__sum", "repertoire_baseline", "expression_baseline")
+    to rounding."""
+    names = ("repertoire_baseline", "expression_baseline")
+    means = baselines.agg(*[F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in names])
+    summed = join_back(anchors, means).withColumn("__sum", F.col("zcells") + F.col(names[0]) + F.col(names[1]))
+    return zscore(summed, "__sum", "anchor_value").drop("__sum")
 
 
 def weekly_index(anchors: DataFrame) -> DataFrame:
