@@ -44,6 +44,37 @@ def ar1_forecast(df: DataFrame, value: str, order: str, date: str, keys: Sequenc
                       "status")
 
 
+def backtest_ar1(df: DataFrame, value: str, order: str, keys: Sequence[str] = (), first_origin: int = 52,
+                 steps: int = 12) -> DataFrame:
+    """Errors of ``ar1_forecast`` and of repeating the last value, over all origins of each series.
+
+    An origin T has the T rows before it; models are fitted to those alone, by running regression
+    sums over the series, so no row is copied for each origin.  Returns per model and step the number of
+    forecasts, ``mae``, ``rmse`` and ``skill`` against the repeated value (NULL if that made no error).
+    """
+    w = Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
+    past = w.rowsBetween(Window.unboundedPreceding, 0)
+    x, before = F.col("__x"), F.col("__xl")
+    known = df.select(*keys, order, F.col(value).cast("double").alias("__x")).withColumn("__xl", F.lag("__x", 1).over(w))
+    ahead = [F.struct(F.lit(h).alias("step"), F.lead("__x", h).over(w).alias("actual")) for h in range(1, steps + 1)]
+    fits = known.select(
+        *keys, "__x", F.row_number().over(w).alias("origin"), F.array(*ahead).alias("ahead"),
+        F.regr_intercept(x, before).over(past).alias("c"), F.regr_slope(x, before).over(past).alias("phi"),
+        (F.min(before).over(past) < F.max(before).over(past)).alias("varied")).where(F.col("origin") >= first_origin)
+    pairs = fits.select("*", F.inline("ahead")).where("actual is not null")
+    ar1 = F.aggregate(F.sequence(F.lit(1), F.col("step")), x, lambda last, _: F.col("c") + F.col("phi") * last)
+    ar1 = F.when(F.col("varied") & F.col("phi").isNotNull(), ar1).otherwise(x)
+    errors = pairs.select(*keys, "step", (ar1 - F.col("actual")).alias("ar1"), (x - F.col("actual")).alias("last_value"))
+    models = ("ar1", "last_value")
+    sums = errors.groupBy(*keys, "step").agg(F.count("*").alias("n_forecasts"), *[
+        F.struct(F.lit(m).alias("model"), F.avg(F.abs(m)).alias("mae"), F.sqrt(F.avg(F.col(m) * F.col(m))).alias("rmse"))
+        .alias(m) for m in models])
+    base = F.col("last_value.rmse")
+    return sums.select(*keys, "step", "n_forecasts", base.alias("__base"), F.inline(F.array(*models))).select(
+        *keys, "model", "step", "n_forecasts", "mae", "rmse",
+        F.when(F.col("__base") > 0, 1 - F.try_divide("rmse", "__base")).alias("skill"))
+
+
 def gram_sums(windows: DataFrame, inputs: str = "inputs", label: str = "label") -> tuple[np.ndarray, np.ndarray, int]:
     """X'X and X'y (X with a trailing intercept column) summed over all windows.
 

@@ -48,7 +48,7 @@ def describe(df: DataFrame, value: str, date: str, keys: Sequence[str] = ()) ->
         "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
-def _guarded_corr(x: Column, y: Column) -> Column:
+def guarded_corr(x: Column, y: Column) -> Column:
     """Pearson r, NULL when either side is constant (or there is no pair)."""
     return F.try_divide(F.covar_pop(x, y), spread(x) * spread(y))
 
@@ -71,8 +71,8 @@ def correlation_tests(df: DataFrame, x: str, y: str, keys: Sequence[str] = (),
     ranked = average_rank(average_rank(pairs, "__x", keys, "__rx"), "__y", keys, "__ry")
     stats = ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        _guarded_corr(F.col("__x"), F.col("__y")).alias("pearson"),
-        _guarded_corr(F.col("__rx"), F.col("__ry")).alias("spearman"))
+        guarded_corr(F.col("__x"), F.col("__y")).alias("pearson"),
+        guarded_corr(F.col("__rx"), F.col("__ry")).alias("spearman"))
     long = stats.select(*keys, "n", F.explode(F.array(
         F.struct(F.lit("pearson").alias("method"), F.col("pearson").alias("r")),
         F.struct(F.lit("spearman").alias("method"), F.col("spearman").alias("r")))).alias("__m"))
@@ -94,7 +94,7 @@ def autocorrelation(df: DataFrame, value: str, order: str, lags: Sequence[int] =
     n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     pairs = shifted.filter(F.col("__s.__xl").isNotNull()).select(
         *keys, F.col("__s.lag").alias("lag"), "__x", F.col("__s.__xl").alias("__xl"))
-    acf = pairs.groupBy(*keys, "lag").agg(_guarded_corr(F.col("__x"), F.col("__xl")).alias("acf"),
+    acf = pairs.groupBy(*keys, "lag").agg(guarded_corr(F.col("__x"), F.col("__xl")).alias("acf"),
                                           F.count(F.lit(1)).alias("n_pairs"))
     out = join_back(acf, n, keys).filter(F.col("lag") < F.col("__n"))
     return out.select(*keys, F.col("lag").cast("int").alias("lag"), "acf", "n_pairs")
@@ -120,7 +120,7 @@ def cross_correlation(df: DataFrame, x: str, y: str, order: str,
     n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     pairs = s.select(*keys, F.col("__s.lag").alias("lag"), "__x", F.col("__s.__y").alias("__y"))
     r = (pairs.filter(F.col("__x").isNotNull() & F.col("__y").isNotNull())
-         .groupBy(*keys, "lag").agg(_guarded_corr(F.col("__x"), F.col("__y")).alias("r")))
+         .groupBy(*keys, "lag").agg(guarded_corr(F.col("__x"), F.col("__y")).alias("r")))
     grid = n.select(*keys, "__n", F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag"))
     out = join_back(grid, r, [*keys, "lag"]).filter(F.abs(F.col("lag")) < F.col("__n"))
     direction = (F.when(F.col("lag") < 0, F.lit("Index leads AH3"))
@@ -137,7 +137,7 @@ def linear_trend(df: DataFrame, value: str, order: str, keys: Sequence[str] = ()
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(y, F.col("__t")).alias("__slope"),
         F.regr_intercept(y, F.col("__t")).alias("__icpt"),
-        _guarded_corr(F.when(y.isNotNull(), F.col("__t")), y).alias("__r"))
+        guarded_corr(F.when(y.isNotNull(), F.col("__t")), y).alias("__r"))
     r = F.when(F.col("n") >= 3, F.col("__r"))
     return agg.select(
         *keys, "n",
@@ -255,18 +255,13 @@ def _poisson1(u: Column) -> Column:
     return expr.cast("double")
 
 
-def bootstrap_regression_band(df: DataFrame, y: str, x: str, row_id: str, keys: Sequence[str] = (),
-                              n_boot: int = 1000, grid_points: int = 100, level: float = 0.95,
-                              seed: int = 0, min_n: int = 3) -> DataFrame:
-    """OLS fit of y on x with a percentile bootstrap band over a grid of x values.
+def bootstrap_lines(fit: DataFrame, keys: Sequence[str], n_boot: int, seed: int) -> DataFrame:
+    """Intercept ``a`` and slope ``b`` of the line of ``__y`` on ``__x`` in every replicate of the rows.
 
-    Each row is given a Poisson(1) count per replicate, derived from a hash of (key, row id,
+    Each row is given a Poisson(1) count per replicate, derived from a hash of (key, ``__id``,
     replicate, seed), so replicates are weighted sums computed with partial aggregates: the
-    rows are never resampled into one task, and reruns give the same band.
+    rows are never resampled into one task, and reruns give the same lines.
     """
-    fit = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        *keys, F.col(row_id).alias("__id"), F.col(x).cast("double").alias("__x"),
-        F.col(y).cast("double").alias("__y"))
     reps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("rep"))
     h = F.xxhash64(*[F.col(k) for k in keys], F.col("__id").cast("string"), F.col("rep"), F.lit(seed))
     u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
@@ -279,22 +274,42 @@ def bootstrap_regression_band(df: DataFrame, y: str, x: str, row_id: str, keys:
     den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(F.abs(den) > 1e-12 * F.col("sw") * F.col("sxx"),
                    (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
-    coefs = sums.select(*keys, "rep", slope.alias("b"),
-                        ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("a")).filter(F.col("b").isNotNull())
+    return sums.select(*keys, "rep", slope.alias("b"),
+                       ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("a")).filter(F.col("b").isNotNull())
+
+
+def bootstrap_regression_band(df: DataFrame, y: str, x: str, row_id: str, keys: Sequence[str] = (),
+                              n_boot: int = 1000, grid_points: int = 100, level: float = 0.95,
+                              seed: int = 0, min_n: int = 3, shared_grid: bool = False) -> DataFrame:
+    """OLS fit of y on x with a percentile bootstrap band over a grid of x values.
+
+    Every key has a grid over its own x values and none if they are constant.  With ``shared_grid`` all
+    keys have one grid over the x values of all, and a key of constant x has NULL heights.
+    """
+    fit = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        *keys, F.col(row_id).alias("__id"), F.col(x).cast("double").alias("__x"),
+        F.col(y).cast("double").alias("__y"))
+    coefs = bootstrap_lines(fit, keys, n_boot, seed)
+    varied = F.col("__sx") > 0
     st = fit.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("__x").alias("lo"), F.max("__x").alias("hi"),
                                 F.regr_slope("__y", "__x").alias("slope"),
                                 F.regr_intercept("__y", "__x").alias("intercept"),
-                                spread("__x").alias("__sx"))
-    st = st.filter((F.col("n") >= min_n) & (F.col("__sx") > 0))
-    grid = st.select(*keys, "lo", "hi", "slope", "intercept",
+                                spread("__x").alias("__sx")).filter(F.col("n") >= min_n)
+    if shared_grid:
+        st = join_back(st.drop("lo", "hi"), st.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+    else:
+        st = st.filter(varied)
+    grid = st.select(*keys, "n", "lo", "hi", varied.alias("varied"),
+                     F.when(varied, F.col("intercept")).alias("intercept"), F.when(varied, F.col("slope")).alias("slope"),
                      F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("point"))
     grid = grid.withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (grid_points - 1))
-    band = join_back(grid, coefs, keys).withColumn("__yhat", F.col("a") + F.col("b") * F.col("x"))
+    height = F.when(F.col("varied"), F.col("a") + F.col("b") * F.col("x"))
+    band = join_back(grid, coefs, keys).withColumn("__yhat", height)
     alpha = (1 - level) / 2
-    return (band.groupBy(*keys, "point", "x", "slope", "intercept")
+    return (band.groupBy(*keys, "n", "point", "x", "slope", "intercept")
             .agg(F.percentile("__yhat", alpha).alias("lower"), F.percentile("__yhat", 1 - alpha).alias("upper"))
             .select(*keys, F.col("point").cast("int").alias("point"), "x",
-                    (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"), "lower", "upper"))
+                    (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"), "lower", "upper", "n"))
 
 
 def normality(df: DataFrame, value: str, keys: Sequence[str] = (), max_n: int = 5000) -> DataFrame:

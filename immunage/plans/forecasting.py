@@ -100,6 +100,13 @@ def ar1_fallback_forecast(spark: SparkSession, data_dir: str, store: StageStore
     return fc.ar1_forecast(panel, "age_index", "time_idx", "week_date", keys=COUNTRY, steps=STEPS)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Per country, model and step: errors of the autoregressive forecast made at every week from the 53rd on,
+    beside those of repeating the last value."""
+    panel = weekly_panel(spark, data_dir, store_for(spark, "forecast_backtest", store))
+    return fc.backtest_ar1(panel, "age_index", "time_idx", keys=COUNTRY, steps=STEPS)
+
+
 def linear_window_model(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     """Pooled least-squares next-step model: one row per (feature, lag) coefficient."""
     windows = sliding_window_features(spark, data_dir, store_for(spark, "linear_window_model", store))
@@ -181,3 +188,30 @@ SELECT country_code, step::INTEGER AS step, (last_week + to_days(CAST(7 * step A
        status
 FROM s
 """
+
+# Every origin is fitted anew to its own rows, step by step.
+FORECAST_BACKTEST_SQL = f"""
+WITH RECURSIVE p AS MATERIALIZED ({WEEKLY_PANEL_SQL}),
+x AS MATERIALIZED (SELECT country_code, time_idx AS i, age_index AS v, lag(age_index) OVER (
+                     PARTITION BY country_code ORDER BY time_idx) AS l FROM p),
+f AS MATERIALIZED (
+  SELECT o.country_code, o.i AS origin, regr_intercept(x.v, x.l) AS c, regr_slope(x.v, x.l) AS phi,
+         min(x.l) < max(x.l) AS varied, arg_max(x.v, x.i) AS last
+  FROM x o JOIN x ON x.country_code = o.country_code AND x.i < o.i
+  WHERE o.i >= 52 GROUP BY o.country_code, o.i),
+s AS (
+  SELECT country_code, origin, c, phi, varied, last, 1 AS step, CASE WHEN varied THEN c + phi * last ELSE last END AS y
+  FROM f
+  UNION ALL
+  SELECT country_code, origin, c, phi, varied, last, step + 1, CASE WHEN varied THEN c + phi * y ELSE last END
+  FROM s WHERE step < 12),
+e AS (SELECT s.country_code, step, y - v AS ar1, last - v AS naive
+      FROM s JOIN x ON x.country_code = s.country_code AND x.i = s.origin + s.step - 1),
+a AS (SELECT country_code, step, count(*) AS n_forecasts, avg(abs(ar1)) AS mae_a, sqrt(avg(ar1 * ar1)) AS rmse_a,
+             avg(abs(naive)) AS mae_n, sqrt(avg(naive * naive)) AS rmse_n
+      FROM e GROUP BY country_code, step)
+SELECT country_code, 'ar1' AS model, step, n_forecasts, mae_a AS mae, rmse_a AS rmse,
+       CASE WHEN rmse_n > 0 THEN 1 - rmse_a / rmse_n END AS skill FROM a
+UNION ALL
+SELECT country_code, 'last_value', step, n_forecasts, mae_n, rmse_n, CASE WHEN rmse_n > 0 THEN 0.0 END FROM a
+"""

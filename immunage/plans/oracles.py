@@ -47,6 +47,9 @@ ORACLE_SQL = {
     "scaled_panel_features": forecasting.SCALED_FEATURES_SQL,
     "sliding_window_features": forecasting.SLIDING_WINDOWS_SQL,
     "horizon_windows": forecasting.HORIZON_WINDOWS_SQL,
+    "surveillance_quality_quarantine": surveillance.QUALITY_QUARANTINE_SQL,
+    "index_project_influence": statistics.INDEX_PROJECT_INFLUENCE_SQL,
+    "forecast_backtest": forecasting.FORECAST_BACKTEST_SQL,
     "ar1_fallback_forecast": forecasting.AR1_FORECAST_SQL,
 }
 

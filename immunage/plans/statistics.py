@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immunage.operators import stats
 from immunage.operators.normalize import spread
+from immunage.operators.timeseries import interpolate_asof, weekly_grid
 from immunage.plans.cells import PROJECT_ANCHORS_SQL, WEEKLY_INDEX_SQL, project_cell_anchors, weekly_immune_index
 from immunage.plans.panel import WEEKLY_PANEL_SQL, season_ve_comparison, weekly_panel
-from immunage.plans.surveillance import describe_sql
+from immunage.plans.surveillance import WEEKLY_TOTALS_SQL, describe_sql, weekly_surveillance_totals
 from immunage.sources.stages import StageStore, store_for
 
 COUNTRY = ["country_code"]
@@ -131,7 +132,57 @@ def index_ah3_regression_band(spark: SparkSession, data_dir: str, store: StageSt
     """95% bootstrap band of the H3-on-index line over 100 index values per country."""
     panel = weekly_panel(spark, data_dir, store_for(spark, "index_ah3_regression_band", store))
     return stats.bootstrap_regression_band(panel.filter(F.col("ah3") > 0), "ah3", "age_index", "week_date",
-                                           keys=COUNTRY, n_boot=n_boot, seed=seed)
+                                           keys=COUNTRY, n_boot=n_boot, seed=seed).drop("n")
+
+
+def index_ah3_regression_band_fixed_grid(spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                                         n_boot: int = 1000, seed: int = 0) -> DataFrame:
+    """95% bootstrap bands of the H3-on-index lines over 100 index values that all countries share."""
+    panel = weekly_panel(spark, data_dir, store_for(spark, "index_ah3_regression_band_fixed_grid", store))
+    band = stats.bootstrap_regression_band(panel.filter(F.col("ah3") > 0), "ah3", "age_index", "week_date",
+                                           keys=COUNTRY, n_boot=n_boot, seed=seed, shared_grid=True)
+    return band.select("country_code", (F.col("point") + 1).alias("point"), F.col("x").alias("index_value"), "n",
+                       F.col("fit").alias("fitted"), "lower", "upper")
+
+
+def project_influence(anchors: DataFrame, totals: DataFrame) -> DataFrame:
+    """Correlation of the weekly index with H3 detections, with each dated project left out in turn.
+
+    Leaving a project out changes the index only if it is the first or last of its date, since
+    interpolation uses no other.  So only those, at most two for each day of the calendar, are left
+    out of an index of their own, made of the outer two anchors on either side of every date; all
+    other projects have the result of the full index.  Standardising doesn't change a correlation, so
+    the anchors' raw means are interpolated.
+    """
+    dated = anchors.where("create_date is not null").select("project", "create_date", "zcells_raw")
+    day = Window.partitionBy("create_date")
+    ranked = dated.withColumn("up", F.row_number().over(day.orderBy("project"))).withColumn(
+        "down", F.row_number().over(day.orderBy(F.desc("project"))))
+    outer = ranked.where((F.col("up") <= 2) | (F.col("down") <= 2))
+    decisive = ranked.where((F.col("up") == 1) | (F.col("down") == 1))
+    named = outer.crossJoin(F.broadcast(decisive.agg(F.collect_list("project").alias("names"))))
+    every = F.concat(F.array(F.lit(None).cast("string")), "names")  # NULL: none is left out
+    series = named.withColumn("left_out", F.explode(every)).where("left_out is null or left_out != project")
+    index = interpolate_asof(series, weekly_grid(series, "create_date", ["left_out"]), "create_date", "zcells_raw",
+                             tiebreak=["project"], keys=["left_out"], out="age_index")
+    weeks = index.join(totals.select("country_code", "week_date", F.col("ah3").cast("double").alias("ah3")), "week_date")
+    found = weeks.groupBy("left_out", "country_code").agg(
+        F.count("*").alias("n"), stats.guarded_corr(F.col("age_index"), F.col("ah3")).alias("r")).withColumn(
+        "r", F.when(F.col("n") > 5, F.col("r")))
+    full = found.where("left_out is null").select("country_code", F.col("n").alias("n_all"), F.col("r").alias("r_all"))
+    countries = totals.select("country_code").distinct().join(full, "country_code", "left")
+    pairs = ranked.select("project", F.least("up", "down").alias("place")).crossJoin(F.broadcast(countries))
+    own = found.where("left_out is not null").withColumnRenamed("left_out", "project")
+    inner = F.col("place") > 1
+    return pairs.join(own, ["project", "country_code"], "left").select(
+        "project", "country_code", F.coalesce(F.when(inner, F.col("n_all")).otherwise(F.col("n")), F.lit(0)).alias("n"),
+        F.when(inner, F.col("r_all")).otherwise(F.col("r")).alias("r"), "r_all")
+
+
+def index_project_influence(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Per dated project and country: the index's correlation with H3 detections without that project."""
+    store = store_for(spark, "index_project_influence", store)
+    return project_influence(project_cell_anchors(spark, data_dir, store), weekly_surveillance_totals(spark, data_dir, store))
 
 
 def correlation_table(correlations: DataFrame, seasons: DataFrame, countries: DataFrame) -> DataFrame:
@@ -276,3 +327,29 @@ SELECT country_code, count(*) AS n,
 FROM ({WEEKLY_PANEL_SQL}) WHERE ah3 > 0 AND age_index IS NOT NULL
 GROUP BY country_code HAVING count(*) > 2
 """
+
+# One whole index for each project left out ('' leaves out none), from standardised anchors.
+INDEX_PROJECT_INFLUENCE_SQL = f"""
+WITH anchors AS MATERIALIZED ({PROJECT_ANCHORS_SQL}),
+totals AS MATERIALIZED ({WEEKLY_TOTALS_SQL}),
+outs AS (SELECT project AS o FROM anchors WHERE create_date IS NOT NULL UNION ALL SELECT ''),
+a AS MATERIALIZED (SELECT o, create_date AS d, project, zcells AS v FROM outs JOIN anchors ON project <> o
+                   WHERE create_date IS NOT NULL),
+lefts AS (SELECT o, d, arg_max(v, project) AS v FROM a GROUP BY o, d),
+rights AS (SELECT o, d, arg_min(v, project) AS v FROM a GROUP BY o, d),
+span AS (SELECT o, min(d) AS lo, max(d) AS hi FROM a GROUP BY o),
+grid AS (SELECT o, t.week_date FROM span JOIN (SELECT DISTINCT week_date FROM totals) t ON t.week_date BETWEEN lo AND hi
+         WHERE isodow(t.week_date) = 1),
+l AS (SELECT g.*, lefts.d AS ld, lefts.v AS lv FROM grid g ASOF LEFT JOIN lefts ON g.o = lefts.o AND g.week_date >= lefts.d),
+r AS (SELECT g.*, rights.d AS rd, rights.v AS rv FROM grid g
+      ASOF LEFT JOIN rights ON g.o = rights.o AND g.week_date < rights.d),
+i AS (SELECT l.o, l.week_date, CASE WHEN rd IS NULL THEN lv ELSE lv + (rv - lv) * (l.week_date - ld) / (rd - ld) END AS x
+      FROM l JOIN r ON l.o = r.o AND l.week_date = r.week_date),
+c AS (SELECT o, country_code, count(*) AS n,
+             CASE WHEN count(*) > 5 AND min(x) < max(x) AND min(ah3) < max(ah3) THEN corr(x, ah3) END AS r
+      FROM i JOIN totals USING (week_date) GROUP BY o, country_code)
+SELECT p.o AS project, k.country_code, coalesce(c.n, 0) AS n, c.r, f.r AS r_all
+FROM (SELECT o FROM outs WHERE o <> '') p CROSS JOIN (SELECT DISTINCT country_code FROM totals) k
+LEFT JOIN c ON c.o = p.o AND c.country_code = k.country_code
+LEFT JOIN c f ON f.o = '' AND f.country_code = k.country_code
+"""

@@ -8,11 +8,11 @@ on input that adds older versions, gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunage.operators.stats import describe
-from immunage.sources.schemas import FLU_REPORTS
+from immunage.sources.schemas import FLU_REPORTS, SURVEILLANCE_COUNTS
 from immunage.sources.stages import StageStore, store_for
 from immunage.sources.tables import read_table
 from immunage.sources.versioned import VersionedTable
@@ -65,6 +65,26 @@ def coverage(latest: DataFrame, totals: DataFrame) -> DataFrame:
         "ah3_max")
 
 
+def broken_rules() -> Column:
+    """Names of the field definitions that a report row breaks (array, empty for a consistent row).
+
+    Parts of a sum that are NULL count as 0; a rule that needs a NULL total isn't broken.
+    """
+    def parts(*names: str) -> Column:
+        return sum((F.coalesce(name, F.lit(0)) for name in names), F.lit(0))
+
+    day = F.col("iso_weekstartdate")
+    rules = {
+        "total": F.col("inf_all") != F.col("inf_a") + F.col("inf_b"),
+        "subtypes": parts("ah1n12009", "ah3", "ah5", "anotsubtyped") > F.col("inf_a"),
+        "lineages": parts("bvic", "byam", "bnotdetermined") > F.col("inf_b"),
+        "negative": F.least(*SURVEILLANCE_COUNTS) < 0,
+        "week": ((F.weekday(day) != 0) | (F.extract(F.lit("YEAROFWEEK"), day) != F.col("iso_year"))
+                 | (F.weekofyear(day) != F.col("iso_week"))),
+    }
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+
+
 # ---------------------------------------------------------------------------------------------
 # Named jobs
 
@@ -101,6 +121,19 @@ def surveillance_latest(spark: SparkSession, data_dir: str, store: StageStore) -
     return table.commit(merge_latest(None, read_table(spark, data_dir, "flu_reports")), 1)
 
 
+def surveillance_quality_quarantine(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """One row per latest report row and field definition that it breaks.
+
+    Consistent rows are written to the stage ``surveillance_clean`` and all others, once each, to
+    ``surveillance_quarantined``, so that totals can be built from consistent rows alone.
+    """
+    store = store_for(spark, "surveillance_quality_quarantine", store)
+    latest = surveillance_latest(spark, data_dir, store)
+    store.stage("surveillance_clean", lambda: latest.where(F.size(broken_rules()) == 0))
+    apart = store.stage("surveillance_quarantined", lambda: latest.where(F.size(broken_rules()) > 0))
+    return apart.select(*REVISION_KEY, F.explode(broken_rules()).alias("rule"), "report_ts")
+
+
 def surveillance_coverage(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     store = store_for(spark, "surveillance_coverage", store)
     latest = surveillance_latest(spark, data_dir, store)
@@ -127,6 +160,22 @@ SELECT DISTINCT ON (country_code, iso_weekstartdate, origin_source) *
 FROM flu_reports ORDER BY country_code, iso_weekstartdate, origin_source, report_ts DESC
 """
 
+QUALITY_QUARANTINE_SQL = f"""
+WITH l AS ({LATEST_REVISIONS_SQL}),
+broken AS (
+  SELECT *, 'total' AS rule FROM l WHERE inf_all <> inf_a + inf_b
+  UNION ALL SELECT *, 'subtypes' FROM l
+  WHERE coalesce(ah1n12009, 0) + coalesce(ah3, 0) + coalesce(ah5, 0) + coalesce(anotsubtyped, 0) > inf_a
+  UNION ALL SELECT *, 'lineages' FROM l
+  WHERE coalesce(bvic, 0) + coalesce(byam, 0) + coalesce(bnotdetermined, 0) > inf_b
+  UNION ALL SELECT *, 'negative' FROM l
+  WHERE least(spec_received_nb, spec_processed_nb, ah1n12009, ah3, ah5, anotsubtyped, inf_a, bvic, byam,
+              bnotdetermined, inf_b, inf_all, inf_negative) < 0
+  UNION ALL SELECT *, 'week' FROM l
+  WHERE isodow(iso_weekstartdate) <> 1 OR isoyear(iso_weekstartdate) <> iso_year OR week(iso_weekstartdate) <> iso_week)
+SELECT country_code, iso_weekstartdate, origin_source, rule, report_ts FROM broken
+"""
+
 WEEKLY_TOTALS_SQL = f"""
 SELECT country_code, iso_weekstartdate AS week_date,
        coalesce(sum(ah3), 0)::BIGINT AS ah3, coalesce(sum(spec_processed_nb), 0)::BIGINT AS spec_processed_nb,

@@ -47,6 +47,9 @@ KEYS = {
     "scaled_panel_features": ["country_code", "week_date"],
     "sliding_window_features": ["country_code", "week_date"],
     "horizon_windows": ["country_code", "origin_week"],
+    "surveillance_quality_quarantine": ["country_code", "iso_weekstartdate", "origin_source", "rule"],
+    "index_project_influence": ["project", "country_code"],
+    "forecast_backtest": ["country_code", "model", "step"],
     "ar1_fallback_forecast": ["country_code", "step"],
 }
 
