@@ -36,7 +36,7 @@ ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 BASE_KINDS = (Kind("assign", ASSIGNMENT, group=2, least=12), Kind("access", r"AKIA[A-Z0-9]{14,}"),
               Kind("hex", r"[0-9a-f]{16,}"))
 #: Long mixed strings: secrets only if one owner holds them and they are varied enough.
-OWNED = Kind("owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}", least=20,
+OWNED = Kind("owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}", least=20,
              hint=r"[A-Za-z0-9+/_-]{20}")
 
 

@@ -89,7 +89,10 @@ def even_out(store: StageStore, placed: DataFrame, shards: int) -> DataFrame:
     full = [total // shards] * shards
     for shard in sorted(range(shards), key=lambda s: -counts.get(s, 0))[:total % shards]:
         full[shard] += 1
-    at = lambda values, key: F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), key + 1)
+
+    def at(values: list[int], key: Column) -> Column:
+        return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), key + 1)
+
     over = [max(0, counts.get(s, 0) - full[s]) for s in range(shards)]
     skipped = [sum(over[:s]) for s in range(shards)]
     moving = F.col("slot") >= at(full, F.col("shard"))
