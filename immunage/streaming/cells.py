@@ -5,17 +5,20 @@ different micro-batches, or after a restart) and counted per donor by a streamin
 Both states live in the query's checkpoint, so a restarted query neither loses nor counts a cell
 twice.  No watermark is set: a late row is never dropped.  The de-duplication state holds one
 key per distinct cell, so the session should use the RocksDB state store (``build_session``
-sets it).  Each micro-batch replaces the donor table with the complete current counts.
+sets it).  Each micro-batch writes the complete current counts as the next version of the donor
+table, so readers see the last finished version, never a part of one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from immunage.plans.cells import B_CELL, T_CELL
 from immunage.sources.schemas import CELL_OBS
+from immunage.sources.versioned import VersionedTable
 
 DONOR_COUNT_SCHEMA = ("donor_id string, n_cells bigint, n_b_cells bigint, n_t_cells bigint, "
                       "bt_ratio double, last_ingested_at timestamp_ntz")
@@ -40,18 +43,25 @@ def _finish(counts: DataFrame) -> DataFrame:
         "last_ingested_at")
 
 
+def donor_table(spark: SparkSession, table_dir: str) -> VersionedTable:
+    return VersionedTable(spark, table_dir, T.StructType.fromDDL(DONOR_COUNT_SCHEMA))
+
+
 def start_donor_count_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                              files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the intake of cell files landing in ``source_dir``.
 
-    Every micro-batch writes the complete donor table to ``table_dir`` (replacing the table this
-    stream wrote before); progress and state are kept in ``checkpoint_dir``.
+    Every micro-batch adds a version of the complete donor table under ``table_dir``; a batch that is
+    replayed after a restart writes its version only if it is missing or unfinished.  Progress and
+    state are kept in ``checkpoint_dir``.
     """
     stream = (spark.readStream.schema(CELL_OBS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
-        _finish(batch).write.mode("overwrite").parquet(table_dir)
+        table = donor_table(spark, table_dir)
+        if batch_id + 1 not in table.versions():
+            table.commit(_finish(batch), batch_id + 1)
 
     writer = (donor_counts(stream).writeStream.outputMode("complete")
               .foreachBatch(write_table).option("checkpointLocation", checkpoint_dir))
@@ -59,5 +69,6 @@ def start_donor_count_stream(spark: SparkSession, source_dir: str, table_dir: st
     return writer.start()
 
 
-def read_donor_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(DONOR_COUNT_SCHEMA).parquet(table_dir)
+def read_donor_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The last finished version; None before the first."""
+    return donor_table(spark, table_dir).read()
