@@ -54,17 +54,19 @@ def character_bytes() -> dict[str, int]:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers short pieces."""
+    """Encodes texts piece by piece and remembers short pieces, with their offsets only if asked for."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, offsets: bool = False):
+        self.offsets = offsets
         self.tokenizer = load_tokenizer(vocabulary)
         self.known: dict[str, tuple[bytes, tuple]] = {}
 
     def _encode(self, pieces: list[str]) -> dict[str, tuple[bytes, tuple]]:
         found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return {p: (b"".join(i.to_bytes(4, "little") for i in e.ids), tuple(e.offsets)) for p, e in zip(pieces, found)}
+        return {p: (b"".join(i.to_bytes(4, "little") for i in e.ids), tuple(e.offsets) if self.offsets else ())
+                for p, e in zip(pieces, found)}
 
-    def encode(self, texts: list[str], offsets: bool = False) -> list[tuple[bytes, list]]:
+    def encode(self, texts: list[str]) -> list[tuple[bytes, list]]:
         """Packed ids of each text and, if asked for, the characters (start, end) of each token.
 
         Tokens that hold part of a character cover the whole character.
@@ -78,7 +80,7 @@ class PieceEncoder:
         out = []
         for pieces in cut:
             spans, at = [], 0
-            for piece in pieces if offsets else ():
+            for piece in pieces if self.offsets else ():
                 spans.extend((at + a, at + b) for a, b in lookup[piece][1])
                 at += len(piece)
             out.append((b"".join([lookup[piece][0] for piece in pieces]), spans))
@@ -98,9 +100,9 @@ def with_tokens(spark: SparkSession, docs: DataFrame, text_col: str = "text", na
 
     @F.arrow_udf("n_tokens long, ids binary, spans array<struct<start:int,end:int>>")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(shared.value)
+        encoder = PieceEncoder(shared.value, offsets)
         for column in columns:
-            found = [row for texts in text_slices(column, 128) for row in encoder.encode(texts, offsets)]
+            found = [row for texts in text_slices(column, 128) for row in encoder.encode(texts)]
             yield pa.StructArray.from_arrays(
                 [pa.array([len(ids) // 4 for ids, _ in found], pa.int64()), pa.array([ids for ids, _ in found], pa.binary()),
                  pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans in found], span)],
@@ -122,7 +124,7 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, ids_col: str = "ids", vo
         tokens = [w.encode() if w in special else bytes(bytes_of[c] for c in w) for w, _ in words]
         for column in columns:
             out = [None if ids is None else b"".join([tokens[i] for i in memoryview(ids).cast("I")])
-                   for ids in column.to_pylist()]
+                   for ids in (row.as_py() for row in column)]
             yield pa.array(out, pa.binary())
 
     return encoded.withColumn(name, run(F.col(ids_col)))
