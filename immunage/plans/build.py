@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from immunage.plans import cells, expression, panel, repertoire, surveillance, ve
 from immunage.sources.stages import StageStore
 
-# Columns the build returns: the panel without the per-season effectiveness columns, which stay
-# in the written panel table for callers who read it.
-RUN_COLUMNS = ("country_code", "week_date", "age_index", "ah3", "spec_processed_nb", "is_flu_season",
-               "ve_weekly", "time_idx")
-
 STAGES = (
     "donor_cell_profile", "project_cell_anchors", "repertoire_sample_entropy", "expression_sample_scores",
     "weekly_immune_index", "surveillance_latest_revisions", "weekly_surveillance_totals", "ve_report_tidy",
@@ -26,8 +21,7 @@ STAGES = (
 
 def panel_build_run(spark: SparkSession, data_dir: str, store: StageStore | None = None,
                     run_name: str | None = None) -> DataFrame:
-    """Build every stage of the weekly panel and return its rows (the panel table itself is
-    written partitioned by country, with all its columns)."""
+    """Build every stage of the weekly panel and return the panel, written partitioned by country."""
     if store is None:
         store = (StageStore.named(spark, "panel_build_run", run_name, data_dir) if run_name
                  else StageStore.fresh(spark, "panel_build_run"))
@@ -38,10 +32,8 @@ def panel_build_run(spark: SparkSession, data_dir: str, store: StageStore | None
     surveillance.weekly_surveillance_totals(spark, data_dir, store)
     ve.ve_report_tidy(spark, data_dir, store)
     ve.ve_season_pivot(spark, data_dir, store)
-    return panel.weekly_panel(spark, data_dir, store).select(*RUN_COLUMNS)
+    return panel.weekly_panel(spark, data_dir, store)
 
 
 # Reference SQL (DuckDB, raw tables as views) stating what the build returns.
-PANEL_BUILD_RUN_SQL = f"""
-SELECT {", ".join(RUN_COLUMNS)} FROM ({panel.WEEKLY_PANEL_SQL})
-"""
+PANEL_BUILD_RUN_SQL = panel.WEEKLY_PANEL_SQL
