@@ -53,10 +53,10 @@ def sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: Data
     return zscore(raw_sample_scores(rows, header, qc, genes), "gene_score", "gene_score_z")
 
 
-def pick_columns(rows: DataFrame, header: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def pick_columns(rows: DataFrame, header: DataFrame, keep: tuple[str, ...] = (), past_end: bool = False) -> DataFrame:
     """One row per (block, line, header entry) for the header entries given, with the ``keep``
     columns of the line, the sample id and numeric TPM.  Values at positions no header entry
-    names, and header positions past a line's end, give no row.
+    names give no row; header positions past a line's end give none either, or NULL with ``past_end``.
 
     The wanted positions are gathered per block (at most one entry per sample column of that
     block's file) and joined to the gene lines, so the join moves lines with their compact value
@@ -66,7 +66,7 @@ def pick_columns(rows: DataFrame, header: DataFrame, keep: tuple[str, ...] = ())
     cols = header.groupBy("block_id").agg(F.collect_list(F.struct(
         F.col("position").cast("int").alias("pos"), F.col("sample_id"))).alias("__cols"))
     joined = rows.select("block_id", "line_no", *keep, "tpm").join(cols, "block_id")
-    in_line = F.filter("__cols", lambda c: c["pos"] < F.size("tpm"))
+    in_line = F.col("__cols") if past_end else F.filter("__cols", lambda c: c["pos"] < F.size("tpm"))
     picked = F.transform(in_line, lambda c: F.struct(c["sample_id"].alias("sample_id"),
                                                      F.get(F.col("tpm"), c["pos"]).alias("tpm_text")))
     return joined.select("block_id", "line_no", *keep, F.inline(picked)).select(
@@ -79,7 +79,7 @@ def raw_sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes:
     lines = F.broadcast(genes.select("line_no"))
     kept_rows = rows.join(lines, "line_no", "left_semi")
     kept_header = header.join(qc.select(F.col("sampid").alias("sample_id")), "sample_id", "left_semi")
-    long = pick_columns(kept_rows, kept_header)
+    long = pick_columns(kept_rows, kept_header, past_end=True)  # a line counts for every sample
     sums = long.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("n_genes"),
         F.coalesce(F.sum("tpm"), F.lit(0.0)).alias("__s"))
