@@ -6,9 +6,9 @@ its neighbours are in; documents move there as far as the shard's quota allows.
 shards with too many rows hand some to shards with too few, unlinked documents first, until
 row counts differ by one at most.
 
-Groups larger than a part of a shard are cut into units by a hash of the id, since no shard could hold
-them whole.  Only sums per shard pass through the driver.  Rows are numbered with counts per bucket, so
-no task sorts a whole shard.
+Only groups larger than a whole shard are cut into units, by a hash of the row.  The few large units get a
+shard with room for them first.  Besides these, only sums per shard pass through the driver.  Rows are
+numbered with counts per bucket, so no task sorts a whole shard.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from immunage.sources.stages import StageStore
 
 #: Rows that one task puts in order when rows are numbered.
 BUCKET_ROWS = 20_000
+#: A unit is large if it has more than this part of a shard's rows.
+LARGE = 1 / 8
 
 
 def document_sizes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -49,11 +51,26 @@ def numbered(store: StageStore, rows: DataFrame, by: str, order: Column, name: s
         "slot", F.col("start") + F.col("within") - 1).drop("bucket", "within", "start")
 
 
-def propagate(store: StageStore, linked: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
+def pack(units: DataFrame, free: list[int]) -> DataFrame:
+    """``unit`` and ``home`` (its shard) of a few units, largest first, each where it leaves least room.
+
+    Takes their rows from the ``free`` places of the shards.  Units that fit nowhere whole are left out.
+    """
+    homes = []
+    for unit, rows in sorted(units.select("unit", "rows").collect(), key=lambda u: (-u["rows"], u["unit"])):
+        fitting = [shard for shard, places in enumerate(free) if places >= rows]
+        if fitting:
+            home = min(fitting, key=lambda shard: free[shard])
+            free[home] -= rows
+            homes.append((unit, home))
+    return units.sparkSession.createDataFrame(homes, "unit long, home int")
+
+
+def propagate(store: StageStore, linked: DataFrame, shards: int, free: list[int], rounds: int) -> DataFrame:
     """``linked`` (``row``, ``unit``, ``shard``) after moving documents towards their neighbours' shards.
 
     A shard takes newcomers with the probability that its free places are to those who want them, so it
-    stays near ``quota`` rows without ranking the candidates.
+    stays near its ``free`` places without ranking the candidates.
     """
     current = linked
     for turn in range(rounds):
@@ -69,7 +86,7 @@ def propagate(store: StageStore, linked: DataFrame, shards: int, quota: float, r
         if not sum(come):
             break
         # those who leave make room in the same round
-        open_share = [min(1.0, max(0.0, quota - s) / c) if c else 1.0 for s, c in zip(stay, come)]
+        open_share = [min(1.0, max(0.0, f - s) / c) if c else 1.0 for f, s, c in zip(free, stay, come)]
         share = F.element_at(F.array(*[F.lit(x) for x in open_share]), F.col("goal") + 1)
         luck = F.pmod(F.xxhash64("unit", F.lit(turn)), F.lit(1_000_000)) / 1e6  # a unit moves as a whole
         current = store.stage(f"moved_{turn}", lambda: aimed.select(
@@ -118,17 +135,23 @@ def deal_documents(store: StageStore, docs: DataFrame, shards: int = 16, id_col:
 
     Returns ``id``, ``size`` (bytes of the text plus 1), ``text_crc32``, ``shard`` and ``slot`` (0, 1, ...
     without gaps in each shard).  Row counts of shards differ by one at most; documents of equal text
-    share a shard unless they are too many.  Null texts count as empty; repeated rows count each.
+    share a shard unless they are more than a shard holds.  Null texts count as empty; repeated rows count each.
     """
     sizes = store.stage("sizes", lambda: document_sizes(docs, id_col, text_col))
     total = sizes.count()
-    unit_rows = max(1, total // shards // 4)
+    free = [total // shards + (shard < total % shards) for shard in range(shards)]
+    whole = max(1, free[0])
     groups = store.stage("groups", lambda: sizes.groupBy("group").agg(F.count("*").alias("rows")).where("rows > 1"))
     start = F.pmod(F.xxhash64("id", "row"), F.lit(shards)).cast("int")
-    cut = F.pmod(F.xxhash64("row"), F.ceil(F.col("rows") / F.lit(unit_rows)))
+    # parts of up to a quarter of a shard, so that they fill what others leave
+    cut = F.when(F.col("rows") > whole, F.pmod(F.xxhash64("row"), F.ceil(F.col("rows") * 4 / F.lit(whole)))).otherwise(0)
     linked = store.stage("linked", lambda: sizes.join(groups, "group").select(
         "row", F.xxhash64("group", cut).alias("unit"), start.alias("shard")))
-    moved = propagate(store, linked, shards, total / shards, rounds)
+    large = linked.groupBy("unit").agg(F.count("*").alias("rows")).where(F.col("rows") > whole * LARGE)
+    homes = pack(large, free)
+    known = store.stage("known", lambda: linked.join(homes, "unit", "left"))
+    rest = propagate(store, known.where("home IS NULL").drop("home"), shards, free, rounds)
+    moved = known.where("home IS NOT NULL").select("row", "unit", F.col("home").alias("shard")).unionByName(rest)
     placed = sizes.join(moved.select("row", F.col("shard").alias("moved")), "row", "left").select(
         "row", "id", "size", "text_crc32", F.coalesce("moved", start).alias("shard"),
         F.col("moved").isNotNull().alias("linked"))

@@ -50,6 +50,21 @@ def test_shards_are_even_and_keep_copies_together(make_docs, store, hot):
     assert sharding.deal_documents(type(store)(store.spark, store.run_dir + "-e"), make_docs(rows).limit(0)).count() == 0
 
 
+def split_groups(got):
+    """How many groups of equal texts lie in more than one shard."""
+    groups = defaultdict(set)
+    for row in got:
+        groups[row["text_crc32"]].add(row["shard"])
+    return sum(len(g) > 1 for g in groups.values())
+
+
+def test_groups_that_fit_a_shard_stay_whole(make_docs, store):
+    sizes = [20, *[50] * 5, 62]  # of 1000 rows; a shard holds 62 or 63
+    texts = [f"group {g}" for g, n in enumerate(sizes) for _ in range(n)]
+    texts += [f"single {i}" for i in range(1000 - len(texts))]
+    assert split_groups(sharding.deal_documents(store, make_docs(enumerate(texts))).collect()) == 0
+
+
 def test_vectors_match_all_pairs(spark, store):
     rng = random.Random(9)
     rows = []
