@@ -1,18 +1,21 @@
 """Dealing documents into shards by balanced label propagation.
 
 Linked documents (here: of equal text) should lie in one shard.  Every document starts in a shard given
-by its id.  In each round a joined count of shards per group tells every document which shard most of
-its neighbours are in; documents move there as far as the shard's quota allows.  At the end,
-shards with too many rows hand some to shards with too few, unlinked documents first, until
-row counts differ by one at most.
+by its id.  In each round every group without a home picks, among the shards that still have free places,
+the one most of its documents are in, and moves there whole if there is room.  Rounds go on until all
+groups that fit somewhere have a home.  Unlinked documents then fill the shards until row counts
+differ by one at most.
 
 Only groups larger than a whole shard are cut into units, by a hash of the row.  The few large units get a
-shard with room for them first.  Besides these, only sums per shard pass through the driver.  Rows are
-numbered with counts per bucket, so no task sorts a whole shard.
+shard with room for them first, and so do the last few that are left after the rounds.  Besides these, only
+sums per shard and lot pass through the driver.  Rows are numbered with counts per bucket, so no task sorts
+a whole shard.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ from immunage.sources.stages import StageStore
 BUCKET_ROWS = 20_000
 #: A unit is large if it has more than this part of a shard's rows.
 LARGE = 1 / 8
+#: So many units at most are placed one by one after the rounds.
+FEW = 1_000
+#: Lots that the units of a round are drawn in.
+LOTS = 1_000
 
 
 def document_sizes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -66,46 +73,49 @@ def pack(units: DataFrame, free: list[int]) -> DataFrame:
     return units.sparkSession.createDataFrame(homes, "unit long, home int")
 
 
-def propagate(store: StageStore, linked: DataFrame, shards: int, free: list[int], rounds: int) -> DataFrame:
-    """``linked`` (``row``, ``unit``, ``shard``) after moving documents towards their neighbours' shards.
+def propagate(store: StageStore, units: DataFrame, free: list[int]) -> DataFrame:
+    """``unit`` and ``home`` for all ``units`` (``unit``, ``rows``, ``near``: rows in each shard) that fit somewhere whole.
 
-    A shard takes newcomers with the probability that its free places are to those who want them, so it
-    stays near its ``free`` places without ranking the candidates.
+    Takes their rows from the ``free`` places of the shards.  A shard admits those who want it lot by lot
+    while they fit, so it is never overfilled and nobody ranks the candidates.
     """
-    current = linked
-    for turn in range(rounds):
-        spread = current.groupBy("unit", "shard").agg(F.count("*").alias("near"))
-        wanted = spread.groupBy("unit").agg(
-            F.max(F.struct("near", F.xxhash64("unit", "shard").alias("tie"), "shard"))["shard"].alias("goal"))
-        aimed = store.stage(f"aimed_{turn}", lambda: current.join(wanted, "unit").select("row", "unit", "shard", "goal"))
-        flows = aimed.groupBy("shard", "goal").agg(F.count("*").alias("rows")).collect()
-        stay, come, load = [0] * shards, [0] * shards, [0] * shards
-        for flow in flows:
-            load[flow["shard"]] += flow["rows"]
-            (stay if flow["shard"] == flow["goal"] else come)[flow["goal"]] += flow["rows"]
-        if not sum(come):
+    large = F.col("rows") > max(1.0, LARGE * sum(free) / len(free))
+    homes = [pack(units.where(large), free)]
+    left, turn = units.where(~large), 0
+    while left.count() > FEW:
+        # shards with few places are left to the end, else most units would aim at them in vain
+        roomy = [shard for shard, places in enumerate(free) if 2 * places * len(free) >= sum(free)]
+        choices = [F.when(F.col("rows") <= free[shard], F.struct(
+            F.col("near")[shard].alias("near"), F.xxhash64("unit", F.lit(shard), F.lit(turn)).alias("tie"),
+            F.lit(shard).alias("shard"))) for shard in roomy]
+        aimed = store.stage(f"aimed_{turn}", lambda: left.withColumns({
+            "goal": F.array_max(F.array(*choices))["shard"], "lot": F.pmod(F.xxhash64(F.lit(turn), "unit"), F.lit(LOTS))}))
+        lots = aimed.where("goal IS NOT NULL").groupBy("goal", "lot").agg(F.sum("rows").alias("rows")).collect()
+        last, full = [-1] * len(free), set()
+        for goal, lot, rows in sorted(lots):
+            if goal not in full and rows <= free[goal]:
+                free[goal] -= rows
+                last[goal] = lot
+            else:
+                full.add(goal)
+        if max(last) < 0:
             break
-        # those who leave make room in the same round
-        open_share = [min(1.0, max(0.0, f - s) / c) if c else 1.0 for f, s, c in zip(free, stay, come)]
-        share = F.element_at(F.array(*[F.lit(x) for x in open_share]), F.col("goal") + 1)
-        luck = F.pmod(F.xxhash64("unit", F.lit(turn)), F.lit(1_000_000)) / 1e6  # a unit moves as a whole
-        current = store.stage(f"moved_{turn}", lambda: aimed.select(
-            "row", "unit", F.when(luck < share, F.col("goal")).otherwise(F.col("shard")).alias("shard")))
-    return current
+        admitted = F.coalesce(F.col("lot") <= F.element_at(F.array(*map(F.lit, last)), F.col("goal") + 1), F.lit(False))
+        homes.append(aimed.where(admitted).select("unit", F.col("goal").alias("home")))
+        left, turn = aimed.where(~admitted).select("unit", "rows", "near"), turn + 1
+    homes.append(pack(left.orderBy(F.desc("rows"), "unit").limit(FEW), free))
+    return reduce(DataFrame.unionByName, homes)
 
 
-def even_out(store: StageStore, placed: DataFrame, shards: int) -> DataFrame:
-    """``placed`` with shards of equal row counts (one apart at most) and gapless slots in each.
+def even_out(store: StageStore, placed: DataFrame, full: list[int]) -> DataFrame:
+    """``placed`` with ``full`` rows in each shard and gapless slots.
 
-    Rows beyond a shard's fair count go to shards below theirs; ``linked`` rows go last.
+    Rows beyond a shard's count go to shards below theirs; ``linked`` rows go last.
     """
+    shards = len(full)
     ranked = store.stage("ranked", lambda: numbered(
         store, placed, "shard", F.when(F.col("linked"), 0).otherwise(1), "first"))
     counts = {r["shard"]: r["count"] for r in ranked.groupBy("shard").count().collect()}
-    total = sum(counts.values())
-    full = [total // shards] * shards
-    for shard in sorted(range(shards), key=lambda s: -counts.get(s, 0))[:total % shards]:
-        full[shard] += 1
 
     def at(values: list[int], key: Column) -> Column:
         return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), key + 1)
@@ -130,29 +140,28 @@ def even_out(store: StageStore, placed: DataFrame, shards: int) -> DataFrame:
 
 
 def deal_documents(store: StageStore, docs: DataFrame, shards: int = 16, id_col: str = "doc_id",
-                   text_col: str = "text", rounds: int = 4) -> DataFrame:
+                   text_col: str = "text") -> DataFrame:
     """The shard of every document and its place there, one row per input row.
 
     Returns ``id``, ``size`` (bytes of the text plus 1), ``text_crc32``, ``shard`` and ``slot`` (0, 1, ...
     without gaps in each shard).  Row counts of shards differ by one at most; documents of equal text
-    share a shard unless they are more than a shard holds.  Null texts count as empty; repeated rows count each.
+    share a shard unless none has room for them all.  Null texts count as empty; repeated rows count each.
     """
     sizes = store.stage("sizes", lambda: document_sizes(docs, id_col, text_col))
     total = sizes.count()
-    free = [total // shards + (shard < total % shards) for shard in range(shards)]
-    whole = max(1, free[0])
+    full = [total // shards + (shard < total % shards) for shard in range(shards)]
+    whole = max(1, full[0])
     groups = store.stage("groups", lambda: sizes.groupBy("group").agg(F.count("*").alias("rows")).where("rows > 1"))
     start = F.pmod(F.xxhash64("id", "row"), F.lit(shards)).cast("int")
     # parts of up to a quarter of a shard, so that they fill what others leave
     cut = F.when(F.col("rows") > whole, F.pmod(F.xxhash64("row"), F.ceil(F.col("rows") * 4 / F.lit(whole)))).otherwise(0)
     linked = store.stage("linked", lambda: sizes.join(groups, "group").select(
         "row", F.xxhash64("group", cut).alias("unit"), start.alias("shard")))
-    large = linked.groupBy("unit").agg(F.count("*").alias("rows")).where(F.col("rows") > whole * LARGE)
-    homes = pack(large, free)
-    known = store.stage("known", lambda: linked.join(homes, "unit", "left"))
-    rest = propagate(store, known.where("home IS NULL").drop("home"), shards, free, rounds)
-    moved = known.where("home IS NOT NULL").select("row", "unit", F.col("home").alias("shard")).unionByName(rest)
-    placed = sizes.join(moved.select("row", F.col("shard").alias("moved")), "row", "left").select(
-        "row", "id", "size", "text_crc32", F.coalesce("moved", start).alias("shard"),
-        F.col("moved").isNotNull().alias("linked"))
-    return even_out(store, placed, shards).select("id", "size", "text_crc32", "shard", "slot")
+    units = store.stage("units", lambda: linked.groupBy("unit").agg(
+        F.count("*").alias("rows"), F.array(*[F.count_if(F.col("shard") == s) for s in range(shards)]).alias("near")))
+    homes = propagate(store, units, list(full))
+    moved = store.stage("moved", lambda: linked.join(homes, "unit").select("row", "home"))
+    placed = sizes.join(moved, "row", "left").select(
+        "row", "id", "size", "text_crc32", F.coalesce("home", start).alias("shard"),
+        F.col("home").isNotNull().alias("linked"))
+    return even_out(store, placed, full).select("id", "size", "text_crc32", "shard", "slot")
