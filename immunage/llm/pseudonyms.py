@@ -138,6 +138,12 @@ FORMS = (
     Form("date", "", re.compile(r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4})(?![\w-])", re.ASCII), date),
 )
 DIGITS = re.compile("[0-9]")
+#: How cards are written in groups, by the digits that issuers begin with; keeps lists of years or amounts
+#: from being read as cards.
+CARD_LAYOUT = re.compile(r"(?:[3-6]\d|2[2-7])\d\d(?:(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|(?:[ -]\d{4}){2}[ -]\d|"
+                         r"[ -]\d{6}[ -]\d{4,5})", re.ASCII)
+#: Digits of cards whose issuer has one length only.
+USUAL_CARD = re.compile(r"4\d{15}|5[1-5]\d{14}|2[2-7]\d{14}|3[47]\d{13}", re.ASCII)
 
 
 class Pseudonyms(dict):
@@ -156,13 +162,28 @@ class Pseudonyms(dict):
 
 
 def card_runs(text: str, start: int, known: Pseudonyms) -> list[tuple[int, int, str]]:
-    """Cards within a run of digits and separators: the run whole, else each group parted by spaces."""
+    """Cards within a run of digits and separators: the run whole, else stretches of whole groups of digits.
+
+    Of stretches that overlap, those with the length that their first digits call for go first, then the
+    leftmost and longest.
+    """
+    def rank(stretch: tuple[int, int, str]) -> tuple[bool, int, int]:
+        a, b, _ = stretch
+        return not USUAL_CARD.fullmatch(re.sub("[ -]", "", text[a:b])), a, -b
+
     whole = known[CARD, text]
-    if whole:
-        return [(start, start + len(text), whole)]
-    parts = ((m.start(), m[0]) for m in re.finditer(r"\d{13,19}", text))
-    return [(start + at, start + at + len(part), fresh) for at, part in parts
-            if part != text and (fresh := known[CARD, part])]
+    valid = [(0, len(text), whole)] if whole else []
+    groups = [m.span() for m in re.finditer("[0-9]+", text)]
+    for i, (a, first_end) in enumerate(groups):
+        for _, b in groups[i:i + 5]:
+            if (13 <= b - a and (b == first_end or CARD_LAYOUT.fullmatch(text, a, b))
+                    and (fresh := known[CARD, text[a:b]])):
+                valid.append((a, b, fresh))
+    chosen: list[tuple[int, int, str]] = []
+    for a, b, fresh in sorted(valid, key=rank):
+        if not any(a < end and begin < b for begin, end, _ in chosen):
+            chosen.append((a, b, fresh))
+    return [(start + a, start + b, fresh) for a, b, fresh in chosen]
 
 
 def pseudonymised(text: str, known: Pseudonyms) -> tuple[str, list[dict]]:
