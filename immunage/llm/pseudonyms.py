@@ -107,15 +107,25 @@ def email(text: str, key: bytes) -> str | None:
 
 
 def date(text: str, key: bytes) -> str | None:
+    """Another date in the same form.  Slashed dates are read day first, and month first if only that is valid."""
+    def read(form: str) -> int | None:
+        try:
+            return dt.datetime.strptime(text, form).toordinal()
+        except ValueError:
+            return None
+
     form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
-    try:
-        day = dt.datetime.strptime(text, form).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    day, month_first = read(form), False
+    if day is None and text[2] == "/":
+        form, month_first = "%m/%d/%Y", True
+        day = read(form)
+    if day is None or not FIRST_DAY <= day <= LAST_DAY:
         return None
-    return dt.date.fromordinal(
-        FIRST_DAY + permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")).strftime(form)
+    while True:
+        day = FIRST_DAY + permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        fresh = dt.date.fromordinal(day)
+        if not month_first or fresh.day > 12:  # a month-first date stays one that can't be read day first
+            return fresh.strftime(form)
 
 
 @dataclass(frozen=True)
