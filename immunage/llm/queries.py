@@ -70,7 +70,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and spans of its secrets, and how many of them only one source holds."""
+    """Per document: counts and spans of its secrets, and how many only one source holds, in a few documents."""
     docs = read_corpus_table(spark, data_dir, "documents")
     found = secrets.scan_secrets(StageStore.fresh(spark, "secrets"), docs)
 

@@ -1,9 +1,9 @@
 """Secret scanning with corpus-wide ownership frequency.
 
 Patterns find candidates in every text.  The values of all candidates are then counted over the whole
-corpus: a value that many owners hold is a copied example, a value that one owner holds, with the
-variety of a generated key, looks like a live credential.  Only hashes of values are counted, and
-values are combined per owner before they are counted, so a key pasted everywhere adds one row per task.
+corpus: a value that many owners or many documents hold is a copied example, a value that one owner holds
+in a few documents, with the variety of a generated key, looks like a live credential.  Only hashes of
+values are counted, once for each document, so a key pasted everywhere is spread over all tasks.
 
 Everything is a DataFrame expression.  The place of a match follows from the lengths of the parts
 between matches.
@@ -35,7 +35,7 @@ ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 #: Candidates that are secrets by their form alone.
 BASE_KINDS = (Kind("assign", ASSIGNMENT, group=2, least=12), Kind("access", r"AKIA[A-Z0-9]{14,}"),
               Kind("hex", r"[0-9a-f]{16,}"))
-#: Long mixed strings: secrets only if one owner holds them and they are varied enough.
+#: Long mixed strings: secrets only if one owner holds them in a few documents and they are varied enough.
 OWNED = Kind("owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}", least=20,
              hint=r"[A-Za-z0-9+/_-]{20}")
 
@@ -77,9 +77,13 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str)
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Per candidate value (its hash): in how many documents and with how many owners it occurs."""
-    values = candidates.select("id", "owner", F.explode(F.array_distinct(F.transform(
-        F.concat("base", "other"), lambda c: F.sha2(c["value"], 256)))).alias("value_hash"))
+    """Per candidate value (its hash): in how many documents and with how many owners it occurs.
+
+    Rows of one owner that repeat an id are one document; each row without an id is one.
+    """
+    document = F.struct("id", F.when(F.col("id").isNull(), F.col("row")).alias("row")).alias("document")
+    values = candidates.select(document, "owner", F.explode(F.array_distinct(F.transform(
+        F.concat("base", "other"), lambda c: F.sha2(c["value"], 256)))).alias("value_hash")).distinct()
     return values.groupBy("value_hash", "owner").agg(F.count("*").alias("documents")).groupBy("value_hash").agg(
         F.sum("documents").alias("documents"), F.count("*").alias("owners"))
 
@@ -96,12 +100,12 @@ def span_text(spans: Column) -> Column:
 
 
 def scan_secrets(store: StageStore, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 owner_col: str = "source", most_owners: int = 1) -> DataFrame:
+                 owner_col: str = "source", most_owners: int = 1, most_documents: int = 5) -> DataFrame:
     """The secrets of every document, one row per input row.
 
     Returns ``id``, ``base`` (array of kind, start, end, value, owners, documents: secrets by form),
-    ``owned`` (the same for values that at most ``most_owners`` owners hold and that look generated)
-    and ``live`` (how many secrets of both are held by so few owners).  Null texts count as empty and
+    ``owned`` (the same for values that at most ``most_owners`` owners hold in at most ``most_documents``
+    documents and that look generated) and ``live`` (how many secrets of both are held by so few).  Null texts count as empty and
     null owners as one owner; a text without candidates has empty arrays.
     """
     found = store.stage("candidates", lambda: find_candidates(docs, id_col, text_col, owner_col))
@@ -109,8 +113,9 @@ def scan_secrets(store: StageStore, docs: DataFrame, id_col: str = "doc_id", tex
     held = store.stage("ownership", lambda: ownership(found.where(some)))
     each = found.where(some).select("row", F.explode(F.concat("base", "other")).alias("c")).withColumn(
         "value_hash", F.sha2("c.value", 256))
+    rare = (F.col("owners") <= most_owners) & (F.col("documents") <= most_documents)
     known = each.join(held, "value_hash").where(
-        (F.col("c.kind") != OWNED.name) | ((F.col("owners") <= most_owners) & looks_generated(F.col("c.value"))))
+        (F.col("c.kind") != OWNED.name) | (rare & looks_generated(F.col("c.value"))))
     secret = F.struct("c.start", F.expr(" ".join(
         ["CASE c.kind", *(f"WHEN '{k.name}' THEN {i}" for i, k in enumerate((*BASE_KINDS, OWNED))), "END"])).alias("rank"),
         "c.kind", "c.end", "c.value", "owners", "documents")
@@ -120,4 +125,5 @@ def scan_secrets(store: StageStore, docs: DataFrame, id_col: str = "doc_id", tex
     full = joined.withColumn("secrets", F.coalesce("secrets", none))
     return full.select("id", F.filter("secrets", lambda s: s["kind"] != OWNED.name).alias("base"),
                        F.filter("secrets", lambda s: s["kind"] == OWNED.name).alias("owned"), "secrets",
-                       F.size(F.filter("secrets", lambda s: s["owners"] <= most_owners)).alias("live"))
+                       F.size(F.filter("secrets", lambda s: (s["owners"] <= most_owners) & (
+                           s["documents"] <= most_documents))).alias("live"))
