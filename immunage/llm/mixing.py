@@ -12,12 +12,17 @@ to be drawn; only the cells are raked.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immunage.llm.common import free_name
 from immunage.sources.stages import StageStore
 
+LOG = logging.getLogger(__name__)
+
 #: Layouts that stand for a document's topic where it has no such column: marks looked for, in order.
 TOPIC_MARKS = {"licence": ("License", "Copyright"), "contact": ("@", "+1 ("), "table": (" | ",),
                "markup": ("***", "###", "$$$", "&&&", "%%%")}
@@ -54,18 +59,31 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
         dimension, (F.col("part") / F.col("whole")).alias("share"))
 
 
+def report_gap(cells: DataFrame, targets: dict[str, DataFrame], wanted: float, tolerance: float) -> None:
+    """Logs a warning that names the value furthest from its target, if any misses it by more than ``tolerance``."""
+    drawn = F.sum(F.col("tokens") * F.least(F.col("factor"), F.lit(1.0)))
+    gaps = [cells.groupBy(dimension).agg(drawn.alias("drawn")).join(target, dimension).where("share > 0").select(
+        F.abs(F.col("drawn") / (F.col("share") * wanted) - 1).alias("gap"), F.lit(dimension).alias("dimension"),
+        F.col(dimension).cast("string").alias("value")) for dimension, target in targets.items()]
+    worst = reduce(DataFrame.unionByName, gaps).agg(F.max(F.struct("gap", "dimension", "value"))).first()[0]
+    if worst and worst["gap"] > tolerance:
+        LOG.warning("The mixture can't meet all targets: %s %r is %.1f %% off, the others less.",
+                    worst["dimension"], worst["value"], 100 * worst["gap"])
+
+
 def rake(store: StageStore, cells: DataFrame, targets: dict[str, DataFrame], keep: float,
-         tolerance: float = 0.01, most_rounds: int = 8) -> DataFrame:
+         tolerance: float = 0.01) -> DataFrame:
     """The cells with the probability ``chance`` of drawing each of their documents.
 
     ``targets`` gives for each dimension a table of value and ``share``; values without a target are
     not drawn, and values with fewer tokens than their target are drawn whole.  ``keep`` is the part of all
-    tokens to draw.  Rounds end when every marginal is within
-    ``tolerance`` of its target, or after ``most_rounds`` where targets can't all be met.
+    tokens to draw.  Rounds end when every marginal is within ``tolerance`` of its target, or when three
+    rounds brought the largest gap down by less than a twentieth.  A gap that remains is logged.
     """
     wanted = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     current = cells.withColumn("factor", F.lit(keep)).withColumn("gap", F.lit(0.0))
-    for turn in range(most_rounds):
+    gaps: list[float] = []
+    while not gaps or gaps[-1] > tolerance and (len(gaps) < 4 or gaps[-1] < 0.95 * gaps[-4]):
         current = current.withColumn("gap", F.lit(0.0))
         for dimension, target in targets.items():
             drawn = F.sum(F.col("tokens") * F.least(F.col("factor"), F.lit(1.0)))
@@ -75,9 +93,10 @@ def rake(store: StageStore, cells: DataFrame, targets: dict[str, DataFrame], kee
                 dimension, F.coalesce(goal / F.col("drawn"), F.lit(0.0)).alias("ratio"))
             moved = current.join(ratios, dimension).withColumn("factor", F.col("factor") * F.col("ratio")).withColumn(
                 "gap", F.greatest("gap", F.abs(F.col("ratio") - 1))).drop("ratio")
-            current = store.stage(f"raked_{turn}_{dimension}", lambda table=moved: table)
-        if (current.where("factor > 0").agg(F.max("gap")).first()[0] or 0) <= tolerance:
-            break
+            current = store.stage(f"raked_{len(gaps)}_{dimension}", lambda table=moved: table)
+        gaps.append(current.where("factor > 0").agg(F.max("gap")).first()[0] or 0)
+    if wanted:
+        report_gap(current, targets, wanted, tolerance)
     return current.select(*targets, F.least("factor", F.lit(1.0)).alias("chance"))
 
 

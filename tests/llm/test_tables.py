@@ -26,6 +26,18 @@ def test_mixture_meets_its_targets(make_docs, store):
     assert len(drawn) == pytest.approx(3000, rel=0.1)
 
 
+@pytest.mark.parametrize("rare,keep,reachable", [(45.0, 0.1, True), (10.0, 0.5, False)])
+def test_raking_goes_on_while_it_helps_and_reports_what_is_left(spark, store, caplog, rare, keep, reachable):
+    rows = [("a", "en", 1000.0), ("a", "fr", rare), ("b", "en", rare), ("b", "fr", 1000.0)]
+    cells = spark.createDataFrame(rows, "source string, lang string, tokens double").coalesce(1)
+    targets = {"source": spark.createDataFrame([("a", 0.6), ("b", 0.4)], "source string, share double").coalesce(1),
+               "lang": spark.createDataFrame([("en", 0.4), ("fr", 0.6)], "lang string, share double").coalesce(1)}
+    chance = {(r["source"], r["lang"]): r["chance"] for r in mixing.rake(store, cells, targets, keep).collect()}
+    drawn = sum(n * chance[s, v] for s, v, n in rows if s == "a")
+    met = drawn == pytest.approx(0.6 * keep * sum(r[2] for r in rows), rel=0.01)
+    assert met == reachable and ("can't meet all targets" in caplog.text) != reachable
+
+
 def test_mixture_of_odd_and_empty_tables(make_docs, spark, store):
     docs = make_docs([*ODD_TEXTS, (30, "a", None, None)])
     kept = mixing.keep_mixture(store, docs, mixing.document_dimensions(), keep=1.0, power=1.0)
