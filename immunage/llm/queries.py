@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunage.llm import (
-    bpe, exact_dedup, grid_join, language, mixing, pseudonyms, secrets, sharding, simhash, toxicity,
+    bpe, exact_dedup, grid_join, language, mixing, pseudonyms, resampling, secrets, sharding, simhash, toxicity,
 )
 from immunage.llm.common import read_corpus_table
 from immunage.sources.stages import StageStore
@@ -107,3 +107,10 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get("spark.immunage.pseudonymKey", "immunage")
     return pseudonyms.replace_personal_data(docs, key).select(
         F.col("id").alias("doc_id"), "text", F.size("found").alias("n_found"), "found")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its likeness to the benchmark's texts, and its rank if it is among the 5 % drawn by it."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(StageStore.fresh(spark, "resampling"), docs, target).select(
+        F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
