@@ -2,7 +2,7 @@
 
 Texts are cut where white space follows another character.  No match of the split pattern spans such
 a place, so the pieces can be encoded on their own and pieces seen before need no second encoding.
-Token ids are stored as packed little-endian 32-bit numbers.  Byte-level vocabularies write each byte
+Token ids and the characters that each token covers are stored as packed little-endian 32-bit numbers.  Byte-level vocabularies write each byte
 as one printable character; decoding turns token strings back into bytes by the reverse table, so
 characters that are split over several tokens come out whole.
 """
@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from immunage.llm.common import text_slices
 
@@ -24,6 +27,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Encoded pieces that a worker remembers, and the longest ones it does.
 MAX_PIECES, MAX_PIECE_CHARS = 200_000, 40
+#: Texts that are encoded at once.
+SLICE = 256
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -53,62 +58,82 @@ def character_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_bytes(tokenizer) -> list[bytes]:
+    """The bytes of each token, by id."""
+    bytes_of = character_bytes()
+    words = sorted(tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda item: item[1])
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    return [w.encode() if w in special else bytes(bytes_of[c] for c in w) for w, _ in words]
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers short pieces, with their offsets only if asked for."""
+    """Encodes texts piece by piece and remembers short pieces.
+
+    Pieces that aren't used while as many others come in are forgotten.
+    """
 
-    def __init__(self, vocabulary: str, offsets: bool = False):
-        self.offsets = offsets
+    def __init__(self, vocabulary: str):
         self.tokenizer = load_tokenizer(vocabulary)
-        self.known: dict[str, tuple[bytes, tuple]] = {}
+        self.sizes = np.array([len(t) for t in token_bytes(self.tokenizer)], np.int32)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _encode(self, pieces: list[str]) -> dict[str, tuple[bytes, tuple]]:
-        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return {p: (b"".join(i.to_bytes(4, "little") for i in e.ids), tuple(e.offsets) if self.offsets else ())
-                for p, e in zip(pieces, found)}
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        cut = [PIECE.findall(text) for text in texts]
+        if len(self.known) > MAX_PIECES:
+            self.known, self.older = {}, self.known
+        missing = set().union(*cut) - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in again)
+        fresh = list(missing - again)
+        for piece, found in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False)):
+            self.known[piece] = array("I", found.ids).tobytes()
+        out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        for piece in fresh:
+            if len(piece) > MAX_PIECE_CHARS:
+                del self.known[piece]
+        return out
 
-    def encode(self, texts: list[str]) -> list[tuple[bytes, list]]:
-        """Packed ids of each text and, if asked for, the characters (start, end) of each token.
+    def spans(self, text: str, ids: bytes) -> bytes:
+        """Packed pairs of 32-bit numbers: the first character of each token and the one after its last.
 
         Tokens that hold part of a character cover the whole character.
         """
-        cut = [PIECE.findall(text) for text in texts]
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
-        fresh = self._encode(list({p for pieces in cut for p in pieces if p not in self.known}))
-        self.known.update((p, e) for p, e in fresh.items() if len(p) <= MAX_PIECE_CHARS)
-        lookup = fresh | self.known if any(len(p) > MAX_PIECE_CHARS for p in fresh) else self.known
-        out = []
-        for pieces in cut:
-            spans, at = [], 0
-            for piece in pieces if self.offsets else ():
-                spans.extend((at + a, at + b) for a, b in lookup[piece][1])
-                at += len(piece)
-            out.append((b"".join([lookup[piece][0] for piece in pieces]), spans))
-        return out
+        ends = np.cumsum(self.sizes[np.frombuffer(ids, "<u4")], dtype=np.int64)
+        if len(ends) and ends[-1] == len(text):  # all characters are single bytes
+            return np.column_stack([np.r_[0, ends[:-1]], ends]).astype("<i4").tobytes()
+        character = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80)  # of each byte, from 1
+        starts = np.r_[0, ends[:-1]][:len(ends)]
+        return np.column_stack([character[starts] - 1, character[ends - 1]]).astype("<i4").tobytes()
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, text_col: str = "text", name: str = "tokens",
-                vocabulary: str | None = None, offsets: bool = False) -> DataFrame:
-    """``docs`` with a struct column ``name``: ``n_tokens`` (long) and packed ``ids`` of the whole text.
+                vocabulary: str | None = None) -> DataFrame:
+    """``docs`` with a struct column ``name`` in place of the text, for the whole text.
 
-    With ``offsets`` its field ``spans`` gives for each token the characters it covers (``end`` is
-    exclusive), else ``spans`` is empty.  Null texts count as empty and have no tokens.  ``vocabulary`` is
-    the path of a tokenizer file.  A column called ``name`` is replaced.
+    Its fields are ``n_tokens`` (long), the packed ``ids`` and ``spans``, the packed first and end (exclusive)
+    character of each token.  Null texts count as empty and have no tokens.  ``vocabulary`` is the path of a tokenizer
+    file.  Another column called ``name`` is replaced.
     """
     shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
-    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    kept = [f for f in docs.schema.fields if f.name not in (text_col, name)]
+    fields = {"n_tokens": pa.int64(), "ids": pa.binary(), "spans": pa.binary()}
 
-    @F.arrow_udf("n_tokens long, ids binary, spans array<struct<start:int,end:int>>")
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(shared.value, offsets)
-        for column in columns:
-            found = [row for texts in text_slices(column, 128) for row in encoder.encode(texts)]
-            yield pa.StructArray.from_arrays(
-                [pa.array([len(ids) // 4 for ids, _ in found], pa.int64()), pa.array([ids for ids, _ in found], pa.binary()),
-                 pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans in found], span)],
-                names=["n_tokens", "ids", "spans"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = PieceEncoder(shared.value)
+        for batch in batches:
+            at = 0
+            for texts in text_slices(batch.column(0), SLICE):  # small batches, since ids and spans outgrow the texts
+                ids = encoder.encode(texts)
+                columns = [[len(i) // 4 for i in ids], ids, list(map(encoder.spans, texts, ids))]
+                tokens = pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, fields.values())], names=list(fields))
+                others = batch.slice(at, len(texts)).columns[1:]
+                yield pa.RecordBatch.from_arrays([*others, tokens], names=[*[f.name for f in kept], name])
+                at += len(texts)
 
-    return docs.withColumn(name, run(F.col(text_col)))
+    tokens = T.StructType.fromDDL("n_tokens long, ids binary, spans binary")
+    return docs.select(text_col, *[f.name for f in kept]).mapInArrow(run, T.StructType([*kept, T.StructField(name, tokens)]))
 
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, ids_col: str = "ids", vocabulary: str | None = None,
@@ -118,10 +143,7 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, ids_col: str = "ids", vo
 
     @F.arrow_udf("binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, bytes_of = load_tokenizer(shared.value), character_bytes()
-        words = sorted(tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda item: item[1])
-        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-        tokens = [w.encode() if w in special else bytes(bytes_of[c] for c in w) for w, _ in words]
+        tokens = token_bytes(load_tokenizer(shared.value))
         for column in columns:
             out = [None if ids is None else b"".join([tokens[i] for i in memoryview(ids).cast("I")])
                    for ids in (row.as_py() for row in column)]

@@ -34,14 +34,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: number and checksum of its token ids, and checksum of the text decoded from them."""
+    """Per document: number of its tokens, and checksums of their ids, places and the text decoded from them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     # written between the two, so that encoders and decoders don't share an executor's memory
     encoded = StageStore.fresh(spark, "tokens").stage("encoded", lambda: bpe.with_tokens(
-        spark, docs.select("doc_id", "text")).select("doc_id", "tokens.n_tokens", "tokens.ids"))
+        spark, docs.select("doc_id", "text")).select(
+        "doc_id", "tokens.n_tokens", "tokens.ids", F.sha2("tokens.spans", 256).alias("spans_sha256")))
     return bpe.decode_ids(spark, encoded).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "spans_sha256")
 
 
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
