@@ -37,14 +37,13 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and whether decoding them gives its text again."""
+    """Token ids of each document with the characters they cover, and whether decoding them gives its text again."""
     # written between the two, so that encoders and decoders don't share an executor's memory
     encoded = StageStore.fresh(spark, "tokens").stage("encoded", lambda: bpe.with_tokens(
-        spark, docs.select("doc_id", "source", "lang", "text")).select(
-        "doc_id", "source", "lang", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"), "tokens.n_tokens",
-        "tokens.ids"))
+        spark, docs.select("doc_id", "source", "lang", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias(
+            "text_sha256"))).select("doc_id", "source", "lang", "text_sha256", "tokens.*"))
     return bpe.decode_ids(spark, encoded).select(
-        "doc_id", "source", "lang", "n_tokens", "ids", (F.sha2("decoded", 256) == F.col("text_sha256")).alias("exact"))
+        "doc_id", "source", "lang", "n_tokens", "ids", "spans", (F.sha2("decoded", 256) == F.col("text_sha256")).alias("exact"))
 
 
 STAGES = [
