@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immunage.operators.normalize import join_back
 from immunage.sources.stages import StageStore
 
 RANGE, PLACE = "__range", "__place"
@@ -83,11 +84,30 @@ def number_rows(placed: DataFrame, out: str = "number") -> DataFrame:
         out, F.col("__start") + F.col(PLACE) + 1).drop("__to", "__start")
 
 
-def value_ranks(store: StageStore, name: str, rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Per key and distinct ``value``: its number of rows ``n`` and their mean ``rank`` (ties share it).
+def value_ranks(store: StageStore, name: str, rows: DataFrame, value: str, keys: Sequence[str] = (),
+                count: Column | None = None) -> DataFrame:
+    """Per key and distinct ``value``: rows ``n``, rows with smaller values ``before`` and the mean ``rank`` of its rows.
 
-    Rows are counted per value before anything is sorted, so a value that most rows have is one row.
+    Rows are counted per value before anything is sorted, so a value that most rows have is one row.  ``count`` is an
+    aggregate that counts them where ``rows`` are counts already.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
-    placed = sum_before(sorted_ranges(store, name, counts, [*keys, value]), "n", "__before", keys)
-    return placed.select(*keys, value, "n", (F.col("__before") + (F.col("n") + 1) / 2).alias("rank"))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
+        (F.count("*") if count is None else count).alias("n"))
+    placed = sum_before(sorted_ranges(store, name, counts, [*keys, value]), "n", "before", keys)
+    return placed.select(*keys, value, "n", "before", (F.col("before") + (F.col("n") + 1) / 2).alias("rank"))
+
+
+def interpolated_quantiles(ranks: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
+    """Per key: the exact quantiles (array ``edges``) of the rows that ``value_ranks`` counted, linearly interpolated."""
+    total = ranks.groupBy(*keys).agg(F.sum("n").alias("__total"))
+    joined = join_back(ranks, total, keys)
+
+    def at(place: Column) -> Column:  # the value with so many others before it
+        return F.min(F.when(F.col("before") + F.col("n") > place, F.col(value)))
+
+    edges = []
+    for p in probs:
+        place = (F.col("__total") - 1) * p
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        edges.append(low + (high - low) * (F.first(place) - F.floor(F.first(place))))
+    return joined.groupBy(*keys).agg(F.array(*edges).alias("edges"))

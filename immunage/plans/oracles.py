@@ -5,13 +5,14 @@ p-values, fitted models or random resampling have no entry; they are checked aga
 values, brute-force fits and round trips instead.
 """
 
-from immunage.plans import build, cells, expression, forecasting, panel, repertoire, statistics, surveillance, ve
+from immunage.plans import build, cells, depth, expression, forecasting, panel, repertoire, statistics, surveillance, ve
 
 ORACLE_SQL = {
     "cell_obs_typed": cells.CELL_OBS_TYPED_SQL,
     "donor_cell_profile": cells.DONOR_PROFILE_SQL,
     "project_cell_anchors": cells.PROJECT_ANCHORS_SQL,
     "weekly_immune_index": cells.WEEKLY_INDEX_SQL,
+    "cell_depth_type_bias": depth.CELL_DEPTH_TYPE_BIAS_SQL,
     "repertoire_sample_entropy": repertoire.SAMPLE_ENTROPY_SQL,
     "repertoire_baseline": repertoire.BASELINE_SQL,
     "expression_matrix_long": expression.MATRIX_LONG_SQL,

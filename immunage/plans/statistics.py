@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from immunage.operators import stats
 from immunage.operators.normalize import spread
+from immunage.operators.periods import find_periods
 from immunage.operators.timeseries import interpolate_asof, weekly_grid
 from immunage.plans.cells import PROJECT_ANCHORS_SQL, WEEKLY_INDEX_SQL, project_cell_anchors, weekly_immune_index
 from immunage.plans.panel import WEEKLY_PANEL_SQL, season_ve_comparison, weekly_panel
@@ -97,6 +98,16 @@ def index_regimes(spark: SparkSession, data_dir: str, store: StageStore | None =
     return regime_summary(weekly_immune_index(spark, data_dir, store_for(spark, "index_regimes", store)))
 
 
+def index_regime_detection(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Periods of the weekly index that its own values set apart, each with dates, range, mean and weeks."""
+    found = find_periods(weekly_immune_index(spark, data_dir, store_for(spark, "index_regime_detection", store)),
+                         "age_index", "week_date")
+    return found.select(
+        F.col("period").alias("regime"), F.col("first_date").alias("period_start"), F.col("last_date").alias("period_end"),
+        F.col("min_value").alias("min_age_index"), F.col("max_value").alias("max_age_index"),
+        F.col("mean_value").alias("mean_age_index"), F.col("n").alias("n_weeks"))
+
+
 def index_surveillance_correlation(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     panel = weekly_panel(spark, data_dir, store_for(spark, "index_surveillance_correlation", store))
     return stats.correlation_tests(panel, "age_index", "ah3", keys=COUNTRY)

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from immunage.sources.quoted import read_quoted
+
 NA_TOKENS = ("", "NA", "N/A", "nan", "NaN", "null", "NULL", "None")
 #: What the CSV reader puts for a quoted empty text, so that it isn't taken for NULL.
 EMPTY_TEXT = "\ue000"
@@ -35,10 +37,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     """Columns by header name, cast leniently to ``schema``; missing columns become NULL.
 
     Without ``na_tokens`` every text stays as it is, and a quoted empty text is not NULL.  With
-    ``multiline`` quoted texts may hold line breaks; each file is then read by one task.
+    ``multiline`` quoted texts may hold line breaks; a large file is read by many tasks all the same.
     """
-    raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"').option("emptyValue", EMPTY_TEXT)
-           .option("multiLine", multiline).option("inferSchema", False).csv(path))
+    raw = read_quoted(spark, path, sep, EMPTY_TEXT) if multiline else (
+        spark.read.option("header", True).option("sep", sep).option("escape", '"').option("emptyValue", EMPTY_TEXT)
+        .option("inferSchema", False).csv(path))
     cols = []
     for f in schema.fields:
         if f.name in raw.columns:

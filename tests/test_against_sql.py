@@ -3,12 +3,12 @@ regular data folder and on the folder of odd rows (NULLs, repeated rows and repe
 
 import pytest
 
-from immunage.plans import build, cells, expression, forecasting, panel, repertoire, statistics, surveillance, ve
+from immunage.plans import build, cells, depth, expression, forecasting, panel, repertoire, statistics, surveillance, ve
 from immunage.plans.oracles import ORACLE_SQL, duckdb_connection
 from immunage.sources.stages import StageStore
 from tests.compare import assert_same_rows
 
-MODULES = (build, cells, expression, forecasting, panel, repertoire, statistics, surveillance, ve)
+MODULES = (build, cells, depth, expression, forecasting, panel, repertoire, statistics, surveillance, ve)
 
 # Key columns of each result, used to line rows up before comparing values.
 KEYS = {
@@ -16,6 +16,7 @@ KEYS = {
     "donor_cell_profile": ["donor_id"],
     "project_cell_anchors": ["project"],
     "weekly_immune_index": ["week_date"],
+    "cell_depth_type_bias": ["cell_type"],
     "repertoire_sample_entropy": ["sample"],
     "expression_matrix_long": ["block_id", "line_no", "sample_id"],
     "blood_sample_qc": ["sampid"],

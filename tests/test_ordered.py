@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from immunage.operators import ordered
@@ -35,4 +36,14 @@ def test_ranks_of_values_share_ties(spark):
     values = [5, 1, 1, None, 9, 5, 5]
     table = spark.createDataFrame([(v,) for v in values], "value int")
     ranks = ordered.value_ranks(StageStore.fresh(spark, "ranks"), "ranks", table, "value")
-    assert {r["value"]: (r["n"], r["rank"]) for r in ranks.collect()} == {1: (2, 1.5), 5: (3, 4.0), 9: (1, 6.0)}
+    assert {r["value"]: (r["n"], r["before"], r["rank"]) for r in ranks.collect()} == {1: (2, 0, 1.5), 5: (3, 2, 4.0), 9: (1, 5, 6.0)}
+
+
+def test_quantiles_of_counted_values_equal_numpy(spark):
+    rng = random.Random(5)
+    rows = [(key, rng.randrange(30)) for key, count in (("a", 101), ("b", 4), (None, 1)) for _ in range(count)]
+    ranks = ordered.value_ranks(StageStore.fresh(spark, "ranks"), "ranks", spark.createDataFrame(rows, "key string, v int"), "v", ["key"])
+    got = ordered.interpolated_quantiles(ranks, "v", [0, 0.25, 0.5, 0.9, 1], ["key"]).collect()
+    for row in got:
+        assert row["edges"] == pytest.approx(np.quantile([v for k, v in rows if k == row["key"]], [0, 0.25, 0.5, 0.9, 1]))
+    assert len(got) == 3

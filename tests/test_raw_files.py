@@ -1,8 +1,12 @@
 """Text files keep odd texts, and matrix files keep the place of every gene."""
 
 import gzip
+import random
 import tempfile
 
+import pytest
+from pyspark.sql.types import StructType
+
 from immunage.plans.raw_files import scores_from_matrix_files
 from immunage.sources.files import read_delimited, read_expression_matrix, read_ordered_report, write_table
 
@@ -18,6 +22,34 @@ def test_odd_texts_survive_writing_and_reading(spark):
     assert [tuple(r) for r in back.collect()] == [(i, t, t) for i, t in enumerate(ODD)]
 
 
+@pytest.mark.parametrize("split", ["97", "700", "128m"])
+def test_files_with_quoted_line_breaks_are_read_alike_however_they_are_split(spark, split):
+    folder, rng = tempfile.mkdtemp(prefix="immunage-csv-"), random.Random(1)
+    texts = [*ODD, "\n\n", '"\n"', "a\r\nb", "long " * 50]
+    rows = [(i, rng.choice(texts), rng.choice(texts)) for i in range(300)]
+    table = spark.createDataFrame(rows, "n int, a string, b string").coalesce(2)
+    write_table(table, f"{folder}/t")
+    old = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for name, value in zip(old, (split, "1")):
+        spark.conf.set(name, value)
+    try:
+        back = read_delimited(spark, f"{folder}/t", table.schema, na_tokens=(), multiline=True)
+        assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+        assert split == "128m" or spark.read.text(f"{folder}/t").rdd.getNumPartitions() > 5
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+
+
+def test_lines_may_end_with_carriage_returns_and_quotes_may_stay_open(spark):
+    folder = tempfile.mkdtemp(prefix="immunage-csv-")
+    with open(f"{folder}/a.csv", "w", newline="") as file:
+        file.write('n,"a\r\nb"\r\n1,"x\r\ny"\r\n\r\n2,plain\r\n3,"never closed\r\n4,z\r\n')
+    schema = StructType.fromDDL("n int, `a\nb` string")
+    got = read_delimited(spark, folder, schema, multiline=True).orderBy("n").collect()
+    assert [tuple(r) for r in got] == [(1, "x\ny"), (2, "plain"), (3, "never closed\n4,z")]
+
+
 def test_report_rows_may_hold_line_breaks_and_lack_the_last_column(spark):
     folder = tempfile.mkdtemp(prefix="immunage-reports-")
     with open(f"{folder}/r1.csv", "w", encoding="utf-8") as file:
