@@ -6,9 +6,8 @@ windows, and the driver averages the returned weights by window count.  Only the
 vectors (a fixed size, independent of the data) reach the driver.  Windows are spread over
 shards by a hash of their key, so reruns see the same shards and give the same model.
 
-Scoring, recursive forecasts and permutation importance apply the model in Arrow batches with
-the weights broadcast; permutation draws a hash-ordered partner window within the same series,
-so no series is collected anywhere.
+Scoring, recursive forecasts and permutation importance apply the model in Arrow batches; the order
+of a permutation comes from a hash, so it is the same on every run.
 """
 
 from __future__ import annotations
@@ -17,11 +16,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from immunage.functions import lstm
+from immunage.functions.hashing import hash_int
+
+#: Windows that a shard holds at most, unless more shards are asked for.
+SHARD_WINDOWS = 200_000
 
 
 def _windows_array(series: pd.Series, n_inputs: int) -> np.ndarray:
@@ -33,38 +36,45 @@ def _windows_array(series: pd.Series, n_inputs: int) -> np.ndarray:
 def train_federated(windows: DataFrame, n_inputs: int, key_cols: Sequence[str], hidden: int = 64,
                     layers: int = 2, epochs: int = 20, lr: float = 1e-3, batch: int = 32, seed: int = 0,
                     shards: int = 8) -> tuple[np.ndarray, list[float]]:
-    """Flat weights of the trained model and the pooled training loss of every epoch."""
+    """Flat weights of the trained model and the pooled training loss of every epoch.
+
+    There are ``shards`` shards, or more if one would hold over ``SHARD_WINDOWS`` windows.  A task trains on its
+    shard as it is read, one Arrow batch after the other.
+    """
     spark = windows.sparkSession
+    shards = max(shards, -(-windows.count() // SHARD_WINDOWS))
     data = (windows.select(*key_cols, F.flatten("inputs").alias("inputs"), "label")
             .repartition(shards, F.xxhash64(*[F.col(c).cast("string") for c in key_cols]))
             .sortWithinPartitions(*key_cols)  # so that reruns see the same batches
             .withColumn("__shard", F.spark_partition_id())
             .persist())
     weights = lstm.flatten(lstm.init_params(n_inputs, hidden, layers, seed), layers)
-    history, moments = [], np.zeros((2, len(weights)))
+    history, moments, steps = [], np.zeros((2, len(weights))), {}
     for epoch in range(epochs):
-        bc = spark.sparkContext.broadcast((weights, moments))
+        bc = spark.sparkContext.broadcast((weights, moments, steps))
 
         def local(batches, bc=bc, epoch=epoch):
-            frames = [b for b in batches if not b.empty]
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            X, y = _windows_array(pdf["inputs"], n_inputs), pdf["label"].to_numpy(dtype=float)
-            shard = int(pdf["__shard"].iloc[0])
             params, *means = (lstm.unflatten(v, n_inputs, hidden, layers) for v in (bc.value[0], *bc.value[1]))
-            params, means, loss = lstm.train(params, X, y, hidden, layers, lr=lr, batch=batch,
-                                             seed=seed * 1_000_003 + epoch * 1009 + shard, moments=means,
-                                             steps=epoch * -(-len(y) // batch))
-            state = [lstm.flatten(p, layers).tolist() for p in (params, *means)]
-            yield pd.DataFrame({"n": [len(y)], "loss": [loss], "state": [state]})
-
-        parts = sorted(data.mapInPandas(local, "n bigint, loss double, state array<array<double>>").collect())
+            seen, total, done, shard = 0, 0.0, 0, None
+            for number, pdf in enumerate(b for b in batches if not b.empty):
+                X, y = _windows_array(pdf["inputs"], n_inputs), pdf["label"].to_numpy(dtype=float)
+                shard = int(pdf["__shard"].iloc[0])
+                params, means, loss = lstm.train(params, X, y, hidden, layers, lr=lr, batch=batch, moments=means,
+                                                 seed=seed * 1_000_003 + epoch * 1009 + shard + number * 7_919,
+                                                 steps=bc.value[2].get(shard, 0) + done)
+                seen, total, done = seen + len(y), total + loss * len(y), done - (-len(y) // batch)
+            if seen:
+                state = [lstm.flatten(p, layers).tolist() for p in (params, *means)]
+                yield pd.DataFrame({"n": [seen], "loss": [total / seen], "state": [state], "shard": [shard], "steps": [done]})
+
+        parts = sorted(data.mapInPandas(
+            local, "n bigint, loss double, state array<array<double>>, shard int, steps int").collect())
         bc.unpersist()
         total = sum(r["n"] for r in parts)
         if not total:  # no series is long enough for a window
             break
         weights, *moments = sum(np.asarray(r["state"]) * r["n"] for r in parts) / total
+        steps = {r["shard"]: steps.get(r["shard"], 0) + r["steps"] for r in parts}
         history.append(float(sum(r["loss"] * r["n"] for r in parts) / total))
     data.unpersist()
     return weights, history
@@ -122,37 +132,37 @@ def permutation_importance(windows: DataFrame, weights: np.ndarray, features: Se
                            seed: int = 0, min_rows: int = 24) -> DataFrame:
     """Per series and (variable, lag) input: mean and population SD over ``repeats`` of the MSE
     increase when that input is permuted across the series' windows.  Series with fewer than
-    ``min_rows`` rows (``length`` more than windows) give no rows."""
-    n_in = len(features)
-    w_series = Window.partitionBy(*keys)
-    base = (windows.withColumn("__n", F.count(F.lit(1)).over(w_series))
-            .filter(F.col("__n") >= min_rows - length)
-            .withColumn("__rank", F.row_number().over(w_series.orderBy(order))))
-    inputs = [(j, name, lag) for lag in range(1, length + 1) for j, name in enumerate(features)]
-    grid = F.explode(F.array(*[F.struct(F.lit(j).alias("var_idx"), F.lit(name).alias("variable"),
-                                        F.lit(lag).alias("lag"), F.lit(r).alias("repeat"))
-                               for j, name, lag in inputs for r in range(repeats)]))
-    copies = base.select("*", grid.alias("__p")).select("*", "__p.*").drop("__p")
-    perm = Window.partitionBy(*keys, "var_idx", "lag", "repeat").orderBy(
-        F.xxhash64(F.col(order).cast("string"), "var_idx", "lag", "repeat", F.lit(seed)))
-    copies = copies.withColumn("__partner", F.row_number().over(perm))
-    row_of = F.lit(length) - F.col("lag")
-    donors = base.select(*keys, F.col("__rank").alias("__partner"), F.col("inputs").alias("__donor"))
-    joined = copies.join(donors, [*keys, "__partner"])
-    swapped = F.transform(
-        "inputs",
-        lambda row, i: F.when(i == row_of, F.transform(
-            row, lambda v, j: F.when(j == F.col("var_idx"),
-                                     F.element_at(F.element_at(F.col("__donor"), row_of + 1), j + 1))
-            .otherwise(v))).otherwise(row))
-    permuted = joined.withColumn("inputs", swapped).select(*keys, "variable", "lag", "repeat", "inputs", "label")
-    scored = predict(permuted, weights, n_in, hidden, layers)
-    mse = (scored.groupBy(*keys, "variable", "lag", "repeat")
-           .agg(F.avg((F.col("prediction") - F.col("label")) ** 2).alias("mse")))
-    baseline = (predict(base.select(*keys, "inputs", "label"), weights, n_in, hidden, layers)
-                .groupBy(*keys).agg(F.avg((F.col("prediction") - F.col("label")) ** 2).alias("base_mse")))
-    gains = mse.join(baseline, list(keys)).withColumn("gain", F.col("mse") - F.col("base_mse"))
-    return (gains.groupBy(*keys, "variable", "lag")
-            .agg(F.avg("gain").alias("importance_mean"), F.stddev_pop("gain").alias("importance_sd"),
-                 F.count(F.lit(1)).alias("n_repeats"))
-            .withColumn("input", F.concat_ws("_t-", "variable", F.col("lag").cast("string"))))
+    ``min_rows`` rows (``length`` more than windows) give no rows.
+
+    A series has one window for each step of its calendar.  Its inputs are permuted in place, one after the
+    other, so no window is copied.
+    """
+    weights, n_in = np.asarray(weights), len(features)
+    rows = windows.select(*keys, F.col(order).alias("__order"), F.xxhash64(F.col(order).cast("string")).alias("__hash"),
+                          F.flatten("inputs").alias("__inputs"), F.col("label").alias("__label"))
+    out = T.StructType([*[f for f in rows.schema.fields if f.name in keys], *T.StructType.fromDDL(
+        "variable string, lag int, importance_mean double, importance_sd double, n_repeats bigint, input string")])
+
+    def measure(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < min_rows - length:
+            return pd.DataFrame(columns=out.fieldNames())
+        pdf = pdf.sort_values("__order")
+        params, label, hashes = lstm.unflatten(weights, n_in, hidden, layers), pdf["__label"].to_numpy(float), pdf["__hash"].to_numpy()
+        X = _windows_array(pdf["__inputs"], n_in)
+
+        def error() -> float:
+            return float(np.mean((lstm.forward(params, X, hidden, layers)[0] - label) ** 2))
+
+        baseline, found = error(), []
+        for lag in range(1, length + 1):
+            for j, name in enumerate(features):
+                own, gains = X[:, length - lag, j].copy(), []
+                for repeat in range(repeats):
+                    mixed = hash_int(seed, hash_int(repeat, hash_int(lag, hash_int(j, hashes)))).astype(np.int64)
+                    X[np.argsort(mixed, kind="stable"), length - lag, j] = own  # the window with the k-th hash gets the k-th value
+                    gains.append(error() - baseline)
+                X[:, length - lag, j] = own
+                found.append((*[pdf[k].iloc[0] for k in keys], name, lag, np.mean(gains), np.std(gains), repeats, f"{name}_t-{lag}"))
+        return pd.DataFrame(found, columns=out.fieldNames())
+
+    return rows.groupBy(*keys).applyInPandas(measure, out)

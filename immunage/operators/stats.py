@@ -9,14 +9,16 @@ final p-values and the Shapiro-Wilk statistic run in Python, on aggregated or si
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from immunage.functions.distributions import correlation_p_value, shapiro_wilk
+from immunage.functions.hashing import hash_int
 from immunage.operators.normalize import join_back, spread
 
 def _null_d():
@@ -248,34 +250,53 @@ def regression_line(df: DataFrame, y: str, x: str, keys: Sequence[str] = (), min
 _POISSON1_CDF = np.cumsum([math.exp(-1.0) / math.factorial(k) for k in range(12)]).tolist()
 
 
-def _poisson1(u: Column) -> Column:
-    expr = F.lit(len(_POISSON1_CDF))
-    for k in reversed(range(len(_POISSON1_CDF))):
-        expr = F.when(u < F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
-    return expr.cast("double")
-
-
 def bootstrap_lines(fit: DataFrame, keys: Sequence[str], n_boot: int, seed: int) -> DataFrame:
     """Intercept ``a`` and slope ``b`` of the line of ``__y`` on ``__x`` in every replicate of the rows.
 
-    Each row is given a Poisson(1) count per replicate, derived from a hash of (key, ``__id``,
-    replicate, seed), so replicates are weighted sums computed with partial aggregates: the
-    rows are never resampled into one task, and reruns give the same lines.
+    Each row is given a Poisson(1) count per replicate, derived from a hash of (key, ``__id``, replicate, seed), so
+    reruns give the same lines.  A task keeps one vector of weighted sums for each key it sees and hands on that
+    alone; no row is copied.
     """
-    reps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("rep"))
-    h = F.xxhash64(*[F.col(k) for k in keys], F.col("__id").cast("string"), F.col("rep"), F.lit(seed))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
-    reps = reps.withColumn("__w", _poisson1(u))
-    sums = reps.groupBy(*keys, "rep").agg(
-        F.sum("__w").alias("sw"), F.sum(F.col("__w") * F.col("__x")).alias("sx"),
-        F.sum(F.col("__w") * F.col("__y")).alias("sy"),
-        F.sum(F.col("__w") * F.col("__x") * F.col("__x")).alias("sxx"),
-        F.sum(F.col("__w") * F.col("__x") * F.col("__y")).alias("sxy"))
+    rows = fit.select(*keys, F.xxhash64(*keys, F.col("__id").cast("string")).alias("__hash"), "__x", "__y")
+    fields = [f for f in rows.schema.fields if f.name in keys]
+    replicates = np.arange(1, n_boot + 1)
+
+    def sums(part: pd.DataFrame) -> np.ndarray:
+        total = np.zeros((5, n_boot))
+        for at in range(0, len(part), 512):
+            block = part.iloc[at:at + 512]
+            hashes = hash_int(seed, hash_int(replicates, block["__hash"].to_numpy()[:, None]))
+            weights = np.searchsorted(_POISSON1_CDF, (hashes & np.uint64(2 ** 53 - 1)) / 2.0 ** 53, side="right")
+            x, y = (block[c].to_numpy(float) for c in ("__x", "__y"))
+            total += np.stack([np.ones(len(x)), x, y, x * x, x * y]) @ weights
+        return total
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, np.ndarray] = {}
+
+        def handed_on() -> pd.DataFrame:
+            return pd.DataFrame([(*key, total.tolist()) for key, total in held.items()], columns=[*keys, "sums"])
+
+        for batch in batches:
+            for key, part in batch.groupby(list(keys), dropna=False, sort=False) if keys else [((), batch)]:
+                key = tuple(None if pd.isna(k) else k for k in key)
+                held[key] = held.get(key, 0) + sums(part)
+            if len(held) > 200:  # of 40 KB each
+                yield handed_on()
+                held.clear()
+        if held:
+            yield handed_on()
+
+    partial = rows.mapInPandas(run, T.StructType([*fields, T.StructField("sums", T.ArrayType(T.ArrayType(T.DoubleType())))]))
+    names = ("sw", "sx", "sy", "sxx", "sxy")
+    zipped = F.arrays_zip(*[F.get("sums", F.lit(i)).alias(n) for i, n in enumerate(names)])
+    lines = partial.select(*keys, F.posexplode(zipped).alias("at", "s")).groupBy(*keys, (F.col("at") + 1).alias("rep")).agg(
+        *[F.sum(f"s.{n}").alias(n) for n in names])
     den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(F.abs(den) > 1e-12 * F.col("sw") * F.col("sxx"),
                    (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
-    return sums.select(*keys, "rep", slope.alias("b"),
-                       ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("a")).filter(F.col("b").isNotNull())
+    return lines.select(*keys, "rep", slope.alias("b"),
+                        ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("a")).filter(F.col("b").isNotNull())
 
 
 def bootstrap_regression_band(df: DataFrame, y: str, x: str, row_id: str, keys: Sequence[str] = (),
