@@ -113,7 +113,7 @@ def forecast_arima_regression(params: np.ndarray, y: np.ndarray, x: np.ndarray,
 def ar1_with_constant(y: np.ndarray, steps: int) -> tuple[np.ndarray, str]:
     """AR(1) with a constant by least squares on the lagged series, else the last value."""
     y = np.asarray(y, float)
-    if len(y) >= 3 and np.var(y[:-1]) > 0:
+    if len(y) >= 3 and np.ptp(y[:-1]) > 0:
         x0, x1 = y[:-1], y[1:]
         phi = float(np.cov(x0, x1, bias=True)[0, 1] / np.var(x0))
         c = float(x1.mean() - phi * x0.mean())
@@ -123,3 +123,72 @@ def ar1_with_constant(y: np.ndarray, steps: int) -> tuple[np.ndarray, str]:
             out.append(level)
         return np.asarray(out), "ar1"
     return np.full(steps, y[-1] if len(y) else np.nan), "last_value"
+
+
+# --- a series' own past: ARMA on its differences, without a constant --------------------------
+
+
+#: Largest partial autocorrelation; keeps roots off the unit circle by a margin that other programs accept too.
+EDGE = 0.9995
+
+
+def _from_partials(partials: np.ndarray) -> np.ndarray:
+    """Stationary autoregressive coefficients for rows of partial autocorrelations between -1 and 1."""
+    coefs = partials[:, :0]
+    for k in range(partials.shape[1]):
+        new = partials[:, k:k + 1]
+        coefs = np.hstack([coefs - new * coefs[:, ::-1], new])
+    return coefs
+
+
+def arma_errors(ar: np.ndarray, ma: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """One-step errors of ``d`` for each row of coefficients; what lies before the first value counts as 0."""
+    errors = np.repeat(d[None, :], len(ar), axis=0)
+    for k in range(ar.shape[1]):
+        errors[:, k + 1:] -= ar[:, k:k + 1] * d[None, :-k - 1]
+    for t in range(1, len(d)):
+        for k in range(min(t, ma.shape[1])):
+            errors[:, t] -= ma[:, k] * errors[:, t - 1 - k]
+    return errors
+
+
+def fit_arma(d: np.ndarray, p: int = 2, q: int = 2, starts: int = 40, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """Stationary and invertible coefficients with the least sum of squared errors.
+
+    The coefficients are written by partial autocorrelations, so that every try is stationary and invertible.  A grid of
+    them gives the best starts; all are refined side by side by damped Gauss-Newton steps, and the best one wins.
+    """
+    d = np.asarray(d, float) / np.max(np.abs(d))
+
+    def errors(free: np.ndarray) -> np.ndarray:
+        partials = np.tanh(free) * EDGE
+        return arma_errors(_from_partials(partials[:, :p]), -_from_partials(partials[:, p:]), d)
+
+    free = np.arctanh(np.array(np.meshgrid(*[[-0.95, -0.6, 0.0, 0.6, 0.95]] * (p + q))).reshape(p + q, -1).T)
+    costs = (errors(free) ** 2).sum(axis=1)
+    best = np.argsort(costs, kind="stable")[:starts]
+    free, costs, damping = free[best], costs[best], np.full(len(best), 1e-2)
+    for _ in range(rounds):
+        now = errors(free)
+        slopes = np.stack([(errors(free + 1e-6 * unit) - now) / 1e-6 for unit in np.eye(p + q)], axis=2)
+        gram, gradient = slopes.transpose(0, 2, 1) @ slopes, np.einsum("snk,sn->sk", slopes, now)
+        scale = np.maximum(np.einsum("skk->sk", gram), 1e-9)
+        step = np.linalg.solve(gram + damping[:, None, None] * scale[:, :, None] * np.eye(p + q), -gradient[:, :, None])[:, :, 0]
+        tried = np.clip(free + np.clip(step, -2, 2), -8, 8)
+        new = (errors(tried) ** 2).sum(axis=1)
+        better = new < costs
+        free[better], costs[better] = tried[better], new[better]
+        damping = np.where(better, damping / 4, np.minimum(damping * 5, 1e6))
+    partials = np.tanh(free[[np.argmin(costs)]]) * EDGE
+    return _from_partials(partials[:, :p])[0], -_from_partials(partials[:, p:])[0]
+
+
+def forecast_own_past(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, steps: int) -> np.ndarray:
+    """``x`` continued by the recursion of its differences, with future errors 0."""
+    d = np.diff(x)
+    errors, d, out = arma_errors(ar[None], ma[None], d)[0].tolist(), d.tolist(), [float(x[-1])]
+    for _ in range(steps):
+        d.append(sum(a * v for a, v in zip(ar, d[::-1])) + sum(m * e for m, e in zip(ma, errors[::-1])))
+        errors.append(0.0)
+        out.append(out[-1] + d[-1])
+    return np.array(out[1:])

@@ -83,6 +83,38 @@ def correlation_tests(df: DataFrame, x: str, y: str, keys: Sequence[str] = (),
         *keys, "method", "r", correlation_p_value(F.col("r"), F.col("n")).alias("p_value"), "n")
 
 
+def shift_tests(df: DataFrame, x: str, y: str, order: str, keys: Sequence[str] = (), min_n: int = 6) -> DataFrame:
+    """Pearson and Spearman r per key, with p-values that hold for series whose neighbouring values are alike.
+
+    ``x`` is moved against ``y`` by every number of rows, round the end; the p-value is the share of these shifts,
+    none included, with a correlation at least as large.  So each series keeps its own course in the comparison.
+    r and p are NULL unless n >= ``min_n``, and where either side is constant.  A series has one value for each step
+    of its calendar and is shifted by one task.
+    """
+    ranked = average_rank(average_rank(df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        *keys, F.col(order).alias("__at"), F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")),
+        "__x", keys, "__rx"), "__y", keys, "__ry")
+    fields = [f for f in ranked.schema.fields if f.name in keys]
+    out = T.StructType([*fields, *T.StructType.fromDDL("method string, n bigint, r double, p_value double")])
+
+    def test(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("__at")
+        found = []
+        for method, names in (("pearson", ("__x", "__y")), ("spearman", ("__rx", "__ry"))):
+            a, b = (pdf[c].to_numpy(float) for c in names)
+            r = p = None
+            if len(a) >= min_n and np.ptp(a) > 0 and np.ptp(b) > 0:
+                a, b = ((v - v.mean()) / (v.std() * math.sqrt(len(v))) for v in (a, b))
+                # correlations at all shifts at once: the product of the spectra
+                shifted = np.fft.irfft(np.fft.rfft(b) * np.conj(np.fft.rfft(a)), len(a))
+                r = float(a @ b)
+                p = float(np.mean(np.abs(shifted) >= abs(r) - 1e-9))
+            found.append((*[pdf[f.name].iloc[0] for f in fields], method, len(a), r, p))
+        return pd.DataFrame(found, columns=out.fieldNames())
+
+    return ranked.groupBy(*keys).applyInPandas(test, out)
+
+
 def autocorrelation(df: DataFrame, value: str, order: str, lags: Sequence[int] = (1, 4, 12, 26, 52),
                     keys: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of the series with itself shifted by k rows, each slice with its own

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immunage.operators.ordered import last_known, next_known, sorted_ranges
+from immunage.sources.stages import StageStore
+
 
 def monday_on_or_after(d: Column) -> Column:
     return F.next_day(F.date_sub(d, 1), "Mon")
@@ -36,7 +39,7 @@ def weekly_grid(anchors: DataFrame, date_col: str, keys: Sequence[str] = (),
 
 def interpolate_asof(anchors: DataFrame, grid: DataFrame, date_col: str, value_col: str,
                      tiebreak: Sequence[str] = (), keys: Sequence[str] = (),
-                     grid_date: str = "week_date", out: str = "value") -> DataFrame:
+                     grid_date: str = "week_date", out: str = "value", store: StageStore | None = None) -> DataFrame:
     """Linear interpolation of anchor values onto grid dates, by day number.
 
     For grid date t the left anchor is the last anchor dated on or before t (anchors ordered by
@@ -47,6 +50,9 @@ def interpolate_asof(anchors: DataFrame, grid: DataFrame, date_col: str, value_c
     values per date reach the window, however many anchors there are.  Grid and dates are united and the
     values carried forward and backward with ``last``/``first`` ignoring NULLs: one sort per series
     instead of a range join.
+
+    One task holds a series.  For series too long for that give a ``store``: dates are then dealt to tasks by
+    ranges, and the anchors next to a range are carried into it.
     """
     dated = anchors.filter(F.col(date_col).isNotNull())
     v = F.col(value_col).cast("double")
@@ -59,12 +65,16 @@ def interpolate_asof(anchors: DataFrame, grid: DataFrame, date_col: str, value_c
     none = F.lit(None).cast("struct<day:int,v:double>")
     grid_rows = grid.select(*keys, F.col(grid_date).alias("__d"), F.lit(1).alias("__kind"), none.alias("__first"),
                             none.alias("__last"))
-    w = Window.partitionBy(*keys).orderBy("__d", "__kind") if keys else Window.orderBy("__d", "__kind")
-    left = F.last("__last", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    right = F.first("__first", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    both = (anchor_rows.unionByName(grid_rows)
-            .withColumn("__left", left).withColumn("__right", right)
-            .filter(F.col("__kind") == 1))
+    rows = anchor_rows.unionByName(grid_rows)
+    if store:
+        placed = sorted_ranges(store, f"{out}_by_date", rows, [*keys, "__d", "__kind"])
+        both = next_known(last_known(placed, "__last", "__left", keys), "__first", "__right", keys)
+    else:
+        w = Window.partitionBy(*keys).orderBy("__d", "__kind") if keys else Window.orderBy("__d", "__kind")
+        left = F.last("__last", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        right = F.first("__first", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+        both = rows.withColumn("__left", left).withColumn("__right", right)
+    both = both.filter(F.col("__kind") == 1)
     t = F.unix_date(F.col("__d"))
     lv, ld = F.col("__left.v"), F.col("__left.day")
     rv, rd = F.col("__right.v"), F.col("__right.day")

@@ -43,6 +43,7 @@ ORACLE_SQL = {
     "index_by_year": statistics.INDEX_BY_YEAR_SQL,
     "index_regimes": statistics.INDEX_REGIMES_SQL,
     "index_surveillance_cross_correlation": statistics.INDEX_CROSS_CORRELATION_SQL,
+    "index_surveillance_shift_test": statistics.INDEX_SURVEILLANCE_SHIFT_TEST_SQL,
     "index_quartile_profile": statistics.INDEX_QUARTILE_PROFILE_SQL,
     "index_ah3_regression_line": statistics.INDEX_AH3_REGRESSION_LINE_SQL,
     "scaled_panel_features": forecasting.SCALED_FEATURES_SQL,

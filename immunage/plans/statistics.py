@@ -113,6 +113,12 @@ def index_surveillance_correlation(spark: SparkSession, data_dir: str, store: St
     return stats.correlation_tests(panel, "age_index", "ah3", keys=COUNTRY)
 
 
+def index_surveillance_shift_test(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Per country: is the correlation of index and H3 detections larger than that of shifted series?"""
+    panel = weekly_panel(spark, data_dir, store_for(spark, "index_surveillance_shift_test", store))
+    return stats.shift_tests(panel, "age_index", "ah3", "time_idx", keys=COUNTRY)
+
+
 def index_surveillance_cross_correlation(spark: SparkSession, data_dir: str,
                                          store: StageStore | None = None) -> DataFrame:
     panel = weekly_panel(spark, data_dir, store_for(spark, "index_surveillance_cross_correlation", store))
@@ -364,3 +370,21 @@ FROM (SELECT o FROM outs WHERE o <> '') p CROSS JOIN (SELECT DISTINCT country_co
 LEFT JOIN c ON c.o = p.o AND c.country_code = k.country_code
 LEFT JOIN c f ON f.o = '' AND f.country_code = k.country_code
 """
+
+# Every series is shifted by joining its rows at a distance.
+INDEX_SURVEILLANCE_SHIFT_TEST_SQL = f"""
+WITH p AS (SELECT country_code, time_idx AS i, age_index AS x, ah3 AS y, count(*) OVER c AS n,
+                  rank() OVER (c ORDER BY age_index) + (count(*) OVER (PARTITION BY country_code, age_index) - 1) / 2.0 AS rx,
+                  rank() OVER (c ORDER BY ah3) + (count(*) OVER (PARTITION BY country_code, ah3) - 1) / 2.0 AS ry
+           FROM ({WEEKLY_PANEL_SQL}) WINDOW c AS (PARTITION BY country_code)),
+m AS (SELECT country_code, 'pearson' AS method, n, i, x, y FROM p UNION ALL SELECT country_code, 'spearman', n, i, rx, ry FROM p),
+j AS (SELECT a.country_code, a.method, a.n, (b.i - a.i + a.n) % a.n AS shift, a.x, b.y
+      FROM m a JOIN m b ON a.country_code = b.country_code AND a.method = b.method),
+s AS (SELECT country_code, method, n, shift,
+             CASE WHEN n > 5 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+      FROM j GROUP BY country_code, method, n, shift)
+SELECT s.country_code, s.method, s.n, any_value(o.r) AS r,
+       CASE WHEN any_value(o.r) IS NOT NULL THEN avg((abs(s.r) >= abs(o.r) - 1e-9)::INTEGER) END AS p_value
+FROM s JOIN s o ON o.country_code = s.country_code AND o.method = s.method AND o.shift = 0
+GROUP BY s.country_code, s.method, s.n
+"""

@@ -43,6 +43,7 @@ KEYS = {
     "index_by_year": ["year"],
     "index_regimes": ["regime"],
     "index_surveillance_cross_correlation": ["country_code", "lag"],
+    "index_surveillance_shift_test": ["country_code", "method"],
     "index_quartile_profile": ["country_code", "bin"],
     "index_ah3_regression_line": ["country_code"],
     "scaled_panel_features": ["country_code", "week_date"],
