@@ -48,11 +48,6 @@ def matched_lines(rows: DataFrame, panel: DataFrame, limit: int = GENE_LIMIT) ->
                       F.row_number().over(Window.orderBy("line_no")).cast("int").alias("gene_rank"))
 
 
-def sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: DataFrame) -> DataFrame:
-    """Per QC'd matrix sample: log2(sum of finite values / matched lines + 1), batch and z-score."""
-    return zscore(raw_sample_scores(rows, header, qc, genes), "gene_score", "gene_score_z")
-
-
 def pick_columns(rows: DataFrame, header: DataFrame, keep: tuple[str, ...] = (), past_end: bool = False) -> DataFrame:
     """One row per (block, line, header entry) for the header entries given, with the ``keep``
     columns of the line, the sample id and numeric TPM.  Values at positions no header entry
@@ -75,13 +70,20 @@ def pick_columns(rows: DataFrame, header: DataFrame, keep: tuple[str, ...] = (),
 
 def raw_sample_scores(rows: DataFrame, header: DataFrame, qc: DataFrame, genes: DataFrame) -> DataFrame:
     """The one pass over the matrix: matched lines and quality-controlled sample columns only,
-    picked, exploded and summed per sample."""
-    lines = F.broadcast(genes.select("line_no"))
-    kept_rows = rows.join(lines, "line_no", "left_semi")
+    picked, exploded and summed per sample.
+
+    A sample may be in several blocks: all its values add up, but a line counts once.  The lines seen are
+    marked in bits, so that counting them needs no second exchange.
+    """
+    lines = F.broadcast(genes.select("line_no", "gene_rank"))
+    kept_rows = rows.join(lines, "line_no")
     kept_header = header.join(qc.select(F.col("sampid").alias("sample_id")), "sample_id", "left_semi")
-    long = pick_columns(kept_rows, kept_header, past_end=True)  # a line counts for every sample
+    long = pick_columns(kept_rows, kept_header, keep=("gene_rank",), past_end=True)  # a line counts for every sample
+    bit = F.expr("shiftleft(1L, gene_rank % 64)")
+    seen = [F.coalesce(F.bit_count(F.bit_or(F.when(F.floor(F.col("gene_rank") / 64) == part, bit))), F.lit(0))
+            for part in range(GENE_LIMIT // 64 + 1)]
     sums = long.groupBy("sample_id").agg(
-        F.count(F.lit(1)).alias("n_genes"),
+        sum(seen[1:], seen[0]).cast("bigint").alias("n_genes"),
         F.coalesce(F.sum("tpm"), F.lit(0.0)).alias("__s"))
     scored = (sums.filter(F.col("n_genes") > 0)
               .join(qc.select(F.col("sampid").alias("sample_id"), "batch"), "sample_id")
@@ -200,7 +202,7 @@ lines AS ({MATCHED_LINES_SQL}),
 long AS (
   SELECT * FROM ({MATRIX_LONG_SQL}) x
   WHERE line_no IN (SELECT line_no FROM lines) AND sample_id IN (SELECT sampid FROM qc)),
-s AS (SELECT sample_id, count(*) AS n_genes, coalesce(sum(tpm), 0.0) AS total FROM long GROUP BY sample_id),
+s AS (SELECT sample_id, count(DISTINCT line_no) AS n_genes, coalesce(sum(tpm), 0.0) AS total FROM long GROUP BY sample_id),
 sc AS (SELECT s.sample_id, qc.batch, s.n_genes, log2(total / n_genes + 1) AS gene_score
        FROM s JOIN qc ON s.sample_id = qc.sampid WHERE n_genes > 0),
 st AS (SELECT avg(gene_score) AS m, stddev_pop(gene_score) AS sd FROM sc)

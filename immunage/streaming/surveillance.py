@@ -1,12 +1,11 @@
 """Streaming surveillance intake: published and revised weekly reports merged as they arrive.
 
 Each micro-batch is merged into the latest-version table (a stored row is replaced only by a
-later ``report_ts``; older or repeated rows change nothing), and the weekly totals of the
-(country, week) pairs the batch touches are recomputed from the merged table, so a revision
-replaces the counts it revises instead of adding to them.  Both tables are numbered versions
-named by the micro-batch id: a batch that was already committed is skipped when the query
-replays it after a restart, and an interrupted batch is written again, so no row is lost or
-counted twice.  No watermark: weeks arriving more than a year late still count.
+later ``report_ts``; older or repeated rows change nothing), and the weekly totals of its countries
+are computed anew from the merged rows, so a revision replaces the counts it revises instead of adding to
+them.  Both tables are partitioned by country, and only the countries in a batch are read and overwritten.
+Merging a batch twice gives the same rows as merging it once, so a batch that was stopped anywhere is
+put right when the restarted query replays it.  No watermark: weeks arriving more than a year late still count.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from immunage.plans.surveillance import merge_latest, weekly_totals
 from immunage.sources.schemas import FLU_REPORTS
-from immunage.sources.versioned import VersionedTable
+from immunage.sources.tables import path_exists
 
 
 def totals_schema() -> T.StructType:
@@ -29,31 +28,31 @@ def totals_schema() -> T.StructType:
     ])
 
 
-def latest_table(spark: SparkSession, table_root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{table_root}/latest", FLU_REPORTS)
+def read_country_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A table partitioned by country; None before its first rows."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def totals_table(spark: SparkSession, table_root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{table_root}/weekly_totals", totals_schema())
+def overwrite_countries(rows: DataFrame, path: str) -> None:
+    """Replace the countries that are in ``rows`` and leave all others as they are."""
+    (rows.repartition("country_code").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("country_code").parquet(path))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, table_root: str) -> None:
     """Merge one micro-batch into the latest-version and weekly-total tables."""
-    latest, totals = latest_table(spark, table_root), totals_table(spark, table_root)
-    version = batch_id + 1
-    if version in latest.versions() and version in totals.versions():
-        return
+    latest, totals = f"{table_root}/latest", f"{table_root}/weekly_totals"
     batch = batch.select(*FLU_REPORTS.fieldNames()).persist()
     try:
-        previous = latest.read(max_version=batch_id)
-        merged = latest.commit(merge_latest(previous, batch), version)
-        touched = batch.select("country_code", F.col("iso_weekstartdate").alias("week_date")).distinct()
-        fresh = weekly_totals(merged.join(
-            touched.withColumnRenamed("week_date", "iso_weekstartdate"),
-            ["country_code", "iso_weekstartdate"], "left_semi"))
-        old = totals.read(max_version=batch_id)
-        kept = None if old is None else old.join(touched, ["country_code", "week_date"], "left_anti")
-        totals.commit(fresh if kept is None else kept.unionByName(fresh), version)
+        countries = [r[0] for r in batch.select("country_code").distinct().collect()]
+        if not countries:
+            return
+        touched = F.col("country_code").isin(countries)
+        stored = read_country_table(spark, latest, FLU_REPORTS)
+        overwrite_countries(merge_latest(None if stored is None else stored.where(touched), batch), latest)
+        overwrite_countries(weekly_totals(read_country_table(spark, latest, FLU_REPORTS).where(touched)), totals)
     finally:
         batch.unpersist()
 
@@ -63,15 +62,15 @@ def start_surveillance_stream(spark: SparkSession, source_dir: str, table_root:
     """Start the intake of report files landing in ``source_dir`` into tables under ``table_root``."""
     stream = (spark.readStream.schema(FLU_REPORTS).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    writer = (stream.writeStream.foreachBatch(lambda df, i: merge_batch(spark, df, i, table_root))
+    writer = (stream.writeStream.foreachBatch(lambda df, _: merge_batch(spark, df, table_root))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_latest(spark: SparkSession, table_root: str) -> DataFrame | None:
-    return latest_table(spark, table_root).read()
+    return read_country_table(spark, f"{table_root}/latest", FLU_REPORTS)
 
 
 def read_totals(spark: SparkSession, table_root: str) -> DataFrame | None:
-    return totals_table(spark, table_root).read()
+    return read_country_table(spark, f"{table_root}/weekly_totals", totals_schema())

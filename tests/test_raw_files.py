@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql.types import StructType
 
+from immunage.plans.expression import raw_sample_scores
 from immunage.plans.raw_files import scores_from_matrix_files
 from immunage.sources.files import read_delimited, read_expression_matrix, read_ordered_report, write_table
 
@@ -87,3 +88,13 @@ def test_scores_from_a_gzipped_matrix_with_short_lines_and_escaped_names(spark):
     got = {r["sample_id"]: r for r in scores_from_matrix_files(spark, folder, attrs, panel).collect()}
     assert {s: (r["n_genes"], round(2 ** r["gene_score"], 6), r["batch"]) for s, r in got.items()} == {
         "S1": (3, 3.0, "X"), "S2": (3, 3.0, "unknown")}
+
+
+def test_a_sample_in_two_blocks_counts_each_line_once(spark):
+    rows = spark.createDataFrame([(b, n, f"G{n}", f"S{n}", [str(v), "9"]) for b, v in (("a", 1), ("b", 2)) for n in (3, 4, 5)],
+                                 "block_id string, line_no bigint, gene_id string, gene_symbol string, tpm array<string>")
+    header = spark.createDataFrame([("a", 0, "S"), ("b", 0, "S"), ("a", 1, "T")], "block_id string, position int, sample_id string")
+    samples = spark.createDataFrame([("S", "x"), ("T", "x")], "sampid string, batch string")
+    genes = spark.createDataFrame([(3, 1), (5, 64)], "line_no bigint, gene_rank int")
+    got = {r["sample_id"]: (r["n_genes"], 2 ** r["gene_score"]) for r in raw_sample_scores(rows, header, samples, genes).collect()}
+    assert got == {"S": (2, pytest.approx(6 / 2 + 1)), "T": (2, pytest.approx(18 / 2 + 1))}

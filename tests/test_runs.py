@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from immunage.plans import build, cells, panel, reports
@@ -13,6 +14,7 @@ from immunage.sources.files import read_delimited, read_expression_matrix, read_
 from immunage.sources.schemas import FLU_REPORTS, SURVEILLANCE_COUNTS
 from immunage.sources.stages import StageStore
 from immunage.sources.tables import read_table
+from immunage.streaming import surveillance as surveillance_stream
 from tests.compare import assert_same_rows
 
 
@@ -33,6 +35,29 @@ def test_merge_keeps_latest_version_whatever_the_arrival_order(spark):
     assert got == {("SENTINEL", 7), ("NONSENTINEL", 1)}
 
 
+def test_a_batch_stopped_anywhere_is_put_right_by_its_replay(spark, monkeypatch):
+    root, w = tempfile.mkdtemp(prefix="immunage-stream-"), dt.date(2020, 1, 6)
+
+    def batch(*rows):
+        return spark.createDataFrame([report(c, w, site, dt.datetime(2020, 2, day), n) for c, site, day, n in rows], FLU_REPORTS)
+
+    first = batch(("001", "SENTINEL", 1, 5), ("001", "NONSENTINEL", 1, 1), ("BBB", "SENTINEL", 9, 3))
+    surveillance_stream.merge_batch(spark, first, root)
+    untouched = sorted(os.listdir(f"{root}/latest/country_code=BBB"))
+    second = batch(("001", "SENTINEL", 2, 7), ("CCC", "SENTINEL", 1, 4))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(surveillance_stream, "weekly_totals", lambda rows: (_ for _ in ()).throw(RuntimeError("stopped")))
+        surveillance_stream.merge_batch(spark, second, root)  # between its two tables
+    for _ in range(2):
+        surveillance_stream.merge_batch(spark, second, root)
+    surveillance_stream.merge_batch(spark, first, root)  # older rows change nothing
+    got = {r["country_code"]: (r["ah3"], r["n_sources"]) for r in surveillance_stream.read_totals(spark, root).collect()}
+    assert got == {"001": (8, 2), "BBB": (3, 1), "CCC": (4, 1)}
+    surveillance_stream.merge_batch(spark, second, root)
+    assert len(untouched) == len(os.listdir(f"{root}/latest/country_code=BBB"))
+    assert surveillance_stream.read_latest(spark, root).count() == 4
+
+
 def test_stopped_build_resumes_to_the_same_panel(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     name = f"resume-{os.getpid()}"
