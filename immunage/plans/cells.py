@@ -10,6 +10,8 @@ the donor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +84,12 @@ def donor_attributes(cells: DataFrame) -> DataFrame:
     counts = donor_cell_counts(cells)
     firsts = donor_first_attributes(cells).withColumnRenamed("donor_id", "__donor")
     joined = counts.join(firsts, counts["donor_id"].eqNullSafe(firsts["__donor"]))
-    return joined.select("donor_id", F.col("project_text").alias("project"),
+    return parsed_attributes(joined)
+
+
+def parsed_attributes(donors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Donors with their first recorded texts as values, and the ratio of their counts."""
+    return donors.select(*keys, "donor_id", F.col("project_text").alias("project"),
                          lenient_date("create_date_text").alias("create_date"),
                          lenient_double("age_text").alias("age_num"),
                          sex_code("sex_text").alias("sex_code"),
@@ -102,17 +109,20 @@ def donor_profile(cells: DataFrame, fit_limit: float = RATIO_FIT_LIMIT) -> DataF
     return with_ratio_z(donor_attributes(cells), fit_limit)
 
 
-def project_anchors(donors: DataFrame) -> DataFrame:
-    """Per project: date of its lowest dated donor, mean donor ratio, donors, mean age, z-score."""
+def project_anchors(donors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per project: date of its lowest dated donor, mean donor ratio, donors, mean age, z-score.
+
+    ``keys`` set several tables of donors apart, each with projects and a standardisation of its own.
+    """
     projects = (donors.filter(F.col("project").isNotNull())
-                .groupBy("project")
+                .groupBy(*keys, "project")
                 .agg(F.min_by(F.col("create_date"),
                               F.when(F.col("create_date").isNotNull(), F.col("donor_id"))).alias("create_date"),
                      F.avg("bt_ratio").alias("zcells_raw"),
                      F.count(F.lit(1)).alias("n_donors"),
                      F.avg("age_num").alias("mean_age")))
-    return zscore(projects, "zcells_raw", "zcells").select(
-        "project", "create_date", "zcells_raw", "n_donors", "mean_age", "zcells")
+    return zscore(projects, "zcells_raw", "zcells", keys).select(
+        *keys, "project", "create_date", "zcells_raw", "n_donors", "mean_age", "zcells")
 
 
 def composite_index(anchors: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -126,15 +136,15 @@ def composite_index(anchors: DataFrame, baselines: DataFrame) -> DataFrame:
     return zscore(summed, "__sum", "anchor_value").drop("__sum")
 
 
-def weekly_index(anchors: DataFrame) -> DataFrame:
+def weekly_index(anchors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Anchors interpolated linearly onto every Monday between the first and last dated anchor.
 
     The index adds the repertoire and expression baselines to the cell component and
     standardises the sum over the same anchors; the baselines are population constants, so they
     cancel and each anchor's value is its ``zcells``.  Undated anchors only enter the z-score.
     """
-    grid = weekly_grid(anchors, "create_date")
-    return interpolate_asof(anchors, grid, "create_date", "zcells", tiebreak=["project"],
+    grid = weekly_grid(anchors, "create_date", keys)
+    return interpolate_asof(anchors, grid, "create_date", "zcells", tiebreak=["project"], keys=keys,
                             out="age_index")
 
 

@@ -23,6 +23,7 @@ ORACLE_SQL = {
     "expression_batch_correction": expression.BATCH_CORRECTION_SQL,
     "surveillance_latest_revisions": surveillance.LATEST_REVISIONS_SQL,
     "weekly_surveillance_totals": surveillance.WEEKLY_TOTALS_SQL,
+    "surveillance_reporting_delay": surveillance.REPORTING_DELAY_SQL,
     "surveillance_coverage": surveillance.COVERAGE_SQL,
     "surveillance_descriptives": surveillance.SURVEILLANCE_DESCRIPTIVES_SQL,
     "ve_report_line_classes": ve.LINE_CLASSES_SQL,

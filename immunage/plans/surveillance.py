@@ -8,9 +8,10 @@ on input that adds older versions, gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from immunage.operators.normalize import join_back
 from immunage.operators.stats import describe
 from immunage.sources.schemas import FLU_REPORTS, SURVEILLANCE_COUNTS
 from immunage.sources.stages import StageStore, store_for
@@ -85,10 +86,52 @@ def broken_rules() -> Column:
     return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
 
 
+def reporting_delay(reports: DataFrame, weeks: int = 52) -> DataFrame:
+    """Per country and delay: how much of the finally reported H3 detections was known so many weeks after the start.
+
+    Each version of a report changes what is known from one delay on, and a report leaves where the table ends before
+    its cut-off.  Summing these changes over the delays gives every count, so no report is copied for each delay.
+    """
+    week_us = 7 * 86_400_000_000
+    start = F.unix_micros(F.col("iso_weekstartdate").cast("timestamp"))
+    at, end = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("report_ts", "end"))
+    versions = reports.select(*REVISION_KEY, "report_ts", F.coalesce("ah3", F.lit(0)).alias("ah3")).distinct()
+    by_time = Window.partitionBy(*REVISION_KEY).orderBy("report_ts")
+    known = join_back(versions, reports.agg(F.max("report_ts").alias("end"))).select(
+        "country_code", "ah3", F.greatest(F.floor((at - start) / week_us) + 1, F.lit(1)).alias("since"),
+        (F.floor((end - start) / week_us) + 1).alias("until"), F.lag("ah3").over(by_time).alias("before"),
+        F.lead("ah3").over(by_time).isNull().alias("final"))
+
+    def change(delay: Column, sign: int, final: bool) -> Column:
+        none = F.lit(0)
+        reported = (none, none) if final else (F.when(F.col("before").isNull(), sign).otherwise(0),
+                                               sign * (F.col("ah3") - F.coalesce("before", none)))
+        counted = (F.lit(sign), sign * F.col("ah3")) if final else (none, none)
+        values = dict(zip(("n_reports", "final_ah3", "n_published", "known_ah3"), (*counted, *reported)))
+        return F.struct(delay.cast("int").alias("delay_weeks"), *[v.cast("long").alias(n) for n, v in values.items()])
+
+    counted, seen = F.col("final") & (F.col("until") > 1), F.col("since") < F.col("until")
+    changes = F.array(F.when(counted, change(F.lit(1), 1, True)), F.when(counted, change(F.col("until"), -1, True)),
+                      F.when(seen, change(F.col("since"), 1, False)), F.when(seen, change(F.col("until"), -1, False)))
+    names = ("n_reports", "n_published", "known_ah3", "final_ah3")
+    sums = known.select("country_code", F.inline(F.array_compact(changes))).where(F.col("delay_weeks") <= weeks).groupBy(
+        "country_code", "delay_weeks").agg(*[F.sum(n).alias(n) for n in names])
+    grid = sums.select("country_code").distinct().select("country_code", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("delay_weeks"))
+    so_far = Window.partitionBy("country_code").orderBy("delay_weeks").rowsBetween(Window.unboundedPreceding, 0)
+    totals = grid.join(sums, ["country_code", "delay_weeks"], "left").select("country_code", "delay_weeks", *[
+        F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in names])
+    return totals.where("n_reports > 0").withColumn("completeness", F.try_divide("known_ah3", "final_ah3"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Named jobs
 
 
+def surveillance_reporting_delay(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Per country and number of weeks: the share of finally reported H3 detections already published by then."""
+    return reporting_delay(read_table(spark, data_dir, "flu_reports"))
+
+
 def surveillance_latest_revisions(spark: SparkSession, data_dir: str, store: StageStore | None = None,
                                   table_root: str | None = None) -> DataFrame:
     """Merge the reports into the latest-version surveillance table and return it.
@@ -176,6 +219,21 @@ broken AS (
 SELECT country_code, iso_weekstartdate, origin_source, rule, report_ts FROM broken
 """
 
+REPORTING_DELAY_SQL = f"""
+WITH l AS ({LATEST_REVISIONS_SQL}), t AS (SELECT max(report_ts) AS latest FROM flu_reports),
+g AS (SELECT l.*, d, iso_weekstartdate::TIMESTAMP + to_days(CAST(7 * d AS INTEGER)) AS cut
+      FROM l, (SELECT unnest(range(1, 53)) AS d)),
+k AS (SELECT g.country_code, g.d, g.iso_weekstartdate, g.origin_source, coalesce(any_value(g.ah3), 0) AS final,
+             count(f.report_ts) > 0 AS published, coalesce(arg_max(coalesce(f.ah3, 0), f.report_ts), 0) AS known
+      FROM g JOIN t ON g.cut <= t.latest
+      LEFT JOIN flu_reports f ON f.country_code = g.country_code AND f.iso_weekstartdate = g.iso_weekstartdate
+                             AND f.origin_source = g.origin_source AND f.report_ts < g.cut
+      GROUP BY g.country_code, g.d, g.iso_weekstartdate, g.origin_source)
+SELECT country_code, d::INTEGER AS delay_weeks, count(*) AS n_reports, count_if(published)::BIGINT AS n_published,
+       sum(known)::BIGINT AS known_ah3, sum(final)::BIGINT AS final_ah3, sum(known) / nullif(sum(final), 0) AS completeness
+FROM k GROUP BY country_code, d
+"""
+
 WEEKLY_TOTALS_SQL = f"""
 SELECT country_code, iso_weekstartdate AS week_date,
        coalesce(sum(ah3), 0)::BIGINT AS ah3, coalesce(sum(spec_processed_nb), 0)::BIGINT AS spec_processed_nb,

@@ -26,6 +26,7 @@ KEYS = {
     "expression_batch_correction": ["sample_id"],
     "surveillance_latest_revisions": ["country_code", "iso_weekstartdate", "origin_source"],
     "weekly_surveillance_totals": ["country_code", "week_date"],
+    "surveillance_reporting_delay": ["country_code", "delay_weeks"],
     "surveillance_coverage": ["country_code"],
     "surveillance_descriptives": ["country_code"],
     "ve_report_line_classes": ["report_id", "line_no"],
