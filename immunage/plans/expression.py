@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from immunage.functions.parsing import lenient_double
 from immunage.operators.batch import Persist, combat, keep_lazy
+from immunage.operators.components import principal_components
 from immunage.operators.normalize import join_back, zscore
 from immunage.sources.stages import StageStore, store_for
 from immunage.sources.tables import read_table
@@ -32,8 +33,8 @@ def blood_samples(attrs: DataFrame, tissue: str = BLOOD, min_rin: float = MIN_RI
             .select("sampid", "smrin", F.coalesce(F.col("smcenter"), F.lit("unknown")).alias("batch")))
 
 
-def matched_lines(rows: DataFrame, panel: DataFrame, limit: int = GENE_LIMIT) -> DataFrame:
-    """The first ``limit`` gene lines (by line number) whose id or symbol is a variable gene.
+def matched_lines(rows: DataFrame, panel: DataFrame, limit: int | None = GENE_LIMIT) -> DataFrame:
+    """The first ``limit`` gene lines (by line number) whose id or symbol is a variable gene, or all of them.
 
     Two equi semi-joins (id, symbol) replace an OR join, which would be a nested loop.
     """
@@ -43,7 +44,7 @@ def matched_lines(rows: DataFrame, panel: DataFrame, limit: int = GENE_LIMIT) ->
     by_symbol = lines.join(genes, lines["gene_symbol"] == genes["name"], "left_semi")
     # every block lists the same genes in the same order: a keys-only distinct folds the blocks
     matched = by_id.unionByName(by_symbol).distinct()
-    top = matched.orderBy("line_no").limit(limit)
+    top = matched.orderBy("line_no").limit(limit) if limit else matched
     return top.select("line_no", "gene_id", "gene_symbol",
                       F.row_number().over(Window.orderBy("line_no")).cast("int").alias("gene_rank"))
 
@@ -157,6 +158,38 @@ def expression_sample_scores(spark: SparkSession, data_dir: str, store: StageSto
     return store.stage("expression_sample_scores", build)
 
 
+def expression_batch_components(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Leading principal components of the variable genes' expression, and how much of each lies between batches.
+
+    Every sample's scores are written to the stage ``component_scores``.
+    """
+    store = store_for(spark, "expression_batch_components", store)
+    rows, header = read_table(spark, data_dir, "tpm_rows"), read_table(spark, data_dir, "tpm_header")
+    genes = store.stage("variable_gene_lines", lambda: matched_lines(rows, read_table(spark, data_dir, "gene_panel"), None))
+    samples = blood_samples(read_table(spark, data_dir, "sample_attrs")).join(
+        header.select(F.col("sample_id").alias("sampid")), "sampid", "left_semi").select(F.col("sampid").alias("sample_id"), "batch")
+    return batch_components(store, rows, header, samples, genes)
+
+
+def batch_components(store: StageStore, rows: DataFrame, header: DataFrame, samples: DataFrame, genes: DataFrame) -> DataFrame:
+    """Components of log expression over ``samples`` (sample_id, batch), with the part of their variance between batches."""
+    # the annotated panel bounds the number of genes
+    kept = rows.join(F.broadcast(genes.select("line_no", F.col("gene_rank").alias("feature"))), "line_no")
+    values = pick_columns(kept, header.join(samples, "sample_id", "left_semi"), keep=("feature",)).groupBy("sample_id", "feature").agg(
+        F.log2(F.greatest(F.coalesce(F.sum("tpm"), F.lit(0.0)), F.lit(0.0)) + 1).alias("value"))
+    vectors = store.stage("sample_vectors", lambda: samples.join(values.groupBy("sample_id").agg(
+        F.collect_list(F.struct((F.col("feature") - 1).alias("at"), "value")).alias("values")), "sample_id", "left"))
+    n_genes = genes.count()
+    shares, scored = principal_components(vectors, "values", n_genes)
+    scores = store.stage("component_scores", lambda: scored.select(
+        "sample_id", "batch", F.posexplode("scores").alias("component", "score")).withColumn("component", F.col("component") + 1))
+    batches = scores.groupBy("component", "batch").agg(F.count("*").alias("n"), F.sum("score").alias("sum"), F.sum(F.col("score") ** 2).alias("squares"))
+    found = batches.groupBy("component").agg(
+        (F.sum(F.col("sum") ** 2 / F.col("n")) / F.sum("squares")).alias("batch_share"), F.sum("n").alias("n_samples"))
+    known = store.spark.createDataFrame([(i, share) for i, share in enumerate(shares, 1)], "component int, variance_share double")
+    return known.join(found, "component").select("component", "variance_share", "batch_share", "n_samples", F.lit(n_genes).cast("bigint").alias("n_genes"))
+
+
 def expression_batch_sizes(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
     return batch_sizes(expression_sample_scores(spark, data_dir, store))
 

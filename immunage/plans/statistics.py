@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from immunage.operators import stats
 from immunage.operators.normalize import spread
 from immunage.operators.periods import find_periods
+from immunage.operators.rates import seasonal_association
 from immunage.operators.timeseries import interpolate_asof, weekly_grid
 from immunage.plans.cells import PROJECT_ANCHORS_SQL, WEEKLY_INDEX_SQL, project_cell_anchors, weekly_immune_index
 from immunage.plans.panel import WEEKLY_PANEL_SQL, season_ve_comparison, weekly_panel
@@ -119,6 +120,12 @@ def index_surveillance_shift_test(spark: SparkSession, data_dir: str, store: Sta
     return stats.shift_tests(panel, "age_index", "ah3", "time_idx", keys=COUNTRY)
 
 
+def index_h3_seasonal_association(spark: SparkSession, data_dir: str, store: StageStore | None = None) -> DataFrame:
+    """Per country: does the index go with H3 detections, given the season and the number of specimens?"""
+    panel = weekly_panel(spark, data_dir, store_for(spark, "index_h3_seasonal_association", store))
+    return seasonal_association(panel, "ah3", "spec_processed_nb", "age_index", "week_date", COUNTRY)
+
+
 def index_surveillance_cross_correlation(spark: SparkSession, data_dir: str,
                                          store: StageStore | None = None) -> DataFrame:
     panel = weekly_panel(spark, data_dir, store_for(spark, "index_surveillance_cross_correlation", store))
