@@ -18,34 +18,35 @@ from immunage.sources.tables import path_exists, read_table
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 #: Size of a day's summary (KLL sketch, about 25 KB): ranks are off by 0.4 % of the cells, with rare exceptions.
 SKETCH = 1000
-SUMMARY = "n_day bigint, sketch binary, arrival_day date"
+SUMMARY = "arrival_day date, last_arrival timestamp_ntz, n_day bigint, sketch binary"
 
 
 def summarise_days(cells: DataFrame) -> DataFrame:
     """Per arrival day: distinct cells and a mergeable summary of their depths."""
-    known = cells.select("obs_pos", F.to_date("ingested_at").alias("arrival_day"), F.col("total_counts").cast("long")).distinct()
-    return known.groupBy("arrival_day").agg(F.count("*").alias("n_day"),
-                                            F.kll_sketch_agg_bigint("total_counts", SKETCH).alias("sketch"))
+    known = cells.select("obs_pos", "ingested_at", F.col("total_counts").cast("long")).distinct()
+    return known.groupBy(F.to_date("ingested_at").alias("arrival_day")).agg(
+        F.max("ingested_at").alias("last_arrival"), F.count("*").alias("n_day"),
+        F.kll_sketch_agg_bigint("total_counts", SKETCH).alias("sketch"))
 
 
 def add_days(cells: DataFrame, table: str) -> DataFrame:
-    """The table of daily summaries at ``table``, after adding the days that it lacks.
+    """The table of daily summaries at ``table``, after adding the cells that arrived since its last one.
 
-    Only cells that arrived on its last day or later are read, since that day may not have been over.
+    Earlier cells aren't read again: a day that goes on after it was summarised gets a second row.
     """
     spark = cells.sparkSession
     if path_exists(spark, table):
-        last = spark.read.schema(SUMMARY).parquet(table).agg(F.max("arrival_day")).first()[0]
-        cells = cells.where(F.col("ingested_at") >= F.lit(last).cast("timestamp_ntz")) if last else cells
-    (summarise_days(cells).repartition("arrival_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("arrival_day").parquet(table))
+        last = spark.read.schema(SUMMARY).parquet(table).agg(F.max("last_arrival")).first()[0]
+        cells = cells.where(F.col("ingested_at") > F.lit(last).cast("timestamp_ntz")) if last else cells
+    summarise_days(cells).write.mode("append").parquet(table)
     return spark.read.schema(SUMMARY).parquet(table)
 
 
 def running_quantiles(summaries: DataFrame) -> DataFrame:
     """Per day: cells so far and quantiles of their depths, from the summaries of all days up to it (one small row each)."""
     so_far = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, 0)
-    merged = summaries.select("arrival_day", "n_day", F.sum("n_day").over(so_far).alias("n_total"),
+    days = summaries.groupBy("arrival_day").agg(F.sum("n_day").alias("n_day"), F.kll_merge_agg_bigint("sketch", SKETCH).alias("sketch"))
+    merged = days.select("arrival_day", "n_day", F.sum("n_day").over(so_far).alias("n_total"),
                               F.kll_merge_agg_bigint("sketch", SKETCH).over(so_far).alias("sketch"))
     return merged.select("arrival_day", "n_day", "n_total", *[
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("double").alias(name) for name, q in QUANTILES.items()])

@@ -39,14 +39,14 @@ def test_planted_periods_are_found_for_each_series(spark):
 
 def test_summaries_of_days_merge_within_the_stated_error_and_old_cells_are_not_read_again(spark):
     rng = np.random.default_rng(1)
-    rows = [(i, int(rng.lognormal(8, 1)) if i % 5 else 77, dt.datetime(2024, 1, 1 + i % 4, 23, 59)) for i in range(20_000)]
+    rows = [(i, int(rng.lognormal(8, 1)) if i % 5 else 77, dt.datetime(2024, 1, 1 + i % 4, i % 24)) for i in range(20_000)]
     rows += rows[:500]  # copies
     names = CELL_OBS.fieldNames()
     table = spark.createDataFrame([tuple({"obs_pos": p, "total_counts": c, "ingested_at": t}.get(n) for n in names)
                                    for p, c, t in rows], CELL_OBS)
     folder = f"{tempfile.mkdtemp(prefix='immunage-depth-')}/days"
-    depth.add_days(table.where("ingested_at < timestamp_ntz'2024-01-03'"), folder)
-    # the first two days' cells are gone; the table still has their summaries
+    depth.add_days(table.where("ingested_at < timestamp_ntz'2024-01-02 12:00:00'"), folder)
+    # the first day's cells are gone; the table still has their summary, and the second day goes on
     got = depth.running_quantiles(depth.add_days(table.where("ingested_at >= timestamp_ntz'2024-01-02'"), folder)).collect()
     assert [r["arrival_day"].day for r in sorted(got)] == [1, 2, 3, 4]
     for row in got:
