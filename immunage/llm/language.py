@@ -12,6 +12,7 @@ the prototypes, one vector per language, pass through the driver.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from immunage.llm.common import text_slices
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as fractions and raised digits, which Python counts as parts of words but are no letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBERS}]+")
 DIMENSIONS = 1024
 GRAM = 3
 #: N-grams whose vectors are held at once.

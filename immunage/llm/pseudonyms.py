@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data.
 
-Card numbers, phone numbers, addresses of machines and people, social security numbers and dates are
+Card and account numbers, phone numbers, addresses of machines and people, social security numbers and dates are
 found by form and validated (checksum, number ranges, calendar).  Each is replaced by another valid
 value of the same form, chosen by a keyed permutation: a Feistel network over the numbers of that
 form, walked on until it gives a valid value.  Equal values get equal pseudonyms in every document, so
@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b, shake_128
+from ipaddress import IPv6Address
 from math import isqrt
 
 import pyarrow as pa
@@ -63,9 +65,17 @@ def card(text: str, key: bytes) -> str | None:
 
 
 def phone(text: str, key: bytes) -> str | None:
+    """Another number, with area and exchange codes that exist (2 to 9 first) exactly if those of ``text`` do."""
+    def valid(number: str) -> bool:
+        return number[0] > "1" and number[3] > "1"
+
     digits = re.sub(r"\D", "", text)
-    national = digits[-10:]
-    return refill(text, f"{digits[:-10]}{permuted(int(national), 10 ** 10, key, 'phone'):010}")
+    fresh = given = digits[-10:]
+    if not valid(given) and not re.search("[+(.-]", text):
+        return None  # a plain number of ten digits
+    while fresh == given or valid(fresh) != valid(given):
+        fresh = f"{permuted(int(fresh), 10 ** 10, key, 'phone'):010}"
+    return refill(text, digits[:-10] + fresh)
 
 
 def social_security(text: str, key: bytes) -> str | None:
@@ -90,20 +100,47 @@ def machine(text: str, key: bytes) -> str | None:
     return ".".join(map(str, number.to_bytes(4, "big")))
 
 
-def email(text: str, key: bytes) -> str | None:
-    name, _, host = text.rpartition("@")
-    number, size = 0, 1
-    kinds = [10 if c.isdigit() else 26 for c in name if c.isascii() and c.isalnum()]
-    for c, kind in zip((c for c in name.lower() if c.isascii() and c.isalnum()), kinds):
-        number = number * kind + (int(c) if kind == 10 else ord(c) - ord("a"))
-        size *= kind
-    if size == 1:
-        return None
-    number, fresh = permuted(number, size, key, f"email:{''.join('d' if k == 10 else 'a' for k in kinds)}"), []
+def mixed(characters: str, key: bytes, form: str) -> str:
+    """Other lower-case letters and digits, in the places where ``characters`` has letters and digits."""
+    number, size, kinds = 0, 1, [10 if c.isdigit() else 26 for c in characters]
+    for c, kind in zip(characters.lower(), kinds):
+        number, size = number * kind + (int(c) if kind == 10 else ord(c) - ord("a")), size * kind
+    number, fresh = permuted(number, size, key, f"{form}:{''.join('d' if k == 10 else 'a' for k in kinds)}"), []
     for kind in reversed(kinds):
         number, rest = divmod(number, kind)
         fresh.append(str(rest) if kind == 10 else chr(ord("a") + rest))
-    return f"{refill(name, ''.join(reversed(fresh)))}@{host}"
+    return "".join(reversed(fresh))
+
+
+def email(text: str, key: bytes) -> str | None:
+    name, _, host = text.rpartition("@")
+    characters = "".join(c for c in name if c.isascii() and c.isalnum())
+    return f"{refill(name, mixed(characters, key, 'email'))}@{host}" if characters else None
+
+
+def account(text: str, key: bytes) -> str | None:
+    """Another bank account (IBAN) of the same country, with its own check digits."""
+    plain = text.replace(" ", "")
+
+    def rest(body: str) -> int:  # letters count as 10 to 35
+        return int("".join(str(int(c, 36)) for c in body)) % 97
+
+    if rest(plain[4:] + plain[:4]) != 1:
+        return None
+    body = mixed(plain[4:], key, "account").upper()
+    return refill(text, f"{plain[:2]}{98 - rest(body + plain[:2] + '00'):02}{body}")
+
+
+def machine6(text: str, key: bytes) -> str | None:
+    """Another IPv6 address, written in groups of the same lengths."""
+    try:
+        IPv6Address(text)
+    except ValueError:
+        return None
+    digits = text.replace(":", "")
+    if not digits.strip("0") or digits == "0" * (len(digits) - 1) + "1":
+        return None  # the machine itself or any machine
+    return refill(text, f"{permuted(int(digits, 16), 16 ** len(digits), key, 'ip6'):0{len(digits)}x}")
 
 
 def date(text: str, key: bytes) -> str | None:
@@ -114,7 +151,7 @@ def date(text: str, key: bytes) -> str | None:
         except ValueError:
             return None
 
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
+    form = f"%Y{text[4]}%m{text[4]}%d" if text[4] in "-/" else f"%d{text[2]}%m{text[2]}%Y"
     day, month_first = read(form), False
     if day is None and text[2] == "/":
         form, month_first = "%m/%d/%Y", True
@@ -141,11 +178,14 @@ FORMS = (
     Form("email", "@", re.compile(r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.ASCII),
          email),
     Form("phone", "", re.compile(r"(?:\+\d{1,2} ?)?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)|"
-                                 r"(?<![\w.+-])(?:\+\d{1,2}[ .-]?)?\d{3}[.-]\d{3}[.-]\d{4}(?!\w)", re.ASCII), phone),
+                                 r"(?<![\w.+-])(?:\+\d{1,2}[ .-]?)?\d{3}(?:[.-]\d{3}[.-]|(?P<gap> ?)\d{3}(?P=gap))\d{4}(?![\w-]|[ .]\d)", re.ASCII), phone),
+    Form("account", "", re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)", re.ASCII),
+         account),
     CARD,
     Form("ssn", "-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", re.ASCII), social_security),
     Form("ip", ".", re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", re.ASCII), machine),
-    Form("date", "", re.compile(r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4})(?![\w-])", re.ASCII), date),
+    Form("ip6", ":", re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", re.ASCII), machine6),
+    Form("date", "", re.compile(r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}([./])\d{2}\1\d{4})(?![\w-])", re.ASCII), date),
 )
 DIGITS = re.compile("[0-9]")
 #: How cards are written in groups, by the digits that issuers begin with; keeps lists of years or amounts
@@ -171,6 +211,12 @@ class Pseudonyms(dict):
         return fresh
 
 
+def free(spans: list[tuple], start: int, end: int) -> bool:
+    """True if nothing in the sorted and separate ``spans`` (start, end, ...) overlaps the place."""
+    at = bisect_left(spans, (end,))
+    return not at or spans[at - 1][1] <= start
+
+
 def card_runs(text: str, start: int, known: Pseudonyms) -> list[tuple[int, int, str]]:
     """Cards within a run of digits and separators: the run whole, else stretches of whole groups of digits.
 
@@ -190,9 +236,9 @@ def card_runs(text: str, start: int, known: Pseudonyms) -> list[tuple[int, int,
                     and (fresh := known[CARD, text[a:b]])):
                 valid.append((a, b, fresh))
     chosen: list[tuple[int, int, str]] = []
-    for a, b, fresh in sorted(valid, key=rank):
-        if not any(a < end and begin < b for begin, end, _ in chosen):
-            chosen.append((a, b, fresh))
+    for stretch in sorted(valid, key=rank):
+        if free(chosen, *stretch[:2]):
+            insort(chosen, stretch)
     return [(start + a, start + b, fresh) for a, b, fresh in chosen]
 
 
@@ -204,16 +250,17 @@ def pseudonymised(text: str, known: Pseudonyms) -> tuple[str, list[dict]]:
     for form in FORMS:
         if form.mark not in text:
             continue
+        own: list[tuple[int, int, str, str]] = []
         for m in form.pattern.finditer(text):
             fresh = (card_runs(m[0], m.start(), known) if form is CARD
                      else [(*m.span(), new)] if (new := known[form, m[0]]) else [])
-            found.extend((a, b, form.name, new) for a, b, new in fresh
-                         if not any(a < end and start < b for start, end, _, _ in found))
+            own.extend((a, b, form.name, new) for a, b, new in fresh if free(found, a, b))
+        found = sorted(found + own)  # matches of one form are apart
     out, at = [], 0
-    for start, end, _, new in sorted(found):
+    for start, end, _, new in found:
         out += [text[at:start], new]
         at = end
-    return "".join(out) + text[at:], [{"kind": k, "start": a, "end": b} for a, b, k, _ in sorted(found)]
+    return "".join(out) + text[at:], [{"kind": k, "start": a, "end": b} for a, b, k, _ in found]
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -5,15 +5,15 @@ corpus: a value that many owners or many documents hold is a copied example, a v
 in a few documents, with the variety of a generated key, looks like a live credential.  Only hashes of
 values are counted, once for each document, so a key pasted everywhere is spread over all tasks.
 
-Everything is a DataFrame expression.  The place of a match follows from the lengths of the parts
-between matches.
+Everything is a DataFrame expression.  The place of a match is the sum of the lengths of all matches before it and
+the parts between them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immunage.sources.stages import StageStore
@@ -41,39 +41,40 @@ OWNED = Kind("owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_
 
 
 def matches(text: Column, kind: Kind) -> Column:
-    """All leftmost non-overlapping matches: array of (kind, start, end, value), in code points.
-
-    ``end`` is exclusive.  Matches whose value is shorter than the kind's least length are left out.
-    """
+    """All leftmost non-overlapping matches: array of (kind, value, gap, hit), where ``gap`` is the number of code points
+    since the match before and ``hit`` that of the match."""
     pattern = F.lit(kind.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(kind.group))
-    between = F.split(text, kind.pattern, -1)
-    lengths = F.transform(F.arrays_zip(between.alias("gap"), found.alias("hit")), lambda part: F.struct(
-        F.length(part["gap"]).alias("gap"), F.coalesce(F.length(part["hit"]), F.lit(0)).alias("hit")))
-    ends = F.aggregate(
-        lengths, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")),
-        lambda done, part: F.struct(
-            (done["at"] + part["gap"] + part["hit"]).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + part["gap"]).alias("start"),
-                (done["at"] + part["gap"] + part["hit"]).alias("end")))).alias("spans")),
-        lambda done: done["spans"])
-    rows = F.transform(F.arrays_zip(F.slice(ends, 1, F.size(found)).alias("span"), values.alias("value")),
-                       lambda row: F.struct(F.lit(kind.name).alias("kind"), row["span"]["start"].alias("start"),
-                                            row["span"]["end"].alias("end"), row["value"].alias("value")))
-    kept = F.filter(rows, lambda row: F.length(row["value"]) >= kind.least)
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    return F.when(text.rlike(kind.hint or kind.pattern), kept).otherwise(none)
+    parts = F.slice(F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("hit"), values.alias("value")), 1, F.size(found))
+    rows = F.transform(parts, lambda part: F.struct(F.lit(kind.name).alias("kind"), part["value"].alias("value"),
+                                                    F.length(part["gap"]).alias("gap"), F.length(part["hit"]).alias("hit")))
+    none = F.array().cast("array<struct<kind:string,value:string,gap:int,hit:int>>")
+    return F.when(text.rlike(kind.hint or kind.pattern), rows).otherwise(none)
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str) -> DataFrame:
-    """``row``, ``id``, ``owner`` and the ``base`` and ``other`` candidates of every document."""
+    """``row``, ``id``, ``owner`` and the ``parts`` (see ``matches``) of every document."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-        F.concat(*[matches(text, kind) for kind in BASE_KINDS]).alias("base"), matches(text, OWNED).alias("other"))
+        F.concat(*[matches(text, kind) for kind in (*BASE_KINDS, OWNED)]).alias("parts"))
+
+
+def placed(found: DataFrame) -> DataFrame:
+    """One row per candidate that is long enough, with its ``start`` and ``end`` (exclusive) in code points.
+
+    Places are running sums of the lengths before, so the work grows with the number of matches.
+    """
+    so_far = Window.partitionBy("row", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    each = found.where(F.size("parts") > 0).select("row", "id", "owner", F.posexplode("parts").alias("number", "part")).select(
+        "row", "id", "owner", "number", "part.*")
+    ends = each.withColumn("end", F.sum(F.col("gap") + F.col("hit")).over(so_far).cast("int"))
+    least = F.expr(" ".join(["CASE kind", *(f"WHEN '{k.name}' THEN {k.least}" for k in (*BASE_KINDS, OWNED)), "END"]))
+    return ends.where(F.length("value") >= least).select(
+        "row", "id", "owner", "kind", (F.col("end") - F.col("hit")).alias("start"), "end", "value",
+        F.sha2("value", 256).alias("value_hash"))
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -82,8 +83,7 @@ def ownership(candidates: DataFrame) -> DataFrame:
     Rows of one owner that repeat an id are one document; each row without an id is one.
     """
     document = F.struct("id", F.when(F.col("id").isNull(), F.col("row")).alias("row")).alias("document")
-    values = candidates.select(document, "owner", F.explode(F.array_distinct(F.transform(
-        F.concat("base", "other"), lambda c: F.sha2(c["value"], 256)))).alias("value_hash")).distinct()
+    values = candidates.select(document, "owner", "value_hash").distinct()
     return values.groupBy("value_hash", "owner").agg(F.count("*").alias("documents")).groupBy("value_hash").agg(
         F.sum("documents").alias("documents"), F.count("*").alias("owners"))
 
@@ -108,17 +108,15 @@ def scan_secrets(store: StageStore, docs: DataFrame, id_col: str = "doc_id", tex
     documents and that look generated) and ``live`` (how many secrets of both are held by so few).  Null texts count as empty and
     null owners as one owner; a text without candidates has empty arrays.
     """
-    found = store.stage("candidates", lambda: find_candidates(docs, id_col, text_col, owner_col))
-    some = F.size("base") + F.size("other") > 0
-    held = store.stage("ownership", lambda: ownership(found.where(some)))
-    each = found.where(some).select("row", F.explode(F.concat("base", "other")).alias("c")).withColumn(
-        "value_hash", F.sha2("c.value", 256))
+    found = store.stage("matches", lambda: find_candidates(docs, id_col, text_col, owner_col))
+    each = store.stage("candidates", lambda: placed(found))
+    held = store.stage("ownership", lambda: ownership(each))
     rare = (F.col("owners") <= most_owners) & (F.col("documents") <= most_documents)
     known = each.join(held, "value_hash").where(
-        (F.col("c.kind") != OWNED.name) | (rare & looks_generated(F.col("c.value"))))
-    secret = F.struct("c.start", F.expr(" ".join(
-        ["CASE c.kind", *(f"WHEN '{k.name}' THEN {i}" for i, k in enumerate((*BASE_KINDS, OWNED))), "END"])).alias("rank"),
-        "c.kind", "c.end", "c.value", "owners", "documents")
+        (F.col("kind") != OWNED.name) | (rare & looks_generated(F.col("value"))))
+    secret = F.struct("start", F.expr(" ".join(
+        ["CASE kind", *(f"WHEN '{k.name}' THEN {i}" for i, k in enumerate((*BASE_KINDS, OWNED))), "END"])).alias("rank"),
+        "kind", "end", "value", "owners", "documents")
     listed = known.groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     joined = found.select("row", "id").join(listed, "row", "left")
     none = F.array().cast(listed.schema["secrets"].dataType)

@@ -7,7 +7,7 @@ groups that fit somewhere have a home.  Unlinked documents then fill the shards
 differ by one at most.
 
 Only groups larger than a whole shard are cut into units, by a hash of the row.  The few large units get a
-shard with room for them first, and so do the last few that are left after the rounds.  Besides these, only
+shard with room for them first, and so do units that every shard has refused once no round places any more.  Besides these, only
 sums per shard and lot pass through the driver.  Rows are numbered with counts per bucket, so no task sorts
 a whole shard.
 """
@@ -25,7 +25,7 @@ from immunage.sources.stages import StageStore
 BUCKET_ROWS = 20_000
 #: A unit is large if it has more than this part of a shard's rows.
 LARGE = 1 / 8
-#: So many units at most are placed one by one after the rounds.
+#: So many refused units at most are placed one by one after the rounds.
 FEW = 1_000
 #: Lots that the units of a round are drawn in.
 LOTS = 1_000
@@ -82,7 +82,7 @@ def propagate(store: StageStore, units: DataFrame, free: list[int]) -> DataFrame
     large = F.col("rows") > max(1.0, LARGE * sum(free) / len(free))
     homes = [pack(units.where(large), free)]
     left, turn = units.where(~large), 0
-    while left.count() > FEW:
+    while left.count():
         # shards with few places are left to the end, else most units would aim at them in vain
         roomy = [shard for shard, places in enumerate(free) if 2 * places * len(free) >= sum(free)]
         choices = [F.when(F.col("rows") <= free[shard], F.struct(

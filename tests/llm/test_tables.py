@@ -77,9 +77,7 @@ def test_groups_that_fit_a_shard_stay_whole(make_docs, store):
     assert split_groups(sharding.deal_documents(store, make_docs(enumerate(texts))).collect()) == 0
 
 
-@pytest.mark.parametrize("few", [1000, 5])
-def test_groups_refused_by_a_full_shard_find_another(make_docs, store, monkeypatch, few):
-    monkeypatch.setattr(sharding, "FEW", few, raising=False)
+def test_groups_refused_by_a_full_shard_find_another(make_docs, store):
     texts = ["hot"] * 3200 + [f"group {i // 20}" for i in range(6000)] + [f"single {i}" for i in range(400)]
     got = sharding.deal_documents(store, make_docs(enumerate(texts))).collect()
     assert len(got) == len(texts) and set(Counter(r["shard"] for r in got).values()) == {600}
