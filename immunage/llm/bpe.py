@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Encoded pieces that a worker remembers, and the longest ones it does.
 MAX_PIECES, MAX_PIECE_CHARS = 200_000, 40
-#: Texts that are encoded at once.
-SLICE = 256
+#: Texts that are encoded at once, and new pieces that are joined for it.
+SLICE, TOGETHER = 256, 200
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -86,9 +86,17 @@ class PieceEncoder:
         missing = set().union(*cut) - self.known.keys()
         again = missing & self.older.keys()
         self.known.update((piece, self.older[piece]) for piece in again)
-        fresh = list(missing - again)
-        for piece, found in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False)):
-            self.known[piece] = array("I", found.ids).tobytes()
+        fresh = missing - again
+        # pieces that follow white space and end before it can be encoded as one text and taken apart again
+        inner = [piece for piece in fresh if piece[0] in SPACE and piece[-1] not in SPACE]
+        groups = [inner[at:at + TOGETHER] for at in range(0, len(inner), TOGETHER)] + [[p] for p in fresh.difference(inner)]
+        for group, found in zip(groups, self.tokenizer.encode_batch(list(map("".join, groups)), add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(piece.encode()) for piece in group])) + 1
+            packed, start = ids.tobytes(), 0
+            for piece, end in zip(group, ends.tolist()):
+                self.known[piece] = packed[4 * start:4 * end]
+                start = end
         out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         for piece in fresh:
             if len(piece) > MAX_PIECE_CHARS:
@@ -108,6 +116,12 @@ class PieceEncoder:
         return np.column_stack([character[starts] - 1, character[ends - 1]]).astype("<i4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> PieceEncoder:
+    """The encoder of this Python worker, which knows the pieces of its earlier tasks."""
+    return PieceEncoder(vocabulary)
+
+
 def with_tokens(spark: SparkSession, docs: DataFrame, text_col: str = "text", name: str = "tokens",
                 vocabulary: str | None = None) -> DataFrame:
     """``docs`` with a struct column ``name`` in place of the text, for the whole text.
@@ -121,7 +135,7 @@ def with_tokens(spark: SparkSession, docs: DataFrame, text_col: str = "text", na
     fields = {"n_tokens": pa.int64(), "ids": pa.binary(), "spans": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             at = 0
             for texts in text_slices(batch.column(0), SLICE):  # small batches, since ids and spans outgrow the texts
