@@ -49,11 +49,6 @@ def disease_flag(c) -> Column:
     return F.when(_col(c).isNull() | t.isin("", "nan", "hc"), F.lit(0)).otherwise(F.lit(1))
 
 
-def flag_label(c, label: str) -> Column:
-    """1 when the column equals ``label`` exactly (case and spaces matter), else 0; NULL is 0."""
-    return _col(c).eqNullSafe(F.lit(label)).cast("int")
-
-
 def ascii_lower(c) -> Column:
     """Lower-case only the ASCII letters, leaving other characters as written."""
     return F.translate(_col(c), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -128,14 +128,6 @@ def coefficient_table(spark, coef: np.ndarray, features: Sequence[str], length:
     return spark.createDataFrame(rows, "feature string, lag int, coefficient double")
 
 
-def predict_linear(windows: DataFrame, coef: np.ndarray, inputs: str = "inputs", out: str = "prediction") -> DataFrame:
-    """Linear prediction per window as a native expression over the flattened window."""
-    flat = F.flatten(F.col(inputs))
-    weights = F.array(*[F.lit(float(c)) for c in coef[:-1]])
-    dot = F.aggregate(F.zip_with(flat, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    return windows.withColumn(out, dot + F.lit(float(coef[-1])))
-
-
 def recursive_linear_forecast(last_rows: DataFrame, coef: np.ndarray, features: Sequence[str], order: str,
                               keys: Sequence[str], extra: Sequence[str] = (), steps: int = 12,
                               length: int = 12) -> DataFrame:

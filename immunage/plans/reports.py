@@ -59,7 +59,8 @@ def report_tables_export(spark: SparkSession, data_dir: str, store: StageStore |
     written = []
     for name, df in report_tables(spark, data_dir, store).items():
         path = store.path(f"report/{name}")
-        format_for_report(df).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-        n = spark.read.option("header", True).csv(path).count()
-        written.append((name, path, n))
+        # written first, so that one task only has to copy the finished rows
+        rows = store.stage(f"report_{name}", lambda df=df: format_for_report(df))
+        rows.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        written.append((name, path, rows.count()))
     return spark.createDataFrame(written, "table string, path string, n_rows bigint")
