@@ -26,7 +26,7 @@ from immunage.llm.common import text_slices
 SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Encoded pieces that a worker remembers, and the longest ones it does.
-MAX_PIECES, MAX_PIECE_CHARS = 200_000, 40
+MAX_PIECES, MAX_PIECE_CHARS = 100_000, 40
 #: Texts that are encoded at once, and new pieces that are joined for it.
 SLICE, TOGETHER = 256, 200
 
@@ -157,6 +157,7 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, ids_col: str = "ids", vo
 
     @F.arrow_udf("binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        worker_encoder.cache_clear()  # a worker that encoded before gives its memory back
         tokens = token_bytes(load_tokenizer(shared.value))
         for column in columns:
             out = [None if ids is None else b"".join([tokens[i] for i in memoryview(ids).cast("I")])
