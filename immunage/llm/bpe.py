@@ -122,6 +122,12 @@ def worker_encoder(vocabulary: str) -> PieceEncoder:
     return PieceEncoder(vocabulary)
 
 
+@lru_cache(maxsize=1)
+def worker_tokens(vocabulary: str) -> list[bytes]:
+    """The bytes of each token, read once for all tasks of this Python worker."""
+    return token_bytes(load_tokenizer(vocabulary))
+
+
 def with_tokens(spark: SparkSession, docs: DataFrame, text_col: str = "text", name: str = "tokens",
                 vocabulary: str | None = None) -> DataFrame:
     """``docs`` with a struct column ``name`` in place of the text, for the whole text.
@@ -158,7 +164,7 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, ids_col: str = "ids", vo
     @F.arrow_udf("binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         worker_encoder.cache_clear()  # a worker that encoded before gives its memory back
-        tokens = token_bytes(load_tokenizer(shared.value))
+        tokens = worker_tokens(shared.value)
         for column in columns:
             out = [None if ids is None else b"".join([tokens[i] for i in memoryview(ids).cast("I")])
                    for ids in (row.as_py() for row in column)]
