@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immunage.sources.stages import StageStore
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -33,13 +35,17 @@ def row_key(id_col: Column, text: Column) -> Column:
                        F.coalesce(F.length(text), F.lit(-1)))
 
 
-def keep_rows(docs: DataFrame, kept_keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` whose ``row_key`` is in ``kept_keys`` (column ``key``), once each.
+def keep_rows(store: StageStore, docs: DataFrame, judged: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` keeps (columns ``key``, see ``row_key``, and ``kept``), repeated rows once.
 
-    A merge join leaves the rows sorted by their key, so dropping repeated rows needs no second
-    exchange of the texts.
+    Only the keys of dropped and repeated rows are looked up.  While they are few enough for the planner to
+    broadcast, the texts stay where they are; a second look at ``docs`` picks one of each repeated row.
     """
     key = free_name(docs, "row_key")
+    marked = store.stage("marked_rows", lambda: judged.groupBy("key").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1").select(
+        F.col("key").alias(key), "kept"))
     keyed = docs.withColumn(key, row_key(F.col(id_col), F.col(text_col)))
-    wanted = kept_keys.select(F.col("key").alias(key)).hint("merge")
-    return keyed.join(wanted, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    once = keyed.join(marked.select(key), key, "left_anti")
+    repeated = keyed.join(marked.where("kept").select(key), key, "left_semi").dropDuplicates([key])
+    return once.unionByName(repeated).select(*docs.columns)

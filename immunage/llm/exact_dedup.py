@@ -61,7 +61,7 @@ def exact_copies(store: StageStore, docs: DataFrame, id_col: str = "doc_id", tex
 
     Texts are equal when identical after deleting ASCII white space; null counts as empty.
     Returns ``id``, ``keep_id``, ``group_size`` (long), ``kept`` (boolean), ``text_sha256`` of the
-    normalised text and ``key`` (see ``keep_rows``), one row per input row; an empty table gives an
+    normalised text and ``key`` (see ``row_key``), one row per input row; an empty table gives an
     empty one.  Rows that repeat an id and its text all carry ``kept``; ``drop_copies`` keeps one.
     Ids are numbers; columns of other names are ignored.
     """
@@ -77,4 +77,4 @@ def exact_copies(store: StageStore, docs: DataFrame, id_col: str = "doc_id", tex
 
 def drop_copies(store: StageStore, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, its columns unchanged."""
-    return keep_rows(docs, exact_copies(store, docs, id_col, text_col).where("kept"), id_col, text_col)
+    return keep_rows(store, docs, exact_copies(store, docs, id_col, text_col), id_col, text_col)

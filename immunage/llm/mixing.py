@@ -23,30 +23,10 @@ from immunage.sources.stages import StageStore
 
 LOG = logging.getLogger(__name__)
 
-#: Layouts that stand for a document's topic where it has no such column: marks looked for, in order.
-TOPIC_MARKS = {"licence": ("License", "Copyright"), "contact": ("@", "+1 ("), "table": (" | ",),
-               "markup": ("***", "###", "$$$", "&&&", "%%%")}
 
-
-def layout_topic(text: Column) -> Column:
-    """The first topic of ``TOPIC_MARKS`` that has a mark in the text, else ``prose``."""
-    topic = F.lit("prose")
-    for name, marks in reversed(TOPIC_MARKS.items()):
-        found = F.contains(text, F.lit(marks[0]))
-        for mark in marks[1:]:
-            found = found | F.contains(text, F.lit(mark))
-        topic = F.when(found, name).otherwise(topic)
-    return topic
-
-
-def document_dimensions(source: str = "source", lang: str = "lang", text: str = "text") -> dict[str, Column]:
-    """Source, language and topic of a document, the last by its layout."""
-    return {"source": F.col(source), "lang": F.col(lang), "topic": layout_topic(F.col(text))}
-
-
-def word_tokens(text: Column) -> Column:
-    """Number of words in the text, at least 1; null counts as empty."""
-    return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")), F.lit(1))
+def text_size(text: Column) -> Column:
+    """UTF-8 bytes of the text, at least 1: nearly proportional to its tokens in any language.  Null counts as empty."""
+    return F.greatest(F.octet_length(F.coalesce(text, F.lit(""))), F.lit(1))
 
 
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
@@ -101,17 +81,20 @@ def rake(store: StageStore, cells: DataFrame, targets: dict[str, DataFrame], kee
 
 
 def draw_mixture(store: StageStore, docs: DataFrame, dimensions: dict[str, Column], keep: float = 0.7,
-                 power: float = 0.9, id_col: str = "doc_id", text_col: str = "text", seed: int = 11) -> DataFrame:
+                 power: float = 0.9, id_col: str = "doc_id", text_col: str = "text", tokens: Column | None = None,
+                 seed: int = 11) -> DataFrame:
     """``docs`` with two more columns: ``chance`` of being drawn and ``drawn`` (boolean).
 
     ``dimensions`` names the expressions whose marginals are raked; null values form a value of their
-    own.  Rows that repeat an id are drawn alike.  An empty table stays empty.  Columns of ``docs`` that
+    own.  ``tokens`` gives a document's number of tokens; without it the size of its text stands for them.
+    Rows that repeat an id are drawn alike.  An empty table stays empty.  Columns of ``docs`` that
     are called ``chance`` or ``drawn`` are replaced.
     """
     inner = {name: free_name(docs, f"mix_{name}") for name in dimensions}
+    size = text_size(F.col(text_col)) if tokens is None else F.coalesce(tokens, F.lit(0))
     known = docs.withColumns({inner[n]: F.coalesce(c.cast("string"), F.lit("")) for n, c in dimensions.items()})
     cells = store.stage("cells", lambda: known.groupBy(*inner.values()).agg(
-        F.sum(word_tokens(F.col(text_col))).cast("double").alias("tokens")))
+        F.sum(size).cast("double").alias("tokens")))
     targets = {c: store.stage(f"target_{n}", lambda c=c: tempered_targets(cells, c, power)) for n, c in inner.items()}
     chances = rake(store, cells, targets, keep)
     number = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(2 ** 40)) / float(2 ** 40)

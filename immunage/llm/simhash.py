@@ -115,7 +115,7 @@ def near_copies(store: StageStore, docs: DataFrame, id_col: str = "doc_id", text
     """For every document, its fingerprint and its group of near-duplicates.
 
     Documents are linked when their fingerprints differ in at most ``radius`` bits.  Returns ``id``,
-    ``key`` (see ``keep_rows``), ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
+    ``key`` (see ``row_key``), ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the
     smallest id reachable over links; one row per input row, and none for an empty table.  Null and
     empty texts share fingerprint 0 and are linked like any others.
     """
@@ -137,4 +137,5 @@ def drop_near_copies(store: StageStore, docs: DataFrame, id_col: str = "doc_id",
                      shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, the one of the smallest id."""
     found = near_copies(store, docs, id_col, text_col, shingle, radius)
-    return keep_rows(docs, found.where(F.col("id").eqNullSafe(F.col("component_id"))), id_col, text_col)
+    judged = found.select("key", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return keep_rows(store, docs, judged, id_col, text_col)

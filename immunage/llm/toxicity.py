@@ -34,8 +34,6 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (5, 6, 7, 8)
 #: Bound of the labelled rows used in training (a fixed share by hash is taken beyond it).
 MAX_LABELLED = 200_000
-#: Bound of the lexicon.
-MAX_TERMS = 20_000
 #: Distinct words that a worker counts or remembers before it starts anew.
 MAX_HELD = 200_000
 
@@ -133,7 +131,10 @@ def log_odds(counts: DataFrame, clean_words: int, toxic_words: int, prior_words:
 
 def fit_lexicon(store: StageStore, labelled: DataFrame, least_uses: float = 5.0, least_errors: float = 2.5,
                 least_odds: float = 2.0, gap: float = 0.05) -> ToxicityModel:
-    """The terms that mark toxic texts; an empty lexicon if no text or only one class is labelled."""
+    """All terms that mark toxic texts; an empty lexicon if no text or only one class is labelled.
+
+    Their number is bounded by the words of the labelled toxic texts, each term needing ``least_uses`` of them.
+    """
     counts = store.stage("term_counts", lambda: term_counts(labelled))
     words = counts.where(~F.col("term").endswith("~")).agg(F.sum("clean"), F.sum("toxic")).first()
     if not words[0] or not words[1]:
@@ -141,8 +142,7 @@ def fit_lexicon(store: StageStore, labelled: DataFrame, least_uses: float = 5.0,
     scored = log_odds(counts, words[0], words[1]).where(
         (F.col("uses") >= least_uses) & (F.col("odds") >= least_odds)
         & (F.col("odds") >= least_errors * F.col("error")))
-    top = scored.orderBy((F.col("odds") / F.col("error")).desc(), "term").limit(MAX_TERMS).collect()
-    return ToxicityModel({row["term"]: row["odds"] for row in top}, -gap)
+    return ToxicityModel({row["term"]: row["odds"] for row in scored.select("term", "odds").collect()}, -gap)
 
 
 def maximal_segments(marks: list[tuple[int, float]], other: float) -> list[tuple[int, int, float]]:

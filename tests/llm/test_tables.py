@@ -40,10 +40,19 @@ def test_raking_goes_on_while_it_helps_and_reports_what_is_left(spark, store, ca
 
 def test_mixture_of_odd_and_empty_tables(make_docs, spark, store):
     docs = make_docs([*ODD_TEXTS, (30, "a", None, None)])
-    kept = mixing.keep_mixture(store, docs, mixing.document_dimensions(), keep=1.0, power=1.0)
+    dimensions = {name: F.col(name) for name in ("source", "lang")}
+    kept = mixing.keep_mixture(store, docs, dimensions, keep=1.0, power=1.0)
     assert kept.columns == docs.columns and kept.count() == len(ODD_TEXTS) + 1
     fresh = type(store).fresh(spark, "llm-tests")
-    assert mixing.keep_mixture(fresh, docs.limit(0), mixing.document_dimensions()).count() == 0
+    assert mixing.keep_mixture(fresh, docs.limit(0), dimensions).count() == 0
+
+
+def test_mixture_weighs_by_given_tokens(make_docs, store):
+    docs = make_docs([(i, "word", "en", "ab"[i % 2]) for i in range(4000)])
+    tokens = F.when(F.col("source") == "a", 9).otherwise(1)
+    got = mixing.draw_mixture(store, docs, {"source": F.col("source")}, keep=0.1, power=0.0, tokens=tokens).collect()
+    chance = {r["source"]: r["chance"] for r in got}
+    assert 9 * chance["a"] == pytest.approx(chance["b"]) == pytest.approx(0.5)
 
 
 @pytest.mark.parametrize("hot", [0, 300])
