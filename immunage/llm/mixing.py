@@ -6,8 +6,7 @@ the probability that each of its documents is drawn; it counts as 1 at most whil
 other cells make up for cells that are too small for their target.  Documents are drawn by a hash of
 their id: the draw is the same on every run and needs no sorting.
 
-All steps are DataFrame aggregations and joins.  The documents are read once to be counted and once
-to be drawn; only the cells are raked.
+All steps are DataFrame aggregations and joins; only the cells are raked.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immunage.llm.common import free_name
+from immunage.llm.common import free_name, keep_rows, row_key
+from immunage.llm.topics import with_topics, with_word_counts
 from immunage.sources.stages import StageStore
 
 LOG = logging.getLogger(__name__)
@@ -105,6 +105,24 @@ def draw_mixture(store: StageStore, docs: DataFrame, dimensions: dict[str, Colum
     return joined.select(*own, share.alias("chance"), (number < share).alias("drawn"), *inner.values())
 
 
-def keep_mixture(store: StageStore, docs: DataFrame, dimensions: dict[str, Column], **options) -> DataFrame:
-    """The drawn rows of ``docs``, their columns unchanged (columns named ``chance`` or ``drawn`` aside)."""
-    return draw_mixture(store, docs, dimensions, **options).where("drawn").select(*docs.columns)
+def mixture_by_topic(store: StageStore, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     source_col: str = "source", lang_col: str = "lang", **options) -> DataFrame:
+    """Per document: ``id``, ``key`` (see ``row_key``), ``source``, ``lang``, ``topic``, ``chance`` and ``drawn``.
+
+    Sources, languages and topics learned from the words are raked together.  Texts are read once.
+    """
+    text = F.col(text_col)
+    narrow = docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), text).alias("key"), text_size(text).alias(
+        "size"), F.col(source_col).alias("source"), F.col(lang_col).alias("lang"), text.alias("text"))
+    counted = store.stage("word_counts", lambda: with_word_counts(narrow).drop("text"))
+    known = store.stage("topics", lambda: with_topics(store, counted).drop("word_counts"))
+    dimensions = {name: F.col(name) for name in ("source", "lang", "topic")}
+    return draw_mixture(store, known, dimensions, id_col="id", tokens=F.col("size"), **options).select(
+        "id", "key", "source", "lang", "topic", "chance", "drawn")
+
+
+def keep_mixture(store: StageStore, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 **options) -> DataFrame:
+    """The rows of ``docs`` drawn by ``mixture_by_topic``, their columns unchanged; rows that repeat an id and text once."""
+    drawn = mixture_by_topic(store, docs, id_col, text_col, **options)
+    return keep_rows(store, docs, drawn.select("key", F.col("drawn").alias("kept")), id_col, text_col)

@@ -9,7 +9,6 @@ from immunage.llm import (
     bpe, exact_dedup, grid_join, language, mixing, pseudonyms, resampling, secrets, sharding, simhash, toxicity,
 )
 from immunage.llm.common import read_corpus_table
-from immunage.llm.topics import with_topics
 from immunage.sources.stages import StageStore
 
 
@@ -49,9 +48,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its chance in a mixture with flattened source, language and topic shares, and the draw."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    store = StageStore.fresh(spark, "mixture")
-    drawn = mixing.draw_mixture(store, with_topics(store, docs), {c: F.col(c) for c in ("source", "lang", "topic")})
-    return drawn.select("doc_id", "source", "lang", "topic", "chance", "drawn")
+    drawn = mixing.mixture_by_topic(StageStore.fresh(spark, "mixture"), docs)
+    return drawn.select(F.col("id").alias("doc_id"), "source", "lang", "topic", "chance", "drawn")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,11 +40,10 @@ def test_raking_goes_on_while_it_helps_and_reports_what_is_left(spark, store, ca
 
 def test_mixture_of_odd_and_empty_tables(make_docs, spark, store):
     docs = make_docs([*ODD_TEXTS, (30, "a", None, None)])
-    dimensions = {name: F.col(name) for name in ("source", "lang")}
-    kept = mixing.keep_mixture(store, docs, dimensions, keep=1.0, power=1.0)
-    assert kept.columns == docs.columns and kept.count() == len(ODD_TEXTS) + 1
+    kept = mixing.keep_mixture(store, docs, keep=1.0, power=1.0)
+    assert kept.columns == docs.columns and kept.count() == len(ODD_TEXTS)  # one row is repeated
     fresh = type(store).fresh(spark, "llm-tests")
-    assert mixing.keep_mixture(fresh, docs.limit(0), dimensions).count() == 0
+    assert mixing.keep_mixture(fresh, docs.limit(0)).count() == 0
 
 
 def test_mixture_weighs_by_given_tokens(make_docs, store):
