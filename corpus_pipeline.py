@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunage.llm import bpe, exact_dedup, mixing, simhash, toxicity
-from immunage.llm.common import free_name, read_corpus_table
-from immunage.llm.topics import with_topics
+from immunage.llm.common import read_corpus_table
 from immunage.sources.stages import StageStore
 
 
@@ -34,10 +33,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents drawn so that shares of sources, languages and topics are flatter."""
-    store = StageStore.fresh(spark, "mixture")
-    topic = free_name(docs, "topic")
-    known = with_topics(store, docs, topic)
-    return mixing.keep_mixture(store, known, {c: F.col(c) for c in ("source", "lang", topic)}).select(*docs.columns)
+    return mixing.keep_mixture(StageStore.fresh(spark, "mixture"), docs)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
