@@ -49,7 +49,7 @@ def with_topics(store: StageStore, counted: DataFrame, name: str = "topic", lang
         vector_to_array(Summarizer.mean(F.col(unit))).alias(mean)))
     difference = F.zip_with(vector_to_array(F.col(unit)), F.col(mean), lambda a, b: a - b)
     placed = scaled.join(means, tongue).withColumn(apart, array_to_vector(difference))
-    known = placed.where(has_words).select(apart)
+    known = store.stage("word_differences", lambda: placed.where(has_words).select(apart))
     if known.isEmpty():
         return docs.withColumn(name, F.lit(NO_WORDS))
     # the solver for blocks of rows fails where there are fewer different rows than topics
