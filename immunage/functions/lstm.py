@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Windows that are predicted at once, so that the values of a step stay in a core's cache.
+BLOCK = 128
+
 
 def _sigmoid(a):
     return 1.0 / (1.0 + np.exp(-np.clip(a, -40, 40)))
@@ -77,6 +80,59 @@ def forward(params: dict[str, np.ndarray], X: np.ndarray, hidden: int, layers: i
     return pred, (caches, seq)
 
 
+def predict(params: dict[str, np.ndarray], X: np.ndarray, hidden: int, layers: int, block: int = BLOCK) -> np.ndarray:
+    """Predictions for windows X as ``forward`` gives them, in memory that doesn't grow with their number."""
+    gates = gate_weights(params, hidden, layers)
+    parts = [advance(gates, params, X[at:at + block], initial_state(len(X[at:at + block]), hidden, layers))
+             for at in range(0, len(X), block)]
+    return np.concatenate(parts) if parts else np.empty(0)
+
+
+def gate_weights(params: dict[str, np.ndarray], hidden: int, layers: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per layer: weights of its inputs and of its own state, and the bias, for ``advance``.
+
+    A sigmoid is (1 + tanh(a / 2)) / 2, so with halved weights one tanh serves all four gates.
+    """
+    half = np.r_[np.full(3 * hidden, 0.5), np.ones(hidden)]
+    out = []
+    for layer in range(layers):
+        W = params[f"W{layer}"].T * half
+        out.append((np.ascontiguousarray(W[:-hidden]), np.ascontiguousarray(W[-hidden:]), params[f"b{layer}"] * half))
+    return out
+
+
+def initial_state(n: int, hidden: int, layers: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(np.zeros((n, hidden)), np.zeros((n, hidden)))] * layers
+
+
+def advance(gates, params: dict[str, np.ndarray], X: np.ndarray, state: list[tuple[np.ndarray, np.ndarray]],
+            seen: list | None = None) -> np.ndarray:
+    """Predictions after the steps in X, going on from ``state``: output and cell of each layer.
+
+    The state before each step is added to ``seen``, if given; no state is changed in place.
+    """
+    hidden = len(params["Wy"])
+    a, own = np.empty((2, len(X), 4 * hidden))  # written anew in each step, which is faster than new arrays
+    for t in range(X.shape[1]):
+        if seen is not None:
+            seen.append(state)
+        below, following = X[:, t], []
+        for (from_below, from_own, bias), (h, c) in zip(gates, state):
+            np.matmul(below, from_below, out=a)
+            a += np.matmul(h, from_own, out=own)
+            a += bias
+            np.tanh(a, out=a)
+            a[:, :3 * hidden] += 1
+            a[:, :3 * hidden] *= 0.5
+            c = a[:, hidden:2 * hidden] * c
+            c += a[:, :hidden] * a[:, 3 * hidden:]
+            below = np.tanh(c)
+            below *= a[:, 2 * hidden:3 * hidden]
+            following.append((below, c))
+        state = following
+    return state[-1][0] @ params["Wy"] + params["by"][0]
+
+
 def backward(params: dict[str, np.ndarray], cache, dpred: np.ndarray, hidden: int, layers: int) -> dict:
     """Gradients of sum(dpred * pred) with respect to every parameter."""
     caches, top = cache

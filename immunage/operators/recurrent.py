@@ -96,8 +96,7 @@ def predict(windows: DataFrame, weights: np.ndarray, n_inputs: int, hidden: int,
             if flat.empty:
                 yield pd.Series([], dtype="float64")
                 continue
-            pred, _ = lstm.forward(params, _windows_array(flat, n_inputs), hidden, layers)
-            yield pd.Series(np.asarray(pred, dtype=float).reshape(-1))
+            yield pd.Series(lstm.predict(params, _windows_array(flat, n_inputs), hidden, layers))
 
     return windows.withColumn(out, score(F.flatten(F.col(inputs))))
 
@@ -117,7 +116,7 @@ def recursive_forecast(last_rows: DataFrame, weights: np.ndarray, features: Sequ
         window = pdf.sort_values(order)[list(features)].to_numpy(dtype=float)
         preds = []
         for _ in range(steps):
-            p = float(lstm.forward(params, window[None, :, :], hidden, layers)[0][0])
+            p = float(lstm.predict(params, window[None, :, :], hidden, layers)[0])
             preds.append(p)
             window = np.vstack([window[1:], np.r_[p, np.zeros(n_in - 1)]])
         head = {f.name: [pdf[f.name].iloc[0]] * steps for f in key_fields}

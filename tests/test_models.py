@@ -1,6 +1,7 @@
 """Batch correction, forecasting models and the recurrent network on built data."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -164,3 +165,15 @@ def test_quantile_scores_equal_direct_products_over_each_windows_steps(spark):
                 want[(w, s + 1, qs[k])] = v
     assert got.keys() == want.keys()
     assert all(np.isclose(got[k], want[k], rtol=1e-12, atol=1e-12) for k in want)
+
+
+def test_predictions_take_memory_that_does_not_grow_with_the_windows():
+    params, sizes = lstm.init_params(3, 64, 2, 1), []
+    for n in (500, 4000):
+        X = np.random.default_rng(2).normal(size=(n, 12, 3))
+        tracemalloc.start()
+        got = lstm.predict(params, X, 64, 2)
+        sizes.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert np.allclose(got, lstm.forward(params, X, 64, 2)[0], atol=1e-12)
+    assert sizes[1] < 1.2 * sizes[0]
