@@ -64,16 +64,16 @@ def train_federated(windows: DataFrame, n_inputs: int, key_cols: Sequence[str],
                                                  steps=bc.value[2].get(shard, 0) + done)
                 seen, total, done = seen + len(y), total + loss * len(y), done - (-len(y) // batch)
             if seen:
-                state = [lstm.flatten(p, layers).tolist() for p in (params, *means)]
+                state = np.stack([lstm.flatten(p, layers) for p in (params, *means)]).tobytes()
                 yield pd.DataFrame({"n": [seen], "loss": [total / seen], "state": [state], "shard": [shard], "steps": [done]})
 
         parts = sorted(data.mapInPandas(
-            local, "n bigint, loss double, state array<array<double>>, shard int, steps int").collect())
+            local, "n bigint, loss double, state binary, shard int, steps int").collect())
         bc.unpersist()
         total = sum(r["n"] for r in parts)
         if not total:  # no series is long enough for a window
             break
-        weights, *moments = sum(np.asarray(r["state"]) * r["n"] for r in parts) / total
+        weights, *moments = sum(np.frombuffer(r["state"]).reshape(3, -1) * r["n"] for r in parts) / total
         steps = {r["shard"]: steps.get(r["shard"], 0) + r["steps"] for r in parts}
         history.append(float(sum(r["loss"] * r["n"] for r in parts) / total))
     data.unpersist()
@@ -133,12 +133,14 @@ def permutation_importance(windows: DataFrame, weights: np.ndarray, features: Se
     increase when that input is permuted across the series' windows.  Series with fewer than
     ``min_rows`` rows (``length`` more than windows) give no rows.
 
-    A series has one window for each step of its calendar.  Its inputs are permuted in place, one after the
-    other, so no window is copied.
+    A series has one window for each step of its calendar.  Each variable of a series is measured on its own, so
+    that few series keep many cores busy.  Steps before a permuted input are the same as without the permutation
+    and are computed once.
     """
     weights, n_in = np.asarray(weights), len(features)
     rows = windows.select(*keys, F.col(order).alias("__order"), F.xxhash64(F.col(order).cast("string")).alias("__hash"),
-                          F.flatten("inputs").alias("__inputs"), F.col("label").alias("__label"))
+                          F.flatten("inputs").alias("__inputs"), F.col("label").alias("__label"),
+                          F.explode(F.sequence(F.lit(0), F.lit(n_in - 1))).alias("__variable"))
     out = T.StructType([*[f for f in rows.schema.fields if f.name in keys], *T.StructType.fromDDL(
         "variable string, lag int, importance_mean double, importance_sd double, n_repeats bigint, input string")])
 
@@ -147,21 +149,28 @@ def permutation_importance(windows: DataFrame, weights: np.ndarray, features: Se
             return pd.DataFrame(columns=out.fieldNames())
         pdf = pdf.sort_values("__order")
         params, label, hashes = lstm.unflatten(weights, n_in, hidden, layers), pdf["__label"].to_numpy(float), pdf["__hash"].to_numpy()
-        X = _windows_array(pdf["__inputs"], n_in)
-
-        def error() -> float:
-            return float(np.mean((lstm.forward(params, X, hidden, layers)[0] - label) ** 2))
-
-        baseline, found = error(), []
+        X, j = _windows_array(pdf["__inputs"], n_in), int(pdf["__variable"].iloc[0])
+        gates, squares = lstm.gate_weights(params, hidden, layers), np.zeros((length, repeats))
+        mixed = np.empty((length, repeats, len(X)))
         for lag in range(1, length + 1):
-            for j, name in enumerate(features):
-                own, gains = X[:, length - lag, j].copy(), []
+            for repeat in range(repeats):
+                places = hash_int(seed, hash_int(repeat, hash_int(lag, hash_int(j, hashes)))).astype(np.int64)
+                # the window with the k-th hash gets the k-th value
+                mixed[lag - 1, repeat, np.argsort(places, kind="stable")] = X[:, length - lag, j]
+        baseline = 0.0
+        for at in range(0, len(X), lstm.BLOCK):
+            part = slice(at, at + lstm.BLOCK)
+            before: list = []
+            own = lstm.advance(gates, params, X[part], lstm.initial_state(len(X[part]), hidden, layers), before)
+            baseline += np.sum((own - label[part]) ** 2)
+            for lag in range(1, length + 1):
+                rest = X[part, length - lag:].copy()
                 for repeat in range(repeats):
-                    mixed = hash_int(seed, hash_int(repeat, hash_int(lag, hash_int(j, hashes)))).astype(np.int64)
-                    X[np.argsort(mixed, kind="stable"), length - lag, j] = own  # the window with the k-th hash gets the k-th value
-                    gains.append(error() - baseline)
-                X[:, length - lag, j] = own
-                found.append((*[pdf[k].iloc[0] for k in keys], name, lag, np.mean(gains), np.std(gains), repeats, f"{name}_t-{lag}"))
-        return pd.DataFrame(found, columns=out.fieldNames())
-
-    return rows.groupBy(*keys).applyInPandas(measure, out)
+                    rest[:, 0, j] = mixed[lag - 1, repeat, part]
+                    found = lstm.advance(gates, params, rest, before[length - lag])
+                    squares[lag - 1, repeat] += np.sum((found - label[part]) ** 2)
+        gains = (squares - baseline) / len(X)
+        return pd.DataFrame([(*[pdf[k].iloc[0] for k in keys], features[j], lag, gains[lag - 1].mean(), gains[lag - 1].std(),
+                              repeats, f"{features[j]}_t-{lag}") for lag in range(1, length + 1)], columns=out.fieldNames())
+
+    return rows.groupBy(*keys, "__variable").applyInPandas(measure, out)

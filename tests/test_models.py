@@ -177,3 +177,12 @@ def test_predictions_take_memory_that_does_not_grow_with_the_windows():
         tracemalloc.stop()
         assert np.allclose(got, lstm.forward(params, X, 64, 2)[0], atol=1e-12)
     assert sizes[1] < 1.2 * sizes[0]
+
+
+def test_predictions_go_on_from_the_state_before_a_step():
+    params, X, seen = lstm.init_params(3, 8, 2, 1), np.random.default_rng(3).normal(size=(6, 5, 3)), []
+    gates = lstm.gate_weights(params, 8, 2)
+    whole = lstm.advance(gates, params, X, lstm.initial_state(6, 8, 2), seen)
+    assert len(seen) == 5 and np.allclose(whole, lstm.forward(params, X, 8, 2)[0])
+    for step in range(5):
+        assert np.allclose(lstm.advance(gates, params, X[:, step:], seen[step]), whole)
