@@ -25,6 +25,8 @@ from immunage.functions.hashing import hash_int
 
 #: Windows that a shard holds at most, unless more shards are asked for.
 SHARD_WINDOWS = 200_000
+#: Windows, each counted once for every variable, that a task measures the importance of inputs on.
+TASK_WINDOWS = 300
 
 
 def _windows_array(series: pd.Series, n_inputs: int) -> np.ndarray:
@@ -173,4 +175,6 @@ def permutation_importance(windows: DataFrame, weights: np.ndarray, features: Se
         return pd.DataFrame([(*[pdf[k].iloc[0] for k in keys], features[j], lag, gains[lag - 1].mean(), gains[lag - 1].std(),
                               repeats, f"{features[j]}_t-{lag}") for lag in range(1, length + 1)], columns=out.fieldNames())
 
-    return rows.groupBy(*keys, "__variable").applyInPandas(measure, out)
+    # a fixed number of partitions: these few bytes take long, and adaptive execution would put them into one task
+    tasks = max(1, -(-windows.count() * n_in // TASK_WINDOWS))
+    return rows.repartition(tasks, *keys, "__variable").groupBy(*keys, "__variable").applyInPandas(measure, out)

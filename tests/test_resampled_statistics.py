@@ -65,3 +65,11 @@ def test_importance_equals_that_of_shuffled_copies(spark):
             row = got["a", name, lag]
             assert (row["importance_mean"], row["importance_sd"]) == pytest.approx((np.mean(gains), np.std(gains)))
             assert row["input"] == f"{name}_t-{lag}" and row["n_repeats"] == repeats
+
+
+def test_importance_is_measured_in_many_tasks(spark):
+    rows = [(k, i, [[float(i % 5), float(i % 3)]] * 3, float(i)) for k in "abcdef" for i in range(400)]
+    table = spark.createDataFrame(rows, "k string, at int, inputs array<array<double>>, label double")
+    found = permutation_importance(table, lstm.flatten(lstm.init_params(2, 4, 1, 0), 1), ["u", "v"], ["k"], "at", 4, 1, 3, 1)
+    spread = found.withColumn("task", F.spark_partition_id()).agg(F.count_distinct("task"), F.count("*")).first()
+    assert spread[0] > 1 and spread[1] == 36  # though the windows are few bytes
