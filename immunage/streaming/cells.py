@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from immunage.plans.cells import B_CELL, T_CELL
 from immunage.sources.schemas import CELL_OBS
 from immunage.sources.versioned import VersionedTable
+from immunage.streaming import batch_limit
 
 DONOR_COUNT_SCHEMA = ("donor_id string, n_cells bigint, n_b_cells bigint, n_t_cells bigint, "
                       "bt_ratio double, last_ingested_at timestamp_ntz")
@@ -48,15 +49,17 @@ def donor_table(spark: SparkSession, table_dir: str) -> VersionedTable:
 
 
 def start_donor_count_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                             files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the intake of cell files landing in ``source_dir``.
 
+    A micro-batch takes what has landed, up to ``BATCH_BYTES`` or ``files_per_batch`` files: each one opens and
+    saves the whole state, so many small ones take long.
+
     Every micro-batch adds a version of the complete donor table under ``table_dir``; a batch that is
     replayed after a restart writes its version only if it is missing or unfinished.  Progress and
     state are kept in ``checkpoint_dir``.
     """
-    stream = (spark.readStream.schema(CELL_OBS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+    stream = spark.readStream.schema(CELL_OBS).options(**batch_limit(files_per_batch)).parquet(source_dir)
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
         table = donor_table(spark, table_dir)
