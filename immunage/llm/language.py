@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from immunage.llm.common import text_slices
 
 #: Characters such as fractions and raised digits, which Python counts as parts of words but are no letters.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBERS}]+")
+NUMBERS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(r"[^\W\d_]+")
 DIMENSIONS = 1024
 GRAM = 3
 #: N-grams whose vectors are held at once.
@@ -58,7 +58,10 @@ class LetterVectors:
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct letter n-grams of a whole text and their counts; words are set apart by one space."""
-    words = WORD.findall(text.lower())
+    text = text.lower()
+    for number in NUMBERS.intersection(text):  # as a part of the pattern they would be compared with every character
+        text = text.replace(number, " ")
+    words = WORD.findall(text)
     if not words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     letters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4").astype(np.int64)
@@ -68,11 +71,20 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys, return_counts=True)
 
 
-def bundle(vectors: LetterVectors, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Weighted sum of n-gram vectors."""
-    total = np.zeros(vectors.dimensions, np.float32)
+def bundle(vectors: LetterVectors, parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Weighted sums of n-gram vectors, a row for each part (its distinct n-grams and their weights).
+
+    An n-gram's vector is computed once for all parts.
+    """
+    total = np.zeros((len(parts), vectors.dimensions), np.float32)
+    keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    row, weights = np.repeat(np.arange(len(parts)), [len(k) for k, _ in parts]), np.concatenate([w for _, w in parts])
+    order = np.argsort(where, kind="stable")
     for at in range(0, len(keys), BLOCK):
-        total += counts[at:at + BLOCK].astype(np.float32) @ vectors.grams(keys[at:at + BLOCK]).astype(np.float32)
+        own = order[slice(*np.searchsorted(where, [at, at + BLOCK], sorter=order))]
+        table = np.zeros((len(parts), len(keys[at:at + BLOCK])), np.float32)
+        table[row[own], where[own] - at] = weights[own]
+        total += table @ vectors.grams(keys[at:at + BLOCK]).astype(np.float32)
     return total
 
 
@@ -96,7 +108,7 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS) -> dict[
                 for lang, parts in held.items():
                     keys, where = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
                     weights = np.bincount(where, np.concatenate([c for _, c in parts]))
-                    sums[lang] = sums.get(lang, 0) + bundle(vectors, keys, weights)
+                    sums[lang] = sums.get(lang, 0) + bundle(vectors, [(keys, weights)])[0]
         places = list(range(dimensions))
         for lang, total in sums.items():
             yield pa.RecordBatch.from_arrays(
@@ -126,17 +138,17 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_co
         vectors = LetterVectors(matrix.shape[1])
         for batch in batches:
             langs, scores = [], []
-            for text in (text for texts in text_slices(batch.column(1)) for text in texts):
-                keys, counts = gram_counts(text)
-                if not len(keys) or not names:
-                    langs.append(unknown)
-                    scores.append(0.0)
-                    continue
-                own = bundle(vectors, keys, counts)
-                cosines = matrix @ own / max(float(np.linalg.norm(own)), 1e-30)
-                best = int(cosines.argmax())
-                langs.append(names[best])
-                scores.append(min(1.0, max(0.0, float(cosines[best]))))
+            for texts in text_slices(batch.column(1)):
+                parts = [gram_counts(text) for text in texts]
+                for (keys, _), own in zip(parts, bundle(vectors, parts)):
+                    if not len(keys) or not names:
+                        langs.append(unknown)
+                        scores.append(0.0)
+                        continue
+                    cosines = matrix @ own / max(float(np.linalg.norm(own)), 1e-30)
+                    best = int(cosines.argmax())
+                    langs.append(names[best])
+                    scores.append(min(1.0, max(0.0, float(cosines[best]))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()),
                                               pa.array(scores, pa.float64())], names=["id", "lang_pred", "score"])
 
