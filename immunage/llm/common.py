@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from immunage.sources.stages import StageStore
 
+#: Row keys, of some 50 bytes each, that are broadcast at most.
+SHARED_KEYS = 1_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -38,13 +41,15 @@ def row_key(id_col: Column, text: Column) -> Column:
 def keep_rows(store: StageStore, docs: DataFrame, judged: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` that ``judged`` keeps (columns ``key``, see ``row_key``, and ``kept``), repeated rows once.
 
-    Only the keys of dropped and repeated rows are looked up.  While they are few enough for the planner to
-    broadcast, the texts stay where they are; a second look at ``docs`` picks one of each repeated row.
+    Only the keys of dropped and repeated rows are looked up.  Up to ``SHARED_KEYS`` of them are broadcast, so that
+    the texts stay where they are; a second look at ``docs`` picks one of each repeated row.
     """
     key = free_name(docs, "row_key")
     marked = store.stage("marked_rows", lambda: judged.groupBy("key").agg(
         F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1").select(
         F.col("key").alias(key), "kept"))
+    if marked.count() <= SHARED_KEYS:
+        marked = F.broadcast(marked)
     keyed = docs.withColumn(key, row_key(F.col(id_col), F.col(text_col)))
     once = keyed.join(marked.select(key), key, "left_anti")
     repeated = keyed.join(marked.where("kept").select(key), key, "left_semi").dropDuplicates([key])

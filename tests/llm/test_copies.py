@@ -10,6 +10,7 @@ import xxhash
 
 from immunage.llm import exact_dedup, simhash
 from immunage.llm.components import connected_components, spanning_links
+from immunage.sources.stages import StageStore
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -107,3 +108,14 @@ def test_spanning_links_connect_what_is_linked():
         linked[a, b] = linked[b, a] = True
     found = spanning_links(lambda item, rest: linked[item, rest], 6)
     assert len(found) == 3 and all(linked[a, b] for a, b in found)
+
+
+def test_texts_stay_where_they_are_when_copies_are_dropped(spark, make_docs):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = exact_dedup.drop_copies(StageStore.fresh(spark, "kept"), make_docs([(i, f"text {i % 7}") for i in range(20)]))
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(7))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
