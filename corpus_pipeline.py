@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immunage.llm import bpe, exact_dedup, mixing, simhash, toxicity
-from immunage.llm.common import read_corpus_table
+from immunage.llm.common import in_small_batches, read_corpus_table
 from immunage.sources.stages import StageStore
 
 
@@ -40,9 +40,9 @@ def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document with the characters they cover, and whether decoding them gives its text again."""
     # written between the two, so that encoders and decoders don't share an executor's memory
     encoded = StageStore.fresh(spark, "tokens").stage("encoded", lambda: bpe.with_tokens(
-        spark, docs.select("doc_id", "source", "lang", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias(
-            "text_sha256"))).select("doc_id", "source", "lang", "text_sha256", "tokens.*"))
-    return bpe.decode_ids(spark, encoded).select(
+        spark, in_small_batches(docs).select("doc_id", "source", "lang", "text", F.sha2(
+            F.coalesce("text", F.lit("")), 256).alias("text_sha256"))).select("doc_id", "source", "lang", "text_sha256", "tokens.*"))
+    return bpe.decode_ids(spark, in_small_batches(encoded)).select(
         "doc_id", "source", "lang", "n_tokens", "ids", "spans", (F.sha2("decoded", 256) == F.col("text_sha256")).alias("exact"))
 
 

@@ -12,12 +12,36 @@ from immunage.sources.stages import StageStore
 
 #: Row keys, of some 50 bytes each, that are broadcast at most.
 SHARED_KEYS = 1_000_000
+#: Bytes of a row group in Parquet files of long rows.
+ROW_GROUP = 8 * 2 ** 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_small_batches(df: DataFrame, rows: int = 500) -> DataFrame:
+    """The same rows, of which readers and Python workers hold at most ``rows`` at once.
+
+    An executor holds a whole batch, with all columns, until it has been worked on, and a whole row group of a Parquet
+    file while it reads or writes it; long texts and their tokens take much of its memory then.  The result belongs to a
+    session of its own with the settings of the given one, which stays as it is: write it, rather than register it
+    as a view.  Parquet files written from it have row groups of at most ``ROW_GROUP`` bytes.
+    """
+    given = df.sparkSession
+    session = given.newSession()
+    for key, value in given.conf.getAll.items():
+        if given.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for setting in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"):
+        most = int(given.conf.get(setting))
+        session.conf.set(setting, str(min(rows, most) if most > 0 else rows))
+    session.conf.set("parquet.block.size", str(ROW_GROUP))
+    # a table belongs to the session of the first part of a union, which is empty here
+    none = session.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema]).where("false")
+    return none.union(df)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, lengthened until no column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}

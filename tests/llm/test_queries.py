@@ -5,10 +5,12 @@ import re
 from hashlib import sha256
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from immunage.llm import queries
+from immunage.llm import bpe, queries
+from immunage.llm.common import in_small_batches
 from tests.llm.test_texts import reference_encoding
 
 WORDS = {"en": "the house of a good friend with water and more".split(), "de": "das haus von einem guten freund mit wasser und mehr".split()}
@@ -144,3 +146,23 @@ def test_pipeline_stages_do_what_their_names_say(spark, folder):
     for row in docs.collect():
         assert memoryview(bytes(row["ids"])).cast("I").tolist() == encoding.encode_ordinary(texts[row["doc_id"]]) and row["exact"]
         assert len(row["spans"]) == 2 * len(row["ids"])
+
+
+def test_pipeline_turns_few_texts_at_once_into_tokens(spark, monkeypatch):
+    setting, given = "spark.sql.execution.arrow.maxRecordsPerBatch", {}
+    before = spark.conf.get(setting)
+    docs = spark.range(1200).coalesce(1).selectExpr("id as doc_id", "'a' as source", "'en' as lang", "concat('text ', id) as text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    for name in ("with_tokens", "decode_ids"):
+        def noted(session, rows, name=name, real=getattr(bpe, name)):
+            given[name] = [r["rows"] for r in rows.select("doc_id").mapInArrow(sizes, "rows long").collect()]
+            return real(session, rows)
+        monkeypatch.setattr(bpe, name, noted)
+    got = corpus_pipeline.tokenised(spark, docs, "").collect()
+    assert len(got) == 1200 and all(r["exact"] for r in got)
+    assert all(sum(rows) == 1200 and max(rows) <= 500 for rows in given.values()) and len(given) == 2
+    assert spark.conf.get(setting) == before and in_small_batches(docs).dtypes == docs.dtypes
